@@ -5,7 +5,8 @@ Here rows are range-partitioned on the order columns (plus a unique tie
 breaker, so even a huge group of identical rows is split across tasks),
 sorted within partitions, and numbered by position; each partition's offset
 is the sum of the sizes of the partitions before it, computed from one small
-row per partition.
+row per partition. The numbered rows are checkpointed once, so the sizes and
+the positions always come from the same split.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlens.session import default_parallelism
+from auditlens.session import checkpoint_root, default_parallelism
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33.
@@ -44,6 +45,13 @@ def with_sequential_ids(
     pos = pos.withColumn("_part", F.shiftright("_pos", _POSITION_BITS)).withColumn(
         "_idx", F.col("_pos").bitwiseAND((1 << _POSITION_BITS) - 1)
     )
+    # Range bounds come from a sample seeded per RDD, so two evaluations of
+    # the range shuffle can split rows differently. Checkpointing the
+    # numbered rows to the shared checkpoint folder fixes one split that both
+    # the partition counts and the final ids read, and survives lost
+    # executors without recomputation.
+    checkpoint_root(df.sparkSession)
+    pos = pos.checkpoint(eager=True)
     counts = pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, safe to broadcast.
