@@ -19,13 +19,18 @@ def read_trace(
     schema: T.StructType = TRACE_SCHEMA,
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read trace export files with the declared schema (never inferred).
 
     ``path`` is a file, a folder or a list of them (batch) or a folder
     (stream). Values come back exactly as stored; a column missing from a
-    file reads as NULL. CSV exports need a header row; timestamps are read
-    as ``timestamp_ntz``.
+    file reads as NULL. CSV exports need a header row and tell NULL (an
+unquoted empty field) from ``''`` (a quoted one); text timestamps may
+    use a space or ``T`` between date and time and are read as
+    ``timestamp_ntz``. A CSV or JSON value that does not fit its column
+    fails the read (``mode='FAILFAST'``) rather than turning into NULL;
+    pass ``'PERMISSIVE'`` to accept such rows with NULLs.
     """
     fmt = format.lower()
     if fmt not in SUPPORTED_FORMATS:
@@ -33,15 +38,19 @@ def read_trace(
     reader = spark.readStream if stream else spark.read
     reader = reader.format(fmt).schema(schema)
     if fmt == "csv":
+        # An unquoted empty field is NULL, a quoted one ("") the empty
+        # string; surrounding spaces are kept.
         reader = (
             reader.option("header", "true")
             .option("multiLine", "true")
             .option("escape", '"')
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
         )
-    if fmt == "json":
-        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", mode)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if stream and max_files_per_trigger:

@@ -38,6 +38,14 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows table folder next to the scale folders")
+    return path
+
+
 @pytest.fixture()
 def work_dir():
     return tempfile.mkdtemp(prefix="auditlens-test-")
