@@ -5,18 +5,22 @@ ever written whole and read together:
 
 ``<root>/gen=<g>/``
     ``audit/batch_id=N``          cleaned rows of import batch N, with ids
-    ``rejects/batch_id=N``        rows that broke an audit rule, with a reason
-    ``summary_parts/batch_id=N``  batch N's hourly hit counts
-    ``call_parts/batch_id=N``     batch N's hourly call counts
-    ``batch_log/batch_id=N``      rows imported and rejected per batch
+    ``batch_log/load=L``          rows imported and rejected per batch of load L
+    ``rejects/load=L``            rows that broke an audit rule, with a reason
+    ``summary_parts/load=L``      hourly hit counts per batch of load L
+    ``call_parts/load=L``         hourly call counts per batch of load L
     ``snapshots/v=<k>/day=D``     compacted summary up to a recorded batch
     ``snapshot_log``              version and last batch of every snapshot
     ``checkpoint``                progress of the trace stream
 ``<root>/parameters``             parameter values, by version
 ``<root>/_generations``           one row per (re)start of the collection
 
-Per-batch folders are replaced with dynamic partition overwrite, so loading
-a batch again replaces exactly that batch and replays never double count.
+Audit rows live in one folder per batch, replaced with dynamic partition
+overwrite. The small per-batch facts are written once per load into a new
+folder (one file per task, however many batches the load holds), and the
+batch log says which load is current for each batch: reads keep only rows
+of a batch's newest load. Either way, loading a batch again replaces exactly
+that batch and replays never double count.
 The stored summary is the newest snapshot plus the partial counts of later
 batches, folded by an additive merge. Compaction and rebuilds write a new
 snapshot version and never overwrite a path the same job reads. A reset
@@ -27,7 +31,6 @@ anything; parameters live outside generations and survive it.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -43,8 +46,9 @@ from auditlens.session import path_exists
 from auditlens.sources.trace import batch_id_from_file
 
 _BATCH = T.StructField("batch_id", T.LongType())
-PARTS_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH])
-CALL_PARTS_SCHEMA = T.StructType(CALLS_SCHEMA.fields + [_BATCH])
+_LOAD = T.StructField("load", T.LongType())
+PARTS_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH, _LOAD])
+CALL_PARTS_SCHEMA = T.StructType(CALLS_SCHEMA.fields + [_BATCH, _LOAD])
 REJECT_SCHEMA = T.StructType(
     [f for f in AUDIT_SCHEMA.fields if f.name not in ("id", "batch_id")]
     + [
@@ -53,6 +57,7 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("trace_file", T.StringType()),
         T.StructField("reason", T.StringType()),
         _BATCH,
+        _LOAD,
     ]
 )
 BATCH_LOG_SCHEMA = T.StructType(
@@ -61,8 +66,8 @@ BATCH_LOG_SCHEMA = T.StructType(
         T.StructField("rows_rejected", T.LongType()),
         T.StructField("id_end", T.LongType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("load_id", T.StringType()),
         _BATCH,
+        _LOAD,
     ]
 )
 SNAPSHOT_SCHEMA = T.StructType(
@@ -152,6 +157,7 @@ class AuditStore:
     # -- loading ----------------------------------------------------------
 
     def _write_batches(self, df: DataFrame, table: str, sort_cols: list[str]) -> None:
+        """Replace the given batches of ``table`` (dynamic partition overwrite)."""
         (
             df.sortWithinPartitions("batch_id", *sort_cols)
             .write.mode("overwrite")
@@ -160,10 +166,30 @@ class AuditStore:
             .parquet(self.path(table))
         )
 
+    def _write_load(self, df: DataFrame, table: str, load: int, sort_cols: list[str]) -> None:
+        """Write one load's rows of ``table`` into its own new folder."""
+        (
+            df.drop("load")
+            .sortWithinPartitions("batch_id", *sort_cols)
+            .write.mode("errorifexists")
+            .parquet(f"{self.path(table)}/load={load}")
+        )
+
+    def _all_loads(self) -> DataFrame:
+        return self._read(self.path("batch_log"), BATCH_LOG_SCHEMA)
+
+    def _current(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` from the newest load of their batch."""
+        newest = self._all_loads().groupBy("batch_id").agg(F.max("load").alias("load"))
+        return df.join(newest, ["batch_id", "load"], "left_semi")
+
     def next_id(self) -> int:
-        end = self._scalar(self.batch_log(), F.max("id_end"))
+        end = self._scalar(self._all_loads(), F.max("id_end"))
         return int(end or 0) + 1
 
+    def _next_load(self) -> int:
+        return int(self._scalar(self._all_loads(), F.max("load")) or 0) + 1
+
     def load(self, events: DataFrame, mode: str = "append") -> DataFrame:
         """Import trace rows; each trace file is one batch (its number).
 
@@ -181,10 +207,11 @@ class AuditStore:
             raise ValueError("mode is 'append' or 'replace'")
         rows = normalize_events(capture_filter(events)).withColumn("batch_id", batch_id_from_file("trace_file"))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        load = self._next_load()
         try:
             fits = host_fits()
-            rejects = rows.filter(~fits).withColumn("reason", F.lit("long_host_name"))
-            self._write_batches(rejects.select(*REJECT_SCHEMA.fieldNames()), "rejects", ["start_time"])
+            rejects = rows.filter(~fits).withColumn("reason", F.lit("long_host_name")).withColumn("load", F.lit(load))
+            self._write_load(rejects.select(*REJECT_SCHEMA.fieldNames()), "rejects", load, ["start_time"])
 
             good = rows.filter(fits)
             start = self.next_id()
@@ -200,31 +227,33 @@ class AuditStore:
                     .parquet(self.path("audit"))
                 )
             else:
+                # Range-partitioned on batch and time by the numbering, so each
+                # task writes few batch folders.
                 self._write_batches(audit, "audit", ["start_time"])
 
-            parts = hourly_summary(good, by_batch=True).select(*PARTS_SCHEMA.fieldNames())
-            self._write_batches(parts, "summary_parts", ["date_hour"])
-            calls = transaction_summary(good, by_batch=True).select(*CALL_PARTS_SCHEMA.fieldNames())
-            self._write_batches(calls, "call_parts", ["hour"])
+            parts = hourly_summary(good, by_batch=True).withColumn("load", F.lit(load))
+            self._write_load(parts.select(*PARTS_SCHEMA.fieldNames()), "summary_parts", load, ["date_hour"])
+            calls = transaction_summary(good, by_batch=True).withColumn("load", F.lit(load))
+            self._write_load(calls.select(*CALL_PARTS_SCHEMA.fieldNames()), "call_parts", load, ["hour"])
 
             log = rows.groupBy("batch_id").agg(
                 F.count_if(fits).cast("bigint").alias("rows_imported"),
                 F.count_if(~fits).cast("bigint").alias("rows_rejected"),
             )
             total = int(self._scalar(log, F.sum("rows_imported")) or 0)
-            load_id = uuid.uuid4().hex
             log = log.select(
                 "rows_imported",
                 "rows_rejected",
                 F.lit(start - 1 + total).cast("bigint").alias("id_end"),
                 F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
-                F.lit(load_id).alias("load_id"),
                 "batch_id",
             )
-            self._write_batches(log, "batch_log", [])
+            # The log is written last: a load that fails before this point
+            # leaves the previous load of each batch current.
+            self._write_load(log.coalesce(1), "batch_log", load, [])
         finally:
             rows.unpersist()
-        report = self.batch_log().filter(F.col("load_id") == load_id)
+        report = self._all_loads().filter(F.col("load") == load)
         return report.select("batch_id", "rows_imported", "rows_rejected")
 
     # -- reading ----------------------------------------------------------
@@ -233,16 +262,17 @@ class AuditStore:
         return self._read(self.path("audit"), AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
-        return self._read(self.path("rejects"), REJECT_SCHEMA)
+        return self._current(self._read(self.path("rejects"), REJECT_SCHEMA))
 
     def batch_log(self) -> DataFrame:
-        return self._read(self.path("batch_log"), BATCH_LOG_SCHEMA)
+        """Rows imported and rejected per batch, from each batch's newest load."""
+        return self._current(self._all_loads())
 
     def summary_parts(self) -> DataFrame:
-        return self._read(self.path("summary_parts"), PARTS_SCHEMA)
+        return self._current(self._read(self.path("summary_parts"), PARTS_SCHEMA))
 
     def call_parts(self) -> DataFrame:
-        return self._read(self.path("call_parts"), CALL_PARTS_SCHEMA)
+        return self._current(self._read(self.path("call_parts"), CALL_PARTS_SCHEMA))
 
     def current_snapshot(self) -> tuple[int, int] | None:
         """``(version, last_batch_id)`` of the newest snapshot, if any."""
