@@ -117,3 +117,40 @@ def like_match(
     if ignore_case:
         value = F.lower(value)
     return value.rlike(like_to_regex(patterns, lower=ignore_case))
+
+
+_FOLD = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+
+
+def group_ignoring_case(
+    df,
+    keys: Iterable[str],
+    text_keys: Iterable[str],
+    aggs: dict[str, tuple[str, str | None]],
+):
+    """Group by ``keys`` as they are and ``text_keys`` ignoring case and
+    trailing spaces, showing each text key's smallest raw spelling.
+
+    ``aggs`` maps an output column to ``(function, input column)`` with
+    function ``count`` (rows; input ignored), ``sum``, ``max`` or ``min``.
+
+    Runs in two steps. The first groups by the exact spellings with only
+    fixed-width aggregates, so Spark hash-aggregates it with map-side
+    partial aggregation however hot a key is. The second folds spellings of
+    one name together; picking the smallest spelling needs a string
+    aggregate, which Spark can only sort-aggregate, but by then there is one
+    row per distinct spelling instead of one per input row.
+    """
+    keys, text_keys = list(keys), list(text_keys)
+    first_aggs = []
+    for name, (func, col) in aggs.items():
+        if func == "count":
+            first_aggs.append(F.count(F.lit(1)).alias(name))
+        else:
+            first_aggs.append(_FOLD[func](col).alias(name))
+    exact = df.groupBy(*keys, *text_keys).agg(*first_aggs)
+    folded = exact.groupBy(*keys, *[norm_key(c).alias(f"_k_{c}") for c in text_keys]).agg(
+        *[F.min(c).alias(c) for c in text_keys],
+        *[_FOLD[func](name).alias(name) for name, (func, _) in aggs.items()],
+    )
+    return folded.select(*keys, *text_keys, *aggs)

@@ -416,11 +416,12 @@ def unmapped_hosts(
     tables = {"in_users": local_users, "in_groups": group_members, "in_shares": shares, "in_logins": logins}
     tagged = None
     for tag, df in tables.items():
-        part = df.select(F.col("host"), F.lit(tag).alias("_t"))
+        part = df.select(F.col("host"), *[F.lit(1 if t == tag else 0).alias(t) for t in tables])
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = tagged.groupBy(F.lower("host").alias("_host_key")).agg(
-        F.min("host").alias("host"),
-        *[F.count_if(F.col("_t") == tag).cast("bigint").alias(tag) for tag in tables],
+    # Exact spellings first (hash aggregation), then spellings folded by case.
+    exact = tagged.groupBy("host").agg(*[F.sum(t).alias(t) for t in tables])
+    counts = exact.groupBy(F.lower("host").alias("_host_key")).agg(
+        F.min("host").alias("host"), *[F.sum(t).cast("bigint").alias(t) for t in tables]
     )
     mapped = host_map.select(F.lower(short_name("source_fqdn")).alias("_host_key")).distinct()
     return counts.join(mapped, "_host_key", "left_anti").select("host", *tables)

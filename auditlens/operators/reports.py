@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlens.functions.text import like_match, norm_key
+from auditlens.functions.text import group_ignoring_case, like_match, norm_key
 from auditlens.functions.time import ntz_lit, one_year_before
 from auditlens.operators.rules import apply_ignore_rules
 from auditlens.schemas import KEY_COLUMNS, SUMMARY_COLUMNS
@@ -54,14 +54,10 @@ def access_report(
     if database:
         rows = rows.filter(like_match("database_name", database, rtrim_value=True))
     rows = rows.filter(F.col("date_hour") > ntz_lit(cutoff))
-    keys = [norm_key(c).alias(f"_k_{c}") for c in KEY_COLUMNS]
-    out = rows.groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in KEY_COLUMNS],
-        F.max("date_hour").alias("last_access"),
-        F.max("hits").cast("bigint").alias("peak_hourly_hits"),
-    )
-    out = out.orderBy(*[F.col(f"_k_{c}") for c in KEY_COLUMNS], *KEY_COLUMNS)
-    return out.select(*KEY_COLUMNS, "last_access", "peak_hourly_hits")
+    out = group_ignoring_case(
+        rows, [], KEY_COLUMNS, {"last_access": ("max", "date_hour"), "peak_hourly_hits": ("max", "hits")}
+    ).withColumn("peak_hourly_hits", F.col("peak_hourly_hits").cast("bigint"))
+    return out.orderBy(*[norm_key(c) for c in KEY_COLUMNS], *KEY_COLUMNS)
 
 
 def database_activity(summary: DataFrame, database: str) -> DataFrame:
@@ -79,11 +75,7 @@ def database_legit_activity(legit: DataFrame, database: str) -> DataFrame:
 def _last_access_rows(legit: DataFrame, database: str, as_of: TimeArg) -> DataFrame:
     cutoff = one_year_before(as_of)
     rows = legit.filter(_norm_eq("database_name", database)).filter(F.col("date_hour") >= ntz_lit(cutoff))
-    return rows.groupBy(norm_key("host_name").alias("_kh"), norm_key("login_name").alias("_kl")).agg(
-        F.min("host_name").alias("host_name"),
-        F.min("login_name").alias("login_name"),
-        F.max("date_hour").alias("last_access"),
-    )
+    return group_ignoring_case(rows, [], ["host_name", "login_name"], {"last_access": ("max", "date_hour")})
 
 
 def database_last_access(legit: DataFrame, database: str, as_of: TimeArg = None) -> DataFrame:
@@ -257,7 +249,5 @@ def database_usage_overview(
 
 def hourly_hits_by_database(legit: DataFrame) -> DataFrame:
     """Legit hits per hour and database, summed over hosts, logins and apps."""
-    return legit.groupBy("date_hour", norm_key("database_name").alias("_k")).agg(
-        F.min("database_name").alias("database_name"),
-        F.sum("hits").cast("bigint").alias("hits"),
-    ).select("date_hour", "database_name", "hits")
+    out = group_ignoring_case(legit, ["date_hour"], ["database_name"], {"hits": ("sum", "hits")})
+    return out.withColumn("hits", F.col("hits").cast("bigint"))

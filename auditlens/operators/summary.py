@@ -22,7 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.text import first_chars, last_chars, norm_key
+from auditlens.functions.text import first_chars, group_ignoring_case, last_chars, norm_key
 from auditlens.functions.time import hour_floor
 from auditlens.schemas import KEY_COLUMNS
 
@@ -54,12 +54,8 @@ def _grouped_count(
     count_col: str,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    keys = [F.col(time_col)] + [F.col(k) for k in extra_keys] + [
-        norm_key(c).alias(f"_k_{c}") for c in KEY_COLUMNS
-    ]
-    aggs = [F.min(c).alias(c) for c in KEY_COLUMNS] + [F.count(F.lit(1)).alias(count_col)]
-    out = rows.groupBy(*keys).agg(*aggs)
-    return out.select(time_col, *extra_keys, *KEY_COLUMNS, count_col)
+    out = group_ignoring_case(rows, [time_col, *extra_keys], KEY_COLUMNS, {count_col: ("count", None)})
+    return out.withColumn(count_col, F.col(count_col).cast("bigint"))
 
 
 def hourly_summary(audit: DataFrame, batch_id: int | None = None, by_batch: bool = False) -> DataFrame:
@@ -116,19 +112,14 @@ def merge_counts(
     With ``track_batches`` the rows carry ``first_batch_id`` and
     ``last_batch_id`` (or a ``batch_id`` to start them from).
     """
-    extra: list[Column] = []
+    aggs: dict[str, tuple[str, str | None]] = {count_col: ("sum", count_col)}
     if track_batches:
         first = "first_batch_id" if "first_batch_id" in parts.columns else "batch_id"
         last = "last_batch_id" if "last_batch_id" in parts.columns else "batch_id"
-        extra = [F.min(first).alias("first_batch_id"), F.max(last).alias("last_batch_id")]
-    keys = [F.col(time_col)] + [norm_key(c).alias(f"_k_{c}") for c in KEY_COLUMNS]
-    out = parts.groupBy(*keys).agg(
-        *[F.min(c).alias(c) for c in KEY_COLUMNS],
-        F.sum(count_col).cast("bigint").alias(count_col),
-        *extra,
-    )
-    tail = ["first_batch_id", "last_batch_id"] if track_batches else []
-    return out.select(time_col, *KEY_COLUMNS, count_col, *tail)
+        aggs["first_batch_id"] = ("min", first)
+        aggs["last_batch_id"] = ("max", last)
+    out = group_ignoring_case(parts, [time_col], KEY_COLUMNS, aggs)
+    return out.withColumn(count_col, F.col(count_col).cast("bigint"))
 
 
 def merge_summary(summary: DataFrame, delta: DataFrame, track_batches: bool = False) -> DataFrame:
