@@ -101,6 +101,24 @@ def like_to_regex(patterns: str | Iterable[str], lower: bool = True) -> str:
     return "(?s)\\A(?:" + "|".join(bodies) + ")\\z"
 
 
+def _simple_like(value: Column, pattern: str) -> Column | None:
+    """A plain string test for patterns whose only wildcards are a leading
+    or trailing ``%`` (prefix, suffix, substring or equality), else None."""
+    if "_" in pattern or "[" in pattern:
+        return None
+    lead, trail = pattern.startswith("%"), pattern.endswith("%") and len(pattern) > 1
+    core = pattern[1 if lead else 0 : len(pattern) - 1 if trail else len(pattern)]
+    if "%" in core:
+        return None
+    if lead and trail:
+        return value.contains(core)
+    if lead:
+        return value.endswith(core)
+    if trail:
+        return value.startswith(core)
+    return value == F.lit(core)
+
+
 def like_match(
     c: Column | str,
     patterns: str | Iterable[str],
@@ -109,14 +127,30 @@ def like_match(
 ) -> Column:
     """Server-style LIKE of a column against one or more literal patterns.
 
-    NULL values give NULL, as in SQL.
+    Prefix, suffix, substring and exact patterns become plain string tests;
+    the rest become one anchored regular expression. NULL values give NULL,
+    as in SQL.
     """
     value = _col(c)
     if rtrim_value:
         value = F.rtrim(value)
     if ignore_case:
         value = F.lower(value)
-    return value.rlike(like_to_regex(patterns, lower=ignore_case))
+    pats = [patterns] if isinstance(patterns, str) else list(patterns)
+    pats = [p.lower() if ignore_case else p for p in pats]
+    tests, rest = [], []
+    for p in pats:
+        t = _simple_like(value, p)
+        if t is None:
+            rest.append(p)
+        else:
+            tests.append(t)
+    if rest:
+        tests.append(value.rlike(like_to_regex(rest, lower=False)))
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
 
 
 _FOLD = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}

@@ -2,7 +2,9 @@ import re
 
 import pytest
 
-from auditlens.functions.text import like_to_regex, like_to_regex_body
+from pyspark.sql import functions as F
+
+from auditlens.functions.text import like_match, like_to_regex, like_to_regex_body
 
 
 def java_like(value: str, pattern: str) -> bool:
@@ -42,3 +44,14 @@ def test_like_alternation_is_anchored():
     rx = like_to_regex(["ws1", "ws2%"])
     assert rx.startswith("(?s)\\A(?:") and rx.endswith(")\\z")
     assert like_to_regex_body("a%b_") == "a.*b."
+
+
+def test_plain_string_shortcuts_agree_with_the_regex(spark):
+    values = ["MonitorAgent 7.1", "monitoragent", "xMonitorAgent", "abc", "ABC ", "", None, "a%b", "line\nbreak"]
+    patterns = ["monitoragent%", "%agent%", "%7.1", "abc", "a%b", "%", "%%", "line%", "a[%]b"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for p in patterns:
+        fast = like_match("v", p, rtrim_value=True)
+        slow = F.lower(F.rtrim("v")).rlike(like_to_regex(p))
+        rows = df.select(fast.alias("f"), slow.alias("s")).collect()
+        assert [r["f"] for r in rows] == [r["s"] for r in rows], p
