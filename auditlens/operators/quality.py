@@ -119,3 +119,9 @@ def late_event_report(audit: DataFrame) -> DataFrame:
     marks = exclusive_running_max(per_batch, "batch_id", "_batch_max", "_high_mark").select("batch_id", "_high_mark")
     late = per_hour.join(marks, "batch_id").filter(F.col("date_hour") < F.col("_high_mark"))
     return late.select("batch_id", "date_hour", F.col("_n").cast("bigint").alias("late_hits"))
+
+
+def rejected_rows_by_file(rejects: DataFrame) -> DataFrame:
+    """Rows sent to the reject table, per trace file and reason."""
+    out = rejects.groupBy("trace_file", "batch_id", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return out.select("trace_file", "batch_id", "reason", F.col("rejected").cast("bigint"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +251,53 @@ def hourly_hits_by_database(legit: DataFrame) -> DataFrame:
     """Legit hits per hour and database, summed over hosts, logins and apps."""
     out = group_ignoring_case(legit, ["date_hour"], ["database_name"], {"hits": ("sum", "hits")})
     return out.withColumn("hits", F.col("hits").cast("bigint"))
+
+
+def login_activity_span(legit: DataFrame) -> DataFrame:
+    """Per database and login: first and last hour seen, hits and hosts.
+
+    For access reviews: a recent ``first_seen`` is a new user of the
+    database, an old ``last_seen`` one who left. Hosts are counted ignoring
+    case and trailing spaces. Counted per host first, then per login, so
+    each step aggregates partially before its shuffle.
+    """
+    per_host = group_ignoring_case(
+        legit,
+        [],
+        ["database_name", "login_name", "host_name"],
+        {"first_seen": ("min", "date_hour"), "last_seen": ("max", "date_hour"), "total_hits": ("sum", "hits")},
+    ).withColumn("hosts", F.lit(1))
+    out = group_ignoring_case(
+        per_host,
+        [],
+        ["database_name", "login_name"],
+        {
+            "first_seen": ("min", "first_seen"),
+            "last_seen": ("max", "last_seen"),
+            "total_hits": ("sum", "total_hits"),
+            "hosts": ("sum", "hosts"),
+        },
+    )
+    return out.select(
+        "database_name",
+        "login_name",
+        "first_seen",
+        "last_seen",
+        F.col("total_hits").cast("bigint").alias("total_hits"),
+        F.col("hosts").cast("bigint").alias("hosts"),
+    )
+
+
+def database_hourly_peaks(legit: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` busiest hours of legit traffic per database (a top-k report).
+
+    Ranked by hits, the later hour first on ties. The ranking window runs
+    over one database's hourly totals, whose size is bounded by the number
+    of hours in the data, not by its volume.
+    """
+    hourly = hourly_hits_by_database(legit).withColumn("_k", norm_key("database_name"))
+    w = Window.partitionBy("_k").orderBy(F.col("hits").desc(), F.col("date_hour").desc())
+    ranked = hourly.withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= top).select(
+        "database_name", "date_hour", "hits", F.col("rank").cast("int").alias("rank")
+    )

@@ -145,3 +145,11 @@ def import_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_event_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_event_report(capture.audit_rows(trace_table(spark, tables_dir)))
+
+
+def login_activity_span_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return reports.login_activity_span(legit_of(spark, tables_dir, settings))
+
+
+def database_hourly_peaks_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return reports.database_hourly_peaks(legit_of(spark, tables_dir, settings))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.operators.quality import rejected_rows_by_file
 from auditlens.operators.reports import access_report
 from auditlens.operators.rules import excluded_hosts, legit_actions
 from auditlens.operators.summary import host_excluded
 from auditlens.plans.audit_jobs import trace_table
 from auditlens.plans.settings import DEFAULT, Settings
-from auditlens.schemas import CALLS_SCHEMA, SUMMARY_COLUMNS
+from auditlens.schemas import CALLS_SCHEMA
 from auditlens.session import new_work_dir
 from auditlens.sources.audit_store import AuditStore
 from auditlens.sources.tables import read_table
@@ -104,5 +105,6 @@ def streaming_access_report_job(spark: SparkSession, tables_dir: str, settings:
     return access_report(legit, rules, settings.as_of)
 
 
-def summary_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SUMMARY_COLUMNS)
+def rejected_rows_by_file_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Load everything, then count the reject table per trace file and reason."""
+    return rejected_rows_by_file(loaded_store(spark, tables_dir, settings).rejects())
