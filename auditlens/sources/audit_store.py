@@ -107,6 +107,7 @@ class AuditStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._generation: int | None = None
 
     # -- layout -----------------------------------------------------------
 
@@ -121,12 +122,16 @@ class AuditStore:
 
     @property
     def generation(self) -> int:
-        path = f"{self.root}/_generations"
-        gen = self._scalar(self._read(path, GENERATION_SCHEMA), F.max("generation"))
-        if gen is None:
-            self._append(path, [(1, _now())], GENERATION_SCHEMA)
-            gen = 1
-        return int(gen)
+        """The current generation, read once per store object and kept
+        current by ``reset``."""
+        if self._generation is None:
+            path = f"{self.root}/_generations"
+            gen = self._scalar(self._read(path, GENERATION_SCHEMA), F.max("generation"))
+            if gen is None:
+                self._append(path, [(1, _now())], GENERATION_SCHEMA)
+                gen = 1
+            self._generation = int(gen)
+        return self._generation
 
     def _append(self, path: str, rows: list, schema: T.StructType) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
@@ -352,7 +357,9 @@ class AuditStore:
     def reset(self) -> None:
         """Start afresh: a new generation with empty tables, batch ids and ids
         restarting at 1 and a new stream checkpoint. Parameters are kept."""
-        self._append(f"{self.root}/_generations", [(self.generation + 1, _now())], GENERATION_SCHEMA)
+        nxt = self.generation + 1
+        self._append(f"{self.root}/_generations", [(nxt, _now())], GENERATION_SCHEMA)
+        self._generation = nxt
 
     def row_counts(self) -> DataFrame:
         """``(store, row_count)`` of the audit table and the stored summary."""
