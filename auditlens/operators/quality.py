@@ -29,17 +29,37 @@ def check_constraints(
     df: DataFrame,
     rules: Sequence[tuple[str, Column]] | None = None,
     reason_col: str = "reason",
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per input row and broken rule, with the rule's reason.
 
     A row breaking two rules gives two rows; rows breaking none are absent.
-    Evaluated row by row with an array of reasons and ``explode``, so it
-    needs no shuffle.
+    Row rules are evaluated per row with an array of reasons and
+    ``explode``, so they need no shuffle. With ``key``, rows whose key
+    occurs more than once are reported as ``duplicate_key`` too.
     """
     rules = list(rules or audit_rules())
     reasons = F.array(*[F.when(test, F.lit(reason)) for reason, test in rules])
     broken = F.filter(reasons, lambda r: r.isNotNull())
-    return df.withColumn(reason_col, F.explode(broken))
+    out = df.withColumn(reason_col, F.explode(broken))
+    if key:
+        out = out.unionByName(duplicate_keys(df, key, reason_col))
+    return out
+
+
+def duplicate_keys(df: DataFrame, key: Sequence[str], reason_col: str = "reason") -> DataFrame:
+    """Rows whose ``key`` occurs more than once, tagged ``duplicate_key``.
+
+    Keys are counted with a grouped count (partial per task), and only the
+    repeated keys are joined back, so even a key shared by a third of all
+    rows never gathers its rows in one task before the join, where adaptive
+    execution splits it. NULL keys compare equal, as in a primary key check.
+    """
+    key = list(key)
+    repeated = df.groupBy(*key).count().filter(F.col("count") > 1).drop("count")
+    cond = [df[k].eqNullSafe(repeated[k]) for k in key]
+    hits = df.join(repeated, cond, "left_semi")
+    return hits.withColumn(reason_col, F.lit("duplicate_key"))
 
 
 def reject_counts(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:

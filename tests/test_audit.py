@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from auditlens.operators import capture, quality, reports, rules, summary
 from auditlens.plans import audit_jobs
@@ -305,3 +306,20 @@ def test_hourly_summary_matches_a_pandas_count(spark, small_dir):
     want = key.groupby(list(key.columns)).size()
     assert len(got) == len(want)
     assert int(got["hits"].sum()) == int(keep.sum())
+
+
+def test_duplicate_keys_are_reported_once_per_row(spark):
+    s = summary_df(
+        spark,
+        [
+            summary_row("2024-06-01 10:00:00", hits=1),
+            summary_row("2024-06-01 10:00:00", hits=2),
+            summary_row("2024-06-01 11:00:00", hits=3),
+        ],
+    )
+    key = ["date_hour", "database_name", "host_name", "login_name", "application_name"]
+    no_rules = [("never", F.lit(False))]
+    out = sorted(
+        (r["hits"], r["reason"]) for r in rows_of(quality.check_constraints(s, no_rules, key=key))
+    )
+    assert out == [(1, "duplicate_key"), (2, "duplicate_key")]
