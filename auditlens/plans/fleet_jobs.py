@@ -16,10 +16,19 @@ from auditlens.session import new_work_dir
 from auditlens.sources.tables import read_table
 
 
-def save_share_snapshot(spark: SparkSession, configs: DataFrame, path: str) -> DataFrame:
-    """Write the nested share records to ``path`` and return the reloaded copy."""
-    configs.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(SHARE_CONFIG_SCHEMA).parquet(path)
+SNAPSHOT_FORMATS = ("parquet", "json")
+
+
+def save_share_snapshot(spark: SparkSession, configs: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+    """Write the nested share records to ``path`` and return the reloaded copy.
+
+    Parquet and JSON both keep the nested lists exactly, including the
+    difference between an empty list and a missing one.
+    """
+    if format not in SNAPSHOT_FORMATS:
+        raise ValueError(f"snapshot format is one of {SNAPSHOT_FORMATS}")
+    configs.write.mode("errorifexists").format(format).save(path)
+    return spark.read.schema(SHARE_CONFIG_SCHEMA).format(format).load(path)
 
 
 def account_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

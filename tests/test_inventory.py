@@ -76,6 +76,19 @@ def test_shares_snapshot_grants_and_acl(spark, work_dir):
     assert plan["data"]["effective_ntfs"] == [] and plan["IPC"]["effective_ntfs"] == []
 
 
+def test_snapshot_round_trips_in_json_too(spark, work_dir):
+    configs = spark.createDataFrame(
+        [
+            share_row("old1", "apps", "E:\\apps", [(2, "g", "Read", "Deny"), (1, "a", "Full", "Allow")], [(1, "i", "Read", "Allow", "CI", "None")]),
+            share_row("old1", "none", "E:\\none", [], []),
+            share_row("old1", "ipc", None, [], None),
+        ],
+        SHARE_CONFIG_SCHEMA,
+    )
+    back = save_share_snapshot(spark, configs, f"{work_dir}/json", format="json")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, configs.collect()))
+
+
 def test_nest_share_configs_round_trip(spark):
     configs = spark.createDataFrame(
         [
