@@ -102,12 +102,18 @@ def query_metrics(stats: DataFrame) -> DataFrame:
     )
 
 
+def _wide(c: Column) -> Column:
+    # Products of microsecond counts are compared in decimal(38,0), so no
+    # value, however large, overflows under ANSI arithmetic.
+    return c.cast("decimal(38,0)")
+
+
 def reason_expr() -> Column:
     """First matching reason a statement misbehaves (ASCII codes)."""
     n = F.col("execution_count")
-    a = avg_micros("total_elapsed_time")
-    c = avg_micros("total_worker_time")
-    m = F.col("max_elapsed_time")
+    a = _wide(avg_micros("total_elapsed_time"))
+    c = _wide(avg_micros("total_worker_time"))
+    m = _wide(F.col("max_elapsed_time"))
     return (
         F.when(m >= a * 10, "outlier")
         .when(m >= VERY_SLOW_US, "very_slow")
@@ -120,8 +126,8 @@ def reason_expr() -> Column:
 def concern_expr() -> Column:
     """First matching concern, or ``''``; independent of the reason."""
     n = F.col("execution_count")
-    a = avg_micros("total_elapsed_time")
-    m = F.col("max_elapsed_time")
+    a = _wide(avg_micros("total_elapsed_time"))
+    m = _wide(F.col("max_elapsed_time"))
     return (
         F.when(m >= a * 5, "max_5x_avg")
         .when(m >= MAX_10S_US, "max_10s")

@@ -155,3 +155,13 @@ def test_triage_is_sorted_by_score_with_nulls_last(spark):
     assert present == sorted(present, reverse=True)
     assert scores[len(present):] == [None] * (len(scores) - len(present))
     assert [c for c in out[0].asDict()] == triage.TRIAGE_COLUMNS
+
+
+def test_extreme_counters_do_not_overflow(spark):
+    big = 9_000_000_000_000_000_000
+    row = (b"\x01", 0, b"\x02", b"\x03", 1, big, big, big, big, big, WHEN)
+    df = spark.createDataFrame([row], STATS)
+    (r,) = triage.toxicity_reason(df).collect()
+    (c,) = triage.query_concern(df).collect()
+    (s,) = triage.toxicity_score(df).collect()
+    assert (r["toxicity_reason"], c["concern"], s["toxicity_score"]) == ("very_slow", "max_10s", Decimal("2.00"))
