@@ -9,8 +9,8 @@ ever written whole and read together:
     ``rejects/load=L``            rows that broke an audit rule, with a reason
     ``summary_parts/load=L``      hourly hit counts per batch of load L
     ``call_parts/load=L``         hourly call counts per batch of load L
-    ``snapshots/v=<k>/day=D``     compacted summary up to a recorded batch
-    ``snapshot_log``              version and last batch of every snapshot
+    ``snapshots/v=<k>-<tag>/day=D`` compacted summary up to a recorded batch
+    ``snapshot_log``              version, last batch and folder of every snapshot
     ``checkpoint``                progress of the trace stream
 ``<root>/parameters``             parameter values, by version
 ``<root>/_generations``           one row per (re)start of the collection
@@ -31,6 +31,8 @@ anything; parameters live outside generations and survive it.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -83,6 +85,7 @@ SNAPSHOT_LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("last_batch_id", T.LongType()),
         T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("path", T.StringType()),
     ]
 )
 GENERATION_SCHEMA = T.StructType(
@@ -193,7 +196,12 @@ class AuditStore:
         return int(end or 0) + 1
 
     def _next_load(self) -> int:
-        return int(self._scalar(self._all_loads(), F.max("load")) or 0) + 1
+        """A new load number: the time in microseconds, and always above every
+        logged load. A load that died before writing its log row leaves its
+        folders unlogged (never read); the retry gets a new number instead
+        of meeting them."""
+        last = int(self._scalar(self._all_loads(), F.max("load")) or 0)
+        return max(time.time_ns() // 1000, last + 1)
 
     def load(self, events: DataFrame, mode: str = "append") -> DataFrame:
         """Import trace rows; each trace file is one batch (its number).
@@ -281,11 +289,15 @@ class AuditStore:
 
     def current_snapshot(self) -> tuple[int, int] | None:
         """``(version, last_batch_id)`` of the newest snapshot, if any."""
-        log = self._read(self.path("snapshot_log"), SNAPSHOT_LOG_SCHEMA)
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
+        row = self._newest_snapshot()
+        if row is None:
             return None
-        return int(row[0]["version"]), int(row[0]["last_batch_id"] if row[0]["last_batch_id"] is not None else 0)
+        return int(row["version"]), int(row["last_batch_id"] if row["last_batch_id"] is not None else 0)
+
+    def _newest_snapshot(self):
+        log = self._read(self.path("snapshot_log"), SNAPSHOT_LOG_SCHEMA)
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0] if rows else None
 
     def _facts(self) -> DataFrame:
         """Snapshot rows plus partial counts of later batches, not yet folded."""
@@ -298,9 +310,9 @@ class AuditStore:
         )
         if snap is None:
             return facts
-        version, last = snap
+        _, last = snap
         later = facts.filter(F.col("first_batch_id") > last)
-        rows = self._read(f"{self.path('snapshots')}/v={version}", SNAPSHOT_SCHEMA).drop("day")
+        rows = self._read(self._newest_snapshot()["path"], SNAPSHOT_SCHEMA).drop("day")
         return rows.unionByName(later)
 
     def summary(self, track_batches: bool = False) -> DataFrame:
@@ -316,7 +328,9 @@ class AuditStore:
     def _write_snapshot(self, summary: DataFrame, last_batch_id: int | None) -> DataFrame:
         snap = self.current_snapshot()
         version = (snap[0] if snap else 0) + 1
-        path = f"{self.path('snapshots')}/v={version}"
+        # A unique folder per attempt: a compaction that died before logging
+        # its snapshot never blocks or shares a folder with the next one.
+        path = f"{self.path('snapshots')}/v={version}-{uuid.uuid4().hex[:8]}"
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         (
             summary.withColumn("day", F.to_date("date_hour"))
@@ -326,7 +340,7 @@ class AuditStore:
             .partitionBy("day")
             .parquet(path)
         )
-        self._append(self.path("snapshot_log"), [(version, last_batch_id, _now())], SNAPSHOT_LOG_SCHEMA)
+        self._append(self.path("snapshot_log"), [(version, last_batch_id, _now(), path)], SNAPSHOT_LOG_SCHEMA)
         return self._read(path, SNAPSHOT_SCHEMA).drop("day")
 
     def compact(self) -> DataFrame:

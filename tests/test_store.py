@@ -96,7 +96,18 @@ def test_compaction_does_not_depend_on_the_split(spark, trace, work_dir, split):
     assert as_set(store.summary()) == one_shot(trace)
     assert as_set(store.compact(), ["date_hour", "database_name", "host_name", "login_name", "application_name", "hits"]) == one_shot(trace)
     assert store.current_snapshot() == (2, 5)
-    assert os.path.isdir(f"{work_dir}/gen=1/snapshots/v=1") and os.path.isdir(f"{work_dir}/gen=1/snapshots/v=2")
+    versions = sorted(name.split("-")[0] for name in os.listdir(f"{work_dir}/gen=1/snapshots"))
+    assert versions == ["v=1", "v=2"]
+
+
+def test_a_load_that_died_before_its_log_is_never_read(spark, trace, work_dir):
+    store = AuditStore(spark, work_dir)
+    store.load(trace)
+    before = as_set(store.summary())
+    # Leave an unlogged partial-count folder, as a load killed mid-way would.
+    store.summary_parts().limit(5).drop("load").write.parquet(f"{store.path('summary_parts')}/load=1")
+    store.load(trace.filter(F.col("trace_file").endswith("_3.trc")))
+    assert as_set(store.summary()) == before
 
 
 def test_rebuild_equals_merging_batches(spark, trace, work_dir):
