@@ -61,3 +61,32 @@ def with_sequential_ids(
         id_col, (first + F.col("_off") + F.col("_idx")).cast("bigint")
     )
     return out.drop("_tie", "_pos", "_part", "_idx", "_off")
+
+
+# Rows per block when computing running totals over an ordered key; each
+# block is one window partition, so no task holds more than this many rows.
+PREFIX_BLOCK = 4096
+
+
+def exclusive_running(df: DataFrame, order_col: str, value_col: str, out_col: str, how: str = "sum") -> DataFrame:
+    """Add the sum (or maximum) of ``value_col`` over all rows with a smaller
+    ``order_col``; the first row gets 0 for a sum and NULL for a maximum.
+
+    ``df`` has one row per distinct integer ``order_col`` (one per batch, say).
+    The running value is computed in blocks of ``PREFIX_BLOCK`` keys: a window
+    within each block, plus the totals of all earlier blocks, one row per
+    block and so small enough to broadcast.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    keyed = df.withColumn("_block", F.floor(F.col(order_col) / PREFIX_BLOCK))
+    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("_in_block", agg(value_col).over(within))
+    blocks = keyed.groupBy("_block").agg(agg(value_col).alias("_block_total"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_block", agg("_block_total").over(earlier).alias("_before_block"))
+    out = keyed.join(F.broadcast(blocks), "_block", "left")
+    if how == "sum":
+        value = F.coalesce("_in_block", F.lit(0)) + F.coalesce("_before_block", F.lit(0))
+    else:
+        value = F.greatest("_in_block", "_before_block")
+    return out.withColumn(out_col, value).drop("_block", "_in_block", "_before_block")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.time import hour_floor
 from auditlens.operators.capture import AUDIT_WIDTHS, capture_condition
+from auditlens.operators.numbering import exclusive_running
 from auditlens.sources.trace import batch_id_from_file
 
 
@@ -98,30 +99,9 @@ def import_row_counts(df: DataFrame) -> DataFrame:
     )
 
 
-# Batches per block when computing running maxima over batch order; each
-# block is one window partition, so no task holds more than this many rows.
-PREFIX_BLOCK = 4096
-
-
 def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
-    """Add the maximum of ``value_col`` over all rows with a smaller ``order_col``.
-
-    ``df`` has one row per distinct ``order_col`` (an integer). The running
-    maximum is computed in blocks: a window within each block, plus the
-    maxima of all earlier blocks (one row per block), so no single task
-    sees every row.
-    """
-    block = F.floor(F.col(order_col) / PREFIX_BLOCK)
-    keyed = df.withColumn("_block", block)
-    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_in_block", F.max(value_col).over(within))
-    blocks = keyed.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_block", F.max("_block_max").over(earlier).alias("_before_block"))
-    out = keyed.join(F.broadcast(blocks), "_block", "left")
-    return out.withColumn(out_col, F.greatest("_in_block", "_before_block")).drop(
-        "_block", "_in_block", "_before_block"
-    )
+    """Add the maximum of ``value_col`` over all rows with a smaller ``order_col``."""
+    return exclusive_running(df, order_col, value_col, out_col, "max")
 
 
 def late_event_report(audit: DataFrame) -> DataFrame:

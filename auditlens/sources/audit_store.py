@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.operators.capture import capture_filter, host_fits, normalize_events
-from auditlens.operators.numbering import with_sequential_ids
+from auditlens.operators.numbering import exclusive_running, with_sequential_ids
 from auditlens.operators.summary import hourly_summary, merge_counts, transaction_summary
 from auditlens.schemas import AUDIT_SCHEMA, CALLS_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from auditlens.session import path_exists
@@ -66,6 +66,7 @@ BATCH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("rows_imported", T.LongType()),
         T.StructField("rows_rejected", T.LongType()),
+        T.StructField("id_first", T.LongType()),
         T.StructField("id_end", T.LongType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
         _BATCH,
@@ -203,11 +204,40 @@ class AuditStore:
         last = int(self._scalar(self._all_loads(), F.max("load")) or 0)
         return max(time.time_ns() // 1000, last + 1)
 
+    def _id_ranges(self, rows: DataFrame, fits) -> DataFrame:
+        """Per batch of a load: rows imported and rejected, the first id, and
+        the batch's offset among this load's numbered rows.
+
+        A batch loaded before with the same number of rows keeps its id
+        range, so rerunning a batch leaves the audit table unchanged; other
+        batches get new ranges after every id handed out so far, in batch
+        order. Running sums are computed in blocks of batches, never over
+        all batches in one task.
+        """
+        counts = rows.groupBy("batch_id").agg(
+            F.count_if(fits).cast("bigint").alias("rows_imported"),
+            F.count_if(~fits).cast("bigint").alias("rows_rejected"),
+        )
+        prev = self.batch_log().select(
+            "batch_id", F.col("id_first").alias("_prev_first"), F.col("rows_imported").alias("_prev_n")
+        )
+        ranges = counts.join(prev, "batch_id", "left")
+        reuse = F.col("_prev_first").isNotNull() & (F.col("_prev_n") == F.col("rows_imported"))
+        ranges = ranges.withColumn("_new_n", F.when(reuse, F.lit(0)).otherwise(F.col("rows_imported")))
+        ranges = exclusive_running(ranges, "batch_id", "_new_n", "_new_before", "sum")
+        ranges = exclusive_running(ranges, "batch_id", "rows_imported", "_load_offset", "sum")
+        start = self.next_id()
+        first = F.when(reuse, F.col("_prev_first")).otherwise(F.lit(start) + F.col("_new_before"))
+        return ranges.select(
+            "batch_id", "rows_imported", "rows_rejected", first.cast("bigint").alias("id_first"), "_load_offset"
+        )
+
     def load(self, events: DataFrame, mode: str = "append") -> DataFrame:
         """Import trace rows; each trace file is one batch (its number).
 
         Captured, cleaned rows are numbered in order of batch, time and
-        event sequence and written per batch; rows whose host does not fit
+        event sequence and written per batch (a batch loaded again with the
+        same rows keeps its ids); rows whose host does not fit
         go to ``rejects`` with a reason; each batch's hourly counts are
         written next to them. Loading a batch again replaces only that
         batch. ``mode='replace'`` keeps only the newest batch of this load
@@ -227,8 +257,10 @@ class AuditStore:
             self._write_load(rejects.select(*REJECT_SCHEMA.fieldNames()), "rejects", load, ["start_time"])
 
             good = rows.filter(fits)
-            start = self.next_id()
-            audit = with_sequential_ids(good, ["batch_id", "start_time", "event_sequence"], "id", start)
+            ranges = self._id_ranges(rows, fits).persist(StorageLevel.MEMORY_AND_DISK)
+            numbered = with_sequential_ids(good, ["batch_id", "start_time", "event_sequence"], "_seq", 0)
+            audit = numbered.join(ranges.select("batch_id", "id_first", "_load_offset"), "batch_id")
+            audit = audit.withColumn("id", (F.col("id_first") + F.col("_seq") - F.col("_load_offset")).cast("bigint"))
             audit = audit.select(*AUDIT_SCHEMA.fieldNames())
             if mode == "replace":
                 newest = good.agg(F.max("batch_id").alias("batch_id"))
@@ -249,21 +281,18 @@ class AuditStore:
             calls = transaction_summary(good, by_batch=True).withColumn("load", F.lit(load))
             self._write_load(calls.select(*CALL_PARTS_SCHEMA.fieldNames()), "call_parts", load, ["hour"])
 
-            log = rows.groupBy("batch_id").agg(
-                F.count_if(fits).cast("bigint").alias("rows_imported"),
-                F.count_if(~fits).cast("bigint").alias("rows_rejected"),
-            )
-            total = int(self._scalar(log, F.sum("rows_imported")) or 0)
-            log = log.select(
+            log = ranges.select(
                 "rows_imported",
                 "rows_rejected",
-                F.lit(start - 1 + total).cast("bigint").alias("id_end"),
+                "id_first",
+                (F.col("id_first") + F.col("rows_imported") - 1).cast("bigint").alias("id_end"),
                 F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
                 "batch_id",
             )
             # The log is written last: a load that fails before this point
             # leaves the previous load of each batch current.
             self._write_load(log.coalesce(1), "batch_log", load, [])
+            ranges.unpersist()
         finally:
             rows.unpersist()
         report = self._all_loads().filter(F.col("load") == load)

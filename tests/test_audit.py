@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.operators import capture, quality, reports, rules, summary
+from auditlens.operators import capture, numbering, quality, reports, rules, summary
 from auditlens.plans import audit_jobs
 from tests.rows import summary_df, summary_row, trace_df, trace_row, ts
 
@@ -270,7 +270,7 @@ def test_late_rows_are_counted_against_earlier_batches(spark):
 
 
 def test_exclusive_running_max_across_blocks(spark):
-    n = quality.PREFIX_BLOCK * 2 + 10
+    n = numbering.PREFIX_BLOCK * 2 + 10
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1, n + 1)], "b long, v long")
     got = {r["b"]: r["m"] for r in quality.exclusive_running_max(df, "b", "v", "m").collect()}
     best = None

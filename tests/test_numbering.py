@@ -25,3 +25,15 @@ def test_one_huge_group_of_copies_is_spread_over_tasks(spark):
     assert ids == list(range(1, 9001))
     first = out.filter(F.col("b") == 1).agg(F.min("id"), F.max("id")).first()
     assert tuple(first) == (1, 3000)
+
+
+def test_exclusive_running_sum_across_blocks(spark):
+    from auditlens.operators.numbering import PREFIX_BLOCK, exclusive_running
+
+    n = PREFIX_BLOCK * 2 + 7
+    df = spark.createDataFrame([(i, i % 5) for i in range(1, n + 1)], "b long, v long")
+    got = {r["b"]: r["s"] for r in exclusive_running(df, "b", "v", "s").collect()}
+    total = 0
+    for i in range(1, n + 1):
+        assert got[i] == total
+        total += i % 5

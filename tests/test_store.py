@@ -73,8 +73,19 @@ def test_replay_replaces_its_own_batch(spark, trace, work_dir):
     store.load(trace.filter(F.col("trace_file").endswith("_2.trc")))
     assert as_set(store.summary()) == before
     assert store.audit().count() == audit_before
-    # Ids are never reused: the replayed batch gets new ones.
-    assert store.audit().agg(F.max("id")).first()[0] > audit_before
+
+
+def test_rerunning_batches_leaves_the_audit_table_unchanged(spark, trace, work_dir):
+    store = AuditStore(spark, work_dir)
+    store.load(trace)
+    before = as_set(store.audit())
+    store.load(trace.filter(F.col("trace_file").endswith("_2.trc") | F.col("trace_file").endswith("_4.trc")))
+    assert as_set(store.audit()) == before
+    # A batch whose rows changed gets a new id range after all others.
+    changed = trace.filter(F.col("trace_file").endswith("_1.trc")).limit(3)
+    store.load(changed)
+    ids = sorted(r["id"] for r in store.audit().filter(F.col("batch_id") == 1).collect())
+    assert ids == list(range(len(before) + 1, len(before) + 4))
 
 
 def test_batches_in_any_grouping_and_order_give_the_same_summary(spark, trace, work_dir):
