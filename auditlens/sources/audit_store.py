@@ -69,6 +69,7 @@ BATCH_LOG_SCHEMA = T.StructType(
         T.StructField("id_first", T.LongType()),
         T.StructField("id_end", T.LongType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("mode", T.StringType()),
         _BATCH,
         _LOAD,
     ]
@@ -263,18 +264,13 @@ class AuditStore:
             audit = audit.withColumn("id", (F.col("id_first") + F.col("_seq") - F.col("_load_offset")).cast("bigint"))
             audit = audit.select(*AUDIT_SCHEMA.fieldNames())
             if mode == "replace":
+                # Only the newest batch is written; ``audit`` hides older
+                # batches through the batch log, so nothing is deleted.
                 newest = good.agg(F.max("batch_id").alias("batch_id"))
                 audit = audit.join(F.broadcast(newest), "batch_id", "left_semi")
-                (
-                    audit.sortWithinPartitions("start_time")
-                    .write.mode("overwrite")
-                    .partitionBy("batch_id")
-                    .parquet(self.path("audit"))
-                )
-            else:
-                # Range-partitioned on batch and time by the numbering, so each
-                # task writes few batch folders.
-                self._write_batches(audit, "audit", ["start_time"])
+            # Range-partitioned on batch and time by the numbering, so each
+            # task writes few batch folders.
+            self._write_batches(audit, "audit", ["start_time"])
 
             parts = hourly_summary(good, by_batch=True).withColumn("load", F.lit(load))
             self._write_load(parts.select(*PARTS_SCHEMA.fieldNames()), "summary_parts", load, ["date_hour"])
@@ -287,6 +283,7 @@ class AuditStore:
                 "id_first",
                 (F.col("id_first") + F.col("rows_imported") - 1).cast("bigint").alias("id_end"),
                 F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
+                F.lit(mode).alias("mode"),
                 "batch_id",
             )
             # The log is written last: a load that fails before this point
@@ -301,7 +298,18 @@ class AuditStore:
     # -- reading ----------------------------------------------------------
 
     def audit(self) -> DataFrame:
-        return self._read(self.path("audit"), AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
+        """Stored audit rows. After a ``mode='replace'`` load only its newest
+        batch, and batches loaded later, are visible."""
+        rows = self._read(self.path("audit"), AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
+        log = self.batch_log()
+        replaced = log.filter(F.col("mode") == "replace").agg(F.max("load").alias("r")).first()["r"]
+        if replaced is None:
+            return rows
+        kept_batch = log.filter(F.col("load") == replaced).agg(F.max("batch_id").alias("b")).first()["b"]
+        visible = log.filter(
+            (F.col("load") > replaced) | ((F.col("load") == replaced) & (F.col("batch_id") == kept_batch))
+        ).select("batch_id")
+        return rows.join(visible, "batch_id", "left_semi").select(*AUDIT_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
         return self._current(self._read(self.path("rejects"), REJECT_SCHEMA))

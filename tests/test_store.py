@@ -143,8 +143,12 @@ def test_reset_starts_numbering_again_and_keeps_parameters(spark, trace, work_di
 
 def test_replace_mode_keeps_only_the_newest_batch(spark, trace, work_dir):
     store = AuditStore(spark, work_dir)
-    store.load(trace, mode="replace")
-    assert {r["batch_id"] for r in store.audit().collect()} == {5}
+    store.load(trace)
+    store.load(trace.filter(~F.col("trace_file").endswith("_5.trc")), mode="replace")
+    assert {r["batch_id"] for r in store.audit().collect()} == {4}
+    store.load(trace.filter(F.col("trace_file").endswith("_5.trc")))
+    assert {r["batch_id"] for r in store.audit().collect()} == {4, 5}
+    assert as_set(store.summary()) == one_shot(trace)
 
 
 def write_files(spark, rows, folder, name):
