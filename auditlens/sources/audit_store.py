@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, so the summary is kept as facts that are only
 ever written whole and read together:
 
 ``<root>/gen=<g>/``
-    ``audit/batch_id=N``          cleaned rows of import batch N, with ids
+    ``audit/batch_id=N/load=L``   cleaned rows of import batch N from load L, with ids
     ``batch_log/load=L``          rows imported and rejected per batch of load L
     ``rejects/load=L``            rows that broke an audit rule, with a reason
     ``summary_parts/load=L``      hourly hit counts per batch of load L
@@ -15,12 +15,13 @@ ever written whole and read together:
 ``<root>/parameters``             parameter values, by version
 ``<root>/_generations``           one row per (re)start of the collection
 
-Audit rows live in one folder per batch, replaced with dynamic partition
-overwrite. The small per-batch facts are written once per load into a new
-folder (one file per task, however many batches the load holds), and the
-batch log says which load is current for each batch: reads keep only rows
-of a batch's newest load. Either way, loading a batch again replaces exactly
-that batch and replays never double count.
+Audit rows live in one folder per batch, with a subfolder per load of it.
+The small per-batch facts are written once per load into a new folder (one
+file per task, however many batches the load holds). The batch log, written
+last, says which load is current for each batch, and reads keep only rows of
+a batch's newest load. So loading a batch again replaces exactly that batch,
+replays never double count, a load that crashed is never seen, and nothing
+is ever deleted (older loads stay on disk until their owner removes them).
 The stored summary is the newest snapshot plus the partial counts of later
 batches, folded by an additive merge. Compaction and rebuilds write a new
 snapshot version and never overwrite a path the same job reads. A reset
@@ -49,6 +50,7 @@ from auditlens.sources.trace import batch_id_from_file
 
 _BATCH = T.StructField("batch_id", T.LongType())
 _LOAD = T.StructField("load", T.LongType())
+AUDIT_STORE_SCHEMA = T.StructType(AUDIT_SCHEMA.fields + [_LOAD])
 PARTS_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH, _LOAD])
 CALL_PARTS_SCHEMA = T.StructType(CALLS_SCHEMA.fields + [_BATCH, _LOAD])
 REJECT_SCHEMA = T.StructType(
@@ -166,13 +168,13 @@ class AuditStore:
 
     # -- loading ----------------------------------------------------------
 
-    def _write_batches(self, df: DataFrame, table: str, sort_cols: list[str]) -> None:
-        """Replace the given batches of ``table`` (dynamic partition overwrite)."""
+    def _write_batches(self, df: DataFrame, table: str, load: int, sort_cols: list[str]) -> None:
+        """Add one load's rows to ``table``, a folder per batch and load."""
         (
-            df.sortWithinPartitions("batch_id", *sort_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            df.withColumn("load", F.lit(load))
+            .sortWithinPartitions("batch_id", *sort_cols)
+            .write.mode("append")
+            .partitionBy("batch_id", "load")
             .parquet(self.path(table))
         )
 
@@ -270,7 +272,7 @@ class AuditStore:
                 audit = audit.join(F.broadcast(newest), "batch_id", "left_semi")
             # Range-partitioned on batch and time by the numbering, so each
             # task writes few batch folders.
-            self._write_batches(audit, "audit", ["start_time"])
+            self._write_batches(audit, "audit", load, ["start_time"])
 
             parts = hourly_summary(good, by_batch=True).withColumn("load", F.lit(load))
             self._write_load(parts.select(*PARTS_SCHEMA.fieldNames()), "summary_parts", load, ["date_hour"])
@@ -300,7 +302,7 @@ class AuditStore:
     def audit(self) -> DataFrame:
         """Stored audit rows. After a ``mode='replace'`` load only its newest
         batch, and batches loaded later, are visible."""
-        rows = self._read(self.path("audit"), AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
+        rows = self._current(self._read(self.path("audit"), AUDIT_STORE_SCHEMA)).select(*AUDIT_SCHEMA.fieldNames())
         log = self.batch_log()
         replaced = log.filter(F.col("mode") == "replace").agg(F.max("load").alias("r")).first()["r"]
         if replaced is None:
