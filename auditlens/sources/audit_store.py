@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, so the summary is kept as facts that are only
 ever written whole and read together:
 
 ``<root>/gen=<g>/``
-    ``audit/batch_id=N/load=L``   cleaned rows of import batch N from load L, with ids
+    ``audit/batch_id=N``          cleaned rows of import batch N, with ids and load
     ``batch_log/load=L``          rows imported and rejected per batch of load L
     ``rejects/load=L``            rows that broke an audit rule, with a reason
     ``summary_parts/load=L``      hourly hit counts per batch of load L
@@ -15,7 +15,7 @@ ever written whole and read together:
 ``<root>/parameters``             parameter values, by version
 ``<root>/_generations``           one row per (re)start of the collection
 
-Audit rows live in one folder per batch, with a subfolder per load of it.
+Audit rows live in one folder per batch; each load adds its own files there.
 The small per-batch facts are written once per load into a new folder (one
 file per task, however many batches the load holds). The batch log, written
 last, says which load is current for each batch, and reads keep only rows of
@@ -169,12 +169,13 @@ class AuditStore:
     # -- loading ----------------------------------------------------------
 
     def _write_batches(self, df: DataFrame, table: str, load: int, sort_cols: list[str]) -> None:
-        """Add one load's rows to ``table``, a folder per batch and load."""
+        """Add one load's rows to ``table``: new files in each batch's folder,
+        with the load number as a column (constant within every file)."""
         (
             df.withColumn("load", F.lit(load))
             .sortWithinPartitions("batch_id", *sort_cols)
             .write.mode("append")
-            .partitionBy("batch_id", "load")
+            .partitionBy("batch_id")
             .parquet(self.path(table))
         )
 
