@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm.exact_dedup import mark_exact_duplicates
 from auditlens.llm.mixture import mix_sources
+from auditlens.llm.packing import best_fit, token_pieces
+from auditlens.llm.simhash import simhash_groups
 from auditlens.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat a text, and which row of each group stays."""
@@ -19,3 +25,21 @@ def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def simhash_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    groups = simhash_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, path)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def sequence_packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into as few token sequences as possible."""
+    return packed_sequences(read_table(spark, tables_dir, "documents"))
