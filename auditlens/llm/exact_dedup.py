@@ -19,11 +19,12 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from auditlens.llm.text import one_space
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _packed(text: pd.Series) -> pd.Series:
     pack = zstandard.ZstdCompressor(level=1).compress
     return text.map(lambda t: pack(t.encode("utf-8", "surrogatepass")))

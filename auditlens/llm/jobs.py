@@ -4,18 +4,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm.exact_dedup import mark_exact_duplicates
+from auditlens.llm.html_text import extract_main_text
 from auditlens.llm.mixture import mix_sources
 from auditlens.llm.packing import best_fit, token_pieces
 from auditlens.llm.simhash import simhash_groups
+from auditlens.llm.toxicity import score_toxicity
 from auditlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of five is held out from learning."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    scored = score_toxicity(docs, labels, learns=fold("doc_id", 5) != 0)
+    return scored.select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat a text, and which row of each group stays."""
     marked = mark_exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -43,3 +62,9 @@ def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def sequence_packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into as few token sequences as possible."""
     return packed_sequences(read_table(spark, tables_dir, "documents"))
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text"))
