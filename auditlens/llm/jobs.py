@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.llm.class_ngrams import score_texts
 from auditlens.llm.exact_dedup import mark_exact_duplicates
 from auditlens.llm.html_text import extract_main_text
 from auditlens.llm.mixture import mix_sources
@@ -68,3 +69,11 @@ def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = read_table(spark, tables_dir, "pages")
     return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text"))
+
+
+def text_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus; fold 2 of seven is held out."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"), learns=fold("doc_id", 7) != 2)
+    return scored.withColumn("held_out", F.coalesce(fold("doc_id", 7) == 2, F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -113,6 +113,22 @@ def mix_sources(
     return queue.select("doc_id", "size", "source_size", "target", (F.col("size") * taken).alias("taken"))
 
 
+def repeat_by_mix(docs: DataFrame, **settings) -> DataFrame:
+    """The mixed documents themselves: each row as often as the mix takes it, all columns kept.
+
+    Rows that share an id are taken equally often.
+    """
+    id_col = settings.get("id_col", "doc_id")
+    passes = (
+        mix_sources(docs, **settings)
+        .filter("taken > 0")
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("_passes"))
+    )
+    taken = docs.join(passes, F.col(id_col).eqNullSafe(F.col("_id")))
+    return taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes"))).select(*docs.columns)
+
+
 def _last_served(passes: DataFrame):
     """Finish key of the last pass that fits the budget, or None.
 

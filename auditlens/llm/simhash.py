@@ -159,3 +159,13 @@ def simhash_groups(
     named = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_print = joined.join(named, "root").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with one left of each group, the one with the smallest id; all columns are kept.
+
+    Rows that share an id share its fate.
+    """
+    groups = simhash_groups(docs, shingle, id_col, text_col)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
