@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditlens.llm.class_ngrams import score_texts
 from auditlens.llm.exact_dedup import mark_exact_duplicates
 from auditlens.llm.html_text import extract_main_text
+from auditlens.llm.lattice_dedup import near_duplicate_vectors
 from auditlens.llm.mixture import mix_sources
 from auditlens.llm.packing import best_fit, token_pieces
 from auditlens.llm.simhash import simhash_groups
@@ -77,3 +78,8 @@ def text_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", F.coalesce(fold("doc_id", 7) == 2, F.lit(False))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a near duplicate of the same label, and which one of each group stays."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
