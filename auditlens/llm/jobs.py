@@ -13,6 +13,7 @@ from auditlens.llm.html_text import extract_main_text
 from auditlens.llm.lattice_dedup import near_duplicate_vectors
 from auditlens.llm.mixture import mix_sources
 from auditlens.llm.packing import best_fit, token_pieces
+from auditlens.llm.repeats import remove_repeats
 from auditlens.llm.simhash import simhash_groups
 from auditlens.llm.toxicity import score_toxicity
 from auditlens.sources.tables import read_table
@@ -83,3 +84,13 @@ def text_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings with a near duplicate of the same label, and which one of each group stays."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of what is left."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
