@@ -14,8 +14,11 @@ which is counted over all tasks.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, insort
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,12 +32,52 @@ END_ID = 2
 _TEXTS_AT_ONCE = 64
 
 
+# Texts of these characters alone split into the same pieces in both libraries.
+_LATIN = re.compile(r"[\t\n\r -~\u00a1-\u00ac\u00ae-\u024f]*")
+
+_BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_of_character() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves; the other bytes, in
+    order, for the characters from 256 on.
+    """
+    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """Token ids of texts by a tokenizer file of the ``tokenizers`` library.
+
+    For plain byte-level files, texts in Latin letters go through ``tiktoken``
+    with the same vocabulary, which gives the same ids several times faster.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
+    import tiktoken
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    exact = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    splitter = spec["pre_tokenizer"] or {}
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    fast = None
+    if byte_level and not spec["normalizer"] and spec["model"]["type"] == "BPE":
+        byte = _byte_of_character()
+        ranks = {bytes(byte[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in added}
+        fast = tiktoken.Encoding("vocabulary", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        quick = [fast is not None and _LATIN.fullmatch(t) is not None and not any(a in t for a in added) for t in texts]
+        rest = iter(exact.encode_batch_fast([t for t, q in zip(texts, quick) if not q], add_special_tokens=False))
+        return [fast(t) if q else next(rest).ids for t, q in zip(texts, quick)]
+
+    return encode
 
 
 def token_pieces(
@@ -53,13 +96,13 @@ def token_pieces(
     """
 
     def pieces(batches):
-        encode = _tokenizer(tokenizer_path).encode_batch_fast
+        encode = _encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.iloc[at : at + _TEXTS_AT_ONCE]
                 out = []
-                for doc_id, text in zip(part["doc_id"], encode(part["text"].tolist(), add_special_tokens=False)):
-                    ids = np.array(text.ids + [end_id], "<u4")
+                for doc_id, tokens in zip(part["doc_id"], encode(part["text"].tolist())):
+                    ids = np.array([*tokens, end_id], "<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     out += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
