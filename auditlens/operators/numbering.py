@@ -1,19 +1,17 @@
-"""Sequential row identities without a global window.
+"""Row identities without a global window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned on the order columns (plus a unique tie
-breaker, so even a huge group of identical rows is split across tasks),
-sorted within partitions, and numbered by position; each partition's offset
-is the sum of the sizes of the partitions before it, computed from one small
-row per partition. The numbered rows are checkpointed once, so the sizes and
-the positions always come from the same split.
+breaker, so even a huge group of identical rows is split across tasks) and
+sorted within tasks. A row's task and its place there, written with the row,
+fix its position; the sizes of the tasks before give the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.session import checkpoint_root, default_parallelism
@@ -23,70 +21,46 @@ from auditlens.session import checkpoint_root, default_parallelism
 _POSITION_BITS = 33
 
 
-def with_sequential_ids(
-    df: DataFrame,
-    order_cols: Sequence[str | Column],
-    id_col: str = "id",
-    start: int | Column = 1,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``id_col`` numbering rows ``start, start+1, ...`` in ``order_cols`` order.
+def with_places(df: DataFrame, order_cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Sort the rows and add ``part`` and ``place``: the task and the position in it.
 
-    Rows equal in every order column take consecutive ids in an arbitrary
-    order. The explicit partition count keeps adaptive execution from
-    coalescing the range shuffle, so partition indices (and hence offsets)
-    are the same wherever the numbered rows are read.
+    Ascending ``(part, place)`` is the order of ``order_cols``; rows equal in
+    all of them follow each other in an arbitrary order. The places hold for
+    one evaluation, because a range shuffle that runs again may split rows
+    elsewhere: write the rows before using them twice.
     """
     n = num_partitions or default_parallelism(df.sparkSession)
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = keyed.repartitionByRange(n, *keys, F.col("_tie")).sortWithinPartitions(*keys, F.col("_tie"))
-    pos = ranged.withColumn("_pos", F.monotonically_increasing_id())
-    pos = pos.withColumn("_part", F.shiftright("_pos", _POSITION_BITS)).withColumn(
-        "_idx", F.col("_pos").bitwiseAND((1 << _POSITION_BITS) - 1)
-    )
-    # Range bounds come from a sample seeded per RDD, so two evaluations of
-    # the range shuffle can split rows differently. Checkpointing the
-    # numbered rows to the shared checkpoint folder fixes one split that both
-    # the partition counts and the final ids read, and survives lost
-    # executors without recomputation.
-    checkpoint_root(df.sparkSession)
-    pos = pos.checkpoint(eager=True)
-    counts = pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a bounded table, safe to broadcast.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    first = start if isinstance(start, Column) else F.lit(start)
-    out = pos.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (first + F.col("_off") + F.col("_idx")).cast("bigint")
-    )
-    return out.drop("_tie", "_pos", "_part", "_idx", "_off")
-
-
-# Rows per block when computing running totals over an ordered key; each
-# block is one window partition, so no task holds more than this many rows.
-PREFIX_BLOCK = 4096
+    ranged = keyed.repartitionByRange(n, *order_cols, "_tie").sortWithinPartitions(*order_cols, "_tie")
+    at = ranged.withColumn("_at", F.monotonically_increasing_id())
+    return at.withColumns(
+        {
+            "part": F.shiftright("_at", _POSITION_BITS).cast("int"),
+            "place": F.col("_at").bitwiseAND((1 << _POSITION_BITS) - 1),
+        }
+    ).drop("_tie", "_at")
 
 
 def exclusive_running(df: DataFrame, order_col: str, value_col: str, out_col: str, how: str = "sum") -> DataFrame:
     """Add the sum (or maximum) of ``value_col`` over all rows with a smaller
     ``order_col``; the first row gets 0 for a sum and NULL for a maximum.
 
-    ``df`` has one row per distinct integer ``order_col`` (one per batch, say).
-    The running value is computed in blocks of ``PREFIX_BLOCK`` keys: a window
-    within each block, plus the totals of all earlier blocks, one row per
-    block and so small enough to broadcast.
+    ``df`` has one row per ``order_col``. The rows are dealt to tasks by ranges
+    of equal size, however the values are spread; running values within each
+    range meet the totals of the ranges before it, one row per task. The
+    ranged rows are checkpointed, so both come from the same ranges.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    keyed = df.withColumn("_block", F.floor(F.col(order_col) / PREFIX_BLOCK))
-    within = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_in_block", agg(value_col).over(within))
-    blocks = keyed.groupBy("_block").agg(agg(value_col).alias("_block_total"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_block", agg("_block_total").over(earlier).alias("_before_block"))
-    out = keyed.join(F.broadcast(blocks), "_block", "left")
+    n = default_parallelism(df.sparkSession)
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(agg(value_col).alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_range", agg("_total").over(earlier).alias("_before"))
+    out = ranged.withColumn("_within", agg(value_col).over(within)).join(F.broadcast(totals), "_range")
     if how == "sum":
-        value = F.coalesce("_in_block", F.lit(0)) + F.coalesce("_before_block", F.lit(0))
+        value = F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))
     else:
-        value = F.greatest("_in_block", "_before_block")
-    return out.withColumn(out_col, value).drop("_block", "_in_block", "_before_block")
+        value = F.greatest("_within", "_before")
+    return out.withColumn(out_col, value).drop("_range", "_within", "_before")

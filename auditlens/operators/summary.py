@@ -35,10 +35,10 @@ SUMMARY_WIDTHS = {
 }
 
 
-def summary_key_values(audit: DataFrame) -> dict[str, Column]:
+def summary_key_values(audit: DataFrame, time_col: str = "start_time") -> dict[str, Column]:
     """The summary's displayed key values of each audit row."""
     return {
-        "date_hour": hour_floor("start_time"),
+        "date_hour": hour_floor(time_col),
         "database_name": first_chars("database_name", SUMMARY_WIDTHS["database_name"]),
         "host_name": first_chars("host_name", SUMMARY_WIDTHS["host_name"]),
         "login_name": last_chars(F.coalesce(F.col("login_name"), F.lit("")), SUMMARY_WIDTHS["login_name"]),
@@ -72,6 +72,15 @@ def hourly_summary(audit: DataFrame, batch_id: int | None = None, by_batch: bool
     return _grouped_count(rows, "date_hour", "hits", extra_keys=["batch_id"] if by_batch else [])
 
 
+def file_counts(audit: DataFrame) -> DataFrame:
+    """Hits per trace file, hour and names exactly as stored.
+
+    The finest counts that both rollups need: each folds them by its own key.
+    """
+    keys = ["trace_file", "batch_id", hour_floor("start_time").alias("date_hour"), *KEY_COLUMNS]
+    return audit.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
+
+
 def host_excluded(host: Column, hosts: Iterable[str]) -> Column:
     """True when ``host`` equals one of ``hosts``, ignoring case and trailing spaces."""
     keys = sorted({h.rstrip(" ").lower() for h in hosts})

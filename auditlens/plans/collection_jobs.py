@@ -17,12 +17,12 @@ from auditlens.operators.summary import host_excluded
 from auditlens.plans.audit_jobs import trace_table
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.schemas import CALLS_SCHEMA
-from auditlens.session import new_work_dir
+from auditlens.session import is_folder, new_work_dir
 from auditlens.sources.audit_store import AuditStore
 from auditlens.sources.tables import read_table
 from auditlens.streaming.audit_stream import audit_stream, refresh_access_report
 
-TRACE_FILE_GLOB = "trace_events.parquet"
+TRACE_TABLE = "trace_events.parquet"
 
 
 def new_store(spark: SparkSession, settings: Settings = DEFAULT) -> AuditStore:
@@ -72,9 +72,12 @@ def reset_collection_job(spark: SparkSession, tables_dir: str, settings: Setting
     return store.row_counts()
 
 
-def _streamed_store(spark: SparkSession, tables_dir: str, settings: Settings, hooks=()) -> AuditStore:
+def _streamed_store(spark: SparkSession, tables_dir: str, settings: Settings, hooks=(), max_files_per_trigger=None) -> AuditStore:
     store = new_store(spark, settings)
-    query = audit_stream(spark, tables_dir, store, path_glob=TRACE_FILE_GLOB, on_batch=hooks)
+    table = f"{tables_dir.rstrip('/')}/{TRACE_TABLE}"
+    # A stream reads a folder: the table's own, or the one that its single file lies in.
+    source, glob = (table, None) if is_folder(spark, table) else (tables_dir, TRACE_TABLE)
+    query = audit_stream(spark, source, store, path_glob=glob, on_batch=hooks, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"trace stream failed: {query.exception()}")

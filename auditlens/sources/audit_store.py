@@ -1,32 +1,33 @@
 """The audit store: audit rows, rejects and hourly counts on plain Parquet.
 
-Plain Parquet has no MERGE, so the summary is kept as facts that are only
-ever written whole and read together:
+Plain Parquet has no MERGE, so the store only ever writes whole loads and
+decides on reading which of them count:
 
 ``<root>/gen=<g>/``
-    ``audit/batch_id=N``          cleaned rows of import batch N, with ids and load
-    ``batch_log/load=L``          rows imported and rejected per batch of load L
+    ``audit/load=L/batch_id=N``   cleaned rows, with their place in the load's order
+    ``slices/load=L``             what turns those places into row ids
     ``rejects/load=L``            rows that broke an audit rule, with a reason
-    ``summary_parts/load=L``      hourly hit counts per batch of load L
-    ``call_parts/load=L``         hourly call counts per batch of load L
-    ``snapshots/v=<k>-<tag>/day=D`` compacted summary up to a recorded batch
+    ``counts/load=L``             hourly counts per trace file
+    ``files/load=L``              the trace files of the load; written last
+    ``snapshots/v=<k>-<tag>``     compacted summary by day, and the files it includes
     ``snapshot_log``              version, last batch and folder of every snapshot
     ``checkpoint``                progress of the trace stream
 ``<root>/parameters``             parameter values, by version
 ``<root>/_generations``           one row per (re)start of the collection
 
-Audit rows live in one folder per batch; each load adds its own files there.
-The small per-batch facts are written once per load into a new folder (one
-file per task, however many batches the load holds). The batch log, written
-last, says which load is current for each batch, and reads keep only rows of
-a batch's newest load. So loading a batch again replaces exactly that batch,
-replays never double count, a load that crashed is never seen, and nothing
-is ever deleted (older loads stay on disk until their owner removes them).
-The stored summary is the newest snapshot plus the partial counts of later
-batches, folded by an additive merge. Compaction and rebuilds write a new
-snapshot version and never overwrite a path the same job reads. A reset
-starts a new generation (with a new stream checkpoint) instead of deleting
-anything; parameters live outside generations and survive it.
+The unit that replaces and is replaced is a trace file. Loading a file again
+replaces all that was stored of it. A stream may see one trace file over
+several micro-batches, so there each micro-batch is a share of the file of its
+own: it adds to the others, and replaces itself when it is run again. A load
+that crashed has no ``files`` entry and is never seen. Nothing is deleted;
+replaced loads stay on disk until their owner removes them.
+
+The stored summary is the newest snapshot plus the counts of all files that it
+does not include, whatever their numbers. When a file in the snapshot has been
+replaced since, the days that it touched are counted anew and all other days
+come from the snapshot. Compaction and rebuilds write a new snapshot and never
+overwrite a path that the same job reads. A reset starts a new generation;
+parameters live outside generations and survive it.
 """
 
 from __future__ import annotations
@@ -36,46 +37,57 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.operators.capture import capture_filter, host_fits, normalize_events
-from auditlens.operators.numbering import exclusive_running, with_sequential_ids
-from auditlens.operators.summary import hourly_summary, merge_counts, transaction_summary
-from auditlens.schemas import AUDIT_SCHEMA, CALLS_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from auditlens.operators.numbering import with_places
+from auditlens.operators.summary import file_counts, hourly_summary, merge_counts, summary_key_values
+from auditlens.schemas import AUDIT_SCHEMA, KEY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from auditlens.session import path_exists
 from auditlens.sources.trace import batch_id_from_file
 
 _BATCH = T.StructField("batch_id", T.LongType())
 _LOAD = T.StructField("load", T.LongType())
-AUDIT_STORE_SCHEMA = T.StructType(AUDIT_SCHEMA.fields + [_LOAD])
-PARTS_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH, _LOAD])
-CALL_PARTS_SCHEMA = T.StructType(CALLS_SCHEMA.fields + [_BATCH, _LOAD])
+_FILE = T.StructField("trace_file", T.StringType())
+AUDIT_FILES_SCHEMA = T.StructType(
+    [f for f in AUDIT_SCHEMA.fields if f.name not in ("id", "batch_id")]
+    + [_FILE, T.StructField("part", T.IntegerType()), T.StructField("place", T.LongType()), _LOAD, _BATCH]
+)
+SLICES_SCHEMA = T.StructType(
+    [_FILE, T.StructField("part", T.IntegerType()), T.StructField("first_id", T.LongType()), _LOAD]
+)
+COUNTS_SCHEMA = T.StructType(
+    [_FILE, _BATCH, *SUMMARY_SCHEMA.fields, _LOAD]
+)
 REJECT_SCHEMA = T.StructType(
     [f for f in AUDIT_SCHEMA.fields if f.name not in ("id", "batch_id")]
     + [
         T.StructField("event_sequence", T.LongType()),
         T.StructField("event_class", T.IntegerType()),
-        T.StructField("trace_file", T.StringType()),
+        _FILE,
         T.StructField("reason", T.StringType()),
         _BATCH,
         _LOAD,
     ]
 )
-BATCH_LOG_SCHEMA = T.StructType(
+FILES_SCHEMA = T.StructType(
     [
+        _FILE,
+        _BATCH,
+        T.StructField("epoch", T.LongType()),
         T.StructField("rows_imported", T.LongType()),
         T.StructField("rows_rejected", T.LongType()),
-        T.StructField("id_first", T.LongType()),
-        T.StructField("id_end", T.LongType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("first_id", T.LongType()),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("shown", T.BooleanType()),
         T.StructField("mode", T.StringType()),
-        _BATCH,
+        T.StructField("loaded_at", T.TimestampNTZType()),
         _LOAD,
     ]
 )
+INCLUDED_SCHEMA = T.StructType([_FILE, _LOAD, T.StructField("counted", T.BooleanType())])
 SNAPSHOT_SCHEMA = T.StructType(
     SUMMARY_SCHEMA.fields
     + [
@@ -168,164 +180,150 @@ class AuditStore:
 
     # -- loading ----------------------------------------------------------
 
-    def _write_batches(self, df: DataFrame, table: str, load: int, sort_cols: list[str]) -> None:
-        """Add one load's rows to ``table``: new files in each batch's folder,
-        with the load number as a column (constant within every file)."""
-        (
-            df.withColumn("load", F.lit(load))
-            .sortWithinPartitions("batch_id", *sort_cols)
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(self.path(table))
-        )
+    def _write_load(self, df: DataFrame, table: str, load: int) -> DataFrame:
+        """Write one load's rows of ``table`` into its own new folder and read them back."""
+        path = f"{self.path(table)}/load={load}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def _write_load(self, df: DataFrame, table: str, load: int, sort_cols: list[str]) -> None:
-        """Write one load's rows of ``table`` into its own new folder."""
-        (
-            df.drop("load")
-            .sortWithinPartitions("batch_id", *sort_cols)
-            .write.mode("errorifexists")
-            .parquet(f"{self.path(table)}/load={load}")
-        )
+    def _all_files(self) -> DataFrame:
+        return self._read(self.path("files"), FILES_SCHEMA)
 
-    def _all_loads(self) -> DataFrame:
-        return self._read(self.path("batch_log"), BATCH_LOG_SCHEMA)
-
-    def _current(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` from the newest load of their batch."""
-        newest = self._all_loads().groupBy("batch_id").agg(F.max("load").alias("load"))
-        return df.join(newest, ["batch_id", "load"], "left_semi")
+    def files(self) -> DataFrame:
+        """The shares of trace files that count: one row per trace file and load.
 
-    def next_id(self) -> int:
-        end = self._scalar(self._all_loads(), F.max("id_end"))
-        return int(end or 0) + 1
+        The newest load of a file wins. Micro-batches add to each other and to
+        an earlier load of the whole file, and replace their own earlier runs.
+        """
+        of_file = Window.partitionBy("trace_file")
+        of_share = Window.partitionBy("trace_file", "epoch")
+        ranked = self._all_files().withColumn(
+            "_whole", F.max(F.when(F.col("epoch").isNull(), F.col("load"))).over(of_file)
+        ).withColumn("_newest", F.max("load").over(of_share))
+        return ranked.filter(
+            (F.col("load") == F.col("_newest")) & (F.col("_whole").isNull() | (F.col("load") >= F.col("_whole")))
+        ).drop("_whole", "_newest")
 
     def _next_load(self) -> int:
         """A new load number: the time in microseconds, and always above every
-        logged load. A load that died before writing its log row leaves its
-        folders unlogged (never read); the retry gets a new number instead
-        of meeting them."""
-        last = int(self._scalar(self._all_loads(), F.max("load")) or 0)
+        logged load, so the retry of a load that died never meets its folders."""
+        last = int(self._scalar(self._all_files(), F.max("load")) or 0)
         return max(time.time_ns() // 1000, last + 1)
 
-    def _id_ranges(self, rows: DataFrame, fits) -> DataFrame:
-        """Per batch of a load: rows imported and rejected, the first id, and
-        the batch's offset among this load's numbered rows.
+    def load(self, events: DataFrame, mode: str = "append", epoch: int | None = None) -> DataFrame:
+        """Import trace rows, file by file; ``batch_id`` is the number in a file's name.
+
+        Rows are captured, cleaned and numbered in order of batch, file, time
+        and event sequence. Rows whose host does not fit go to ``rejects``
+        with a reason. Files without a number are stored like all others, with
+        a NULL ``batch_id``. A file loaded again with as many rows keeps its
+        ids. ``epoch`` names the micro-batch of a stream that the rows come
+        from. ``mode='replace'`` shows only the newest file of this load, and
+        files loaded later, in the audit table (the older one-batch mode);
+        every file counts in the summary either way.
 
-        A batch loaded before with the same number of rows keeps its id
-        range, so rerunning a batch leaves the audit table unchanged; other
-        batches get new ranges after every id handed out so far, in batch
-        order. Running sums are computed in blocks of batches, never over
-        all batches in one task.
+        Returns rows imported and rejected per trace file of this load.
         """
-        counts = rows.groupBy("batch_id").agg(
-            F.count_if(fits).cast("bigint").alias("rows_imported"),
-            F.count_if(~fits).cast("bigint").alias("rows_rejected"),
-        )
-        prev = self.batch_log().select(
-            "batch_id", F.col("id_first").alias("_prev_first"), F.col("rows_imported").alias("_prev_n")
+        if mode not in ("append", "replace"):
+            raise ValueError("mode is 'append' or 'replace'")
+        load = self._next_load()
+        named = events.withColumn("trace_file", F.coalesce("trace_file", F.lit("")))
+        rows = normalize_events(capture_filter(named)).withColumn("batch_id", batch_id_from_file("trace_file"))
+        good = rows.filter(host_fits())
+        found = named.select("trace_file").distinct().withColumn("batch_id", batch_id_from_file("trace_file"))
+        newest = None
+        if mode == "replace":
+            newest = self._scalar(found, F.max(F.struct("batch_id", "trace_file")))
+            newest = newest["trace_file"] if newest else None
+
+        rejects = rows.filter(~host_fits()).withColumn("reason", F.lit("long_host_name"))
+        rejects = self._write_load(
+            rejects.select(*[c for c in REJECT_SCHEMA.fieldNames() if c != "load"]), "rejects", load
         )
-        ranges = counts.join(prev, "batch_id", "left")
-        reuse = F.col("_prev_first").isNotNull() & (F.col("_prev_n") == F.col("rows_imported"))
-        ranges = ranges.withColumn("_new_n", F.when(reuse, F.lit(0)).otherwise(F.col("rows_imported")))
-        ranges = exclusive_running(ranges, "batch_id", "_new_n", "_new_before", "sum")
-        ranges = exclusive_running(ranges, "batch_id", "rows_imported", "_load_offset", "sum")
-        start = self.next_id()
-        first = F.when(reuse, F.col("_prev_first")).otherwise(F.lit(start) + F.col("_new_before"))
-        return ranges.select(
-            "batch_id", "rows_imported", "rows_rejected", first.cast("bigint").alias("id_first"), "_load_offset"
+        counts = self._write_load(file_counts(good), "counts", load)
+
+        shown = good if newest is None else good.filter(F.col("trace_file") == newest)
+        placed = with_places(shown, ["batch_id", "trace_file", "start_time", "event_sequence"])
+        columns = [c for c in AUDIT_FILES_SCHEMA.fieldNames() if c != "load"]
+        audit_path = f"{self.path('audit')}/load={load}"
+        placed.select(*columns).write.mode("errorifexists").partitionBy("batch_id").parquet(audit_path)
+
+        files = found.join(counts.groupBy("trace_file").agg(F.sum("hits").alias("rows_imported")), "trace_file", "left")
+        files = files.join(rejects.groupBy("trace_file").agg(F.count(F.lit(1)).alias("rows_rejected")), "trace_file", "left")
+        files = files.fillna(0, ["rows_imported", "rows_rejected"])
+        files = self._number(files, self._read(audit_path, AUDIT_FILES_SCHEMA), load, epoch)
+        log = files.select(
+            "trace_file",
+            "batch_id",
+            F.lit(epoch).cast("bigint").alias("epoch"),
+            "rows_imported",
+            "rows_rejected",
+            "first_id",
+            (F.col("first_id") + F.col("rows_imported") - 1).alias("last_id"),
+            (F.lit(True) if newest is None else F.col("trace_file") == newest).alias("shown"),
+            F.lit(mode).alias("mode"),
+            F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
+        # Written last: a load that fails before this point is never seen.
+        self._write_load(log, "files", load)
+        report = self._all_files().filter(F.col("load") == load)
+        return report.select("trace_file", "batch_id", "rows_imported", "rows_rejected")
 
-    def load(self, events: DataFrame, mode: str = "append") -> DataFrame:
-        """Import trace rows; each trace file is one batch (its number).
-
-        Captured, cleaned rows are numbered in order of batch, time and
-        event sequence and written per batch (a batch loaded again with the
-        same rows keeps its ids); rows whose host does not fit
-        go to ``rejects`` with a reason; each batch's hourly counts are
-        written next to them. Loading a batch again replaces only that
-        batch. ``mode='replace'`` keeps only the newest batch of this load
-        in the audit table (the older one-batch mode); partial counts are
-        kept for every batch either way.
+    def _number(self, files: DataFrame, audit: DataFrame, load: int, epoch: int | None) -> DataFrame:
+        """Give each file of a load its ``first_id`` and write the load's ``slices``.
 
-        Returns rows imported and rejected per batch of this load.
+        ``audit`` holds each row's task and place in it. The places of the
+        files, and the sizes of the tasks before, give the rows' order in the
+        load; both are small tables, with a row per file and task.
         """
-        if mode not in ("append", "replace"):
-            raise ValueError("mode is 'append' or 'replace'")
-        rows = normalize_events(capture_filter(events)).withColumn("batch_id", batch_id_from_file("trace_file"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        load = self._next_load()
-        try:
-            fits = host_fits()
-            rejects = rows.filter(~fits).withColumn("reason", F.lit("long_host_name")).withColumn("load", F.lit(load))
-            self._write_load(rejects.select(*REJECT_SCHEMA.fieldNames()), "rejects", load, ["start_time"])
-
-            good = rows.filter(fits)
-            ranges = self._id_ranges(rows, fits).persist(StorageLevel.MEMORY_AND_DISK)
-            numbered = with_sequential_ids(good, ["batch_id", "start_time", "event_sequence"], "_seq", 0)
-            audit = numbered.join(ranges.select("batch_id", "id_first", "_load_offset"), "batch_id")
-            audit = audit.withColumn("id", (F.col("id_first") + F.col("_seq") - F.col("_load_offset")).cast("bigint"))
-            audit = audit.select(*AUDIT_SCHEMA.fieldNames())
-            if mode == "replace":
-                # Only the newest batch is written; ``audit`` hides older
-                # batches through the batch log, so nothing is deleted.
-                newest = good.agg(F.max("batch_id").alias("batch_id"))
-                audit = audit.join(F.broadcast(newest), "batch_id", "left_semi")
-            # Range-partitioned on batch and time by the numbering, so each
-            # task writes few batch folders.
-            self._write_batches(audit, "audit", load, ["start_time"])
-
-            parts = hourly_summary(good, by_batch=True).withColumn("load", F.lit(load))
-            self._write_load(parts.select(*PARTS_SCHEMA.fieldNames()), "summary_parts", load, ["date_hour"])
-            calls = transaction_summary(good, by_batch=True).withColumn("load", F.lit(load))
-            self._write_load(calls.select(*CALL_PARTS_SCHEMA.fieldNames()), "call_parts", load, ["hour"])
-
-            log = ranges.select(
-                "rows_imported",
-                "rows_rejected",
-                "id_first",
-                (F.col("id_first") + F.col("rows_imported") - 1).cast("bigint").alias("id_end"),
-                F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
-                F.lit(mode).alias("mode"),
-                "batch_id",
-            )
-            # The log is written last: a load that fails before this point
-            # leaves the previous load of each batch current.
-            self._write_load(log.coalesce(1), "batch_log", load, [])
-            ranges.unpersist()
-        finally:
-            rows.unpersist()
-        report = self._all_loads().filter(F.col("load") == load)
-        return report.select("batch_id", "rows_imported", "rows_rejected")
+        slices = audit.groupBy("trace_file", "part").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
+        slices = slices.checkpoint()
+        before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = slices.groupBy("part").agg(F.sum("n").alias("n"))
+        parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+        slices = slices.join(parts, "part")
+        order = slices.groupBy("trace_file").agg(F.min(F.col("start") + F.col("place")).alias("in_load"))
+
+        share = F.col("epoch").eqNullSafe(F.lit(epoch).cast("bigint"))
+        earlier = self.files().filter(share).select(
+            "trace_file", F.col("first_id").alias("_id"), F.col("rows_imported").alias("_n")
+        )
+        start = int(self._scalar(self._all_files(), F.max("last_id")) or 0) + 1
+        files = files.join(order, "trace_file", "left").join(earlier, "trace_file", "left")
+        kept = F.when(F.col("_n") == F.col("rows_imported"), F.col("_id"))
+        first = F.coalesce(kept, F.lit(start) + F.coalesce("in_load", F.lit(0))).cast("bigint")
+        files = files.withColumn("first_id", first).checkpoint()
+        ids = slices.join(files.select("trace_file", "first_id", "in_load"), "trace_file")
+        ids = ids.select("trace_file", "part", (F.col("first_id") + F.col("start") - F.col("in_load")).alias("first_id"))
+        self._write_load(ids, "slices", load)
+        return files
 
     # -- reading ----------------------------------------------------------
 
+    def _current(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose share of a trace file counts."""
+        return df.join(self.files().select("trace_file", "load"), ["trace_file", "load"], "left_semi")
+
+    def _shown_files(self) -> DataFrame:
+        """The files whose rows the audit table shows."""
+        files = self.files()
+        replaced = self._scalar(files.filter(F.col("mode") == "replace"), F.max("load"))
+        return files if replaced is None else files.filter((F.col("load") >= replaced) & F.col("shown"))
+
     def audit(self) -> DataFrame:
         """Stored audit rows. After a ``mode='replace'`` load only its newest
-        batch, and batches loaded later, are visible."""
-        rows = self._current(self._read(self.path("audit"), AUDIT_STORE_SCHEMA)).select(*AUDIT_SCHEMA.fieldNames())
-        log = self.batch_log()
-        replaced = log.filter(F.col("mode") == "replace").agg(F.max("load").alias("r")).first()["r"]
-        if replaced is None:
-            return rows
-        kept_batch = log.filter(F.col("load") == replaced).agg(F.max("batch_id").alias("b")).first()["b"]
-        visible = log.filter(
-            (F.col("load") > replaced) | ((F.col("load") == replaced) & (F.col("batch_id") == kept_batch))
-        ).select("batch_id")
-        return rows.join(visible, "batch_id", "left_semi").select(*AUDIT_SCHEMA.fieldNames())
+        file, and files loaded later, are visible."""
+        slices = self._read(self.path("slices"), SLICES_SCHEMA)
+        slices = slices.join(self._shown_files().select("trace_file", "load"), ["trace_file", "load"], "left_semi")
+        rows = self._read(self.path("audit"), AUDIT_FILES_SCHEMA).join(slices, ["trace_file", "load", "part"])
+        return rows.withColumn("id", F.col("first_id") + F.col("place")).select(*AUDIT_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
         return self._current(self._read(self.path("rejects"), REJECT_SCHEMA))
 
-    def batch_log(self) -> DataFrame:
-        """Rows imported and rejected per batch, from each batch's newest load."""
-        return self._current(self._all_loads())
-
-    def summary_parts(self) -> DataFrame:
-        return self._current(self._read(self.path("summary_parts"), PARTS_SCHEMA))
-
-    def call_parts(self) -> DataFrame:
-        return self._current(self._read(self.path("call_parts"), CALL_PARTS_SCHEMA))
+    def counts(self) -> DataFrame:
+        """Hourly counts per trace file, with names as they were stored."""
+        return self._current(self._read(self.path("counts"), COUNTS_SCHEMA))
 
     def current_snapshot(self) -> tuple[int, int] | None:
         """``(version, last_batch_id)`` of the newest snapshot, if any."""
@@ -340,37 +338,44 @@ class AuditStore:
         return rows[0] if rows else None
 
     def _facts(self) -> DataFrame:
-        """Snapshot rows plus partial counts of later batches, not yet folded."""
-        parts = self.summary_parts()
-        snap = self.current_snapshot()
-        facts = parts.select(
-            *SUMMARY_COLUMNS,
-            F.col("batch_id").alias("first_batch_id"),
-            F.col("batch_id").alias("last_batch_id"),
-        )
-        if snap is None:
-            return facts
-        _, last = snap
-        later = facts.filter(F.col("first_batch_id") > last)
-        rows = self._read(self._newest_snapshot()["path"], SNAPSHOT_SCHEMA).drop("day")
-        return rows.unionByName(later)
+        """Snapshot rows plus the counts of files it does not include, not yet folded."""
+        counts, newest = self.counts(), self._newest_snapshot()
+        if newest is None:
+            return _as_summary(counts)
+        included = self._read(f"{newest['path']}/included", INCLUDED_SCHEMA)
+        snapshot = self._read(f"{newest['path']}/summary", SNAPSHOT_SCHEMA)
+        share = ["trace_file", "load"]
+        replaced = included.filter("counted").join(self.files(), share, "left_anti")
+        if not replaced.take(1):
+            return snapshot.drop("day").unionByName(_as_summary(counts.join(included, share, "left_anti")))
+        # Replaced counts cannot be taken out of a folded row, so every day
+        # that a replaced file touched is counted anew.
+        touched = self._read(self.path("counts"), COUNTS_SCHEMA).join(replaced, share, "left_semi")
+        touched = touched.select(F.to_date("date_hour").alias("day")).distinct().checkpoint()
+        again = counts.join(included.filter("counted"), share, "left_semi")
+        again = again.withColumn("day", F.to_date("date_hour")).join(touched, "day", "left_semi").drop("day")
+        later = counts.join(included, share, "left_anti").unionByName(again)
+        return snapshot.join(touched, "day", "left_anti").drop("day").unionByName(_as_summary(later))
 
     def summary(self, track_batches: bool = False) -> DataFrame:
-        """The stored hourly summary: one row per key, hits over all batches."""
+        """The stored hourly summary: one row per key, hits over all files."""
         return merge_counts(self._facts(), track_batches=track_batches)
 
     def calls(self) -> DataFrame:
-        """Hourly call counts over all batches (NULLs and full logins kept)."""
-        return merge_counts(self.call_parts(), time_col="hour", count_col="calls")
+        """Hourly call counts over all files (NULLs and full logins kept)."""
+        calls = self.counts().withColumnsRenamed({"date_hour": "hour", "hits": "calls"})
+        return merge_counts(calls, time_col="hour", count_col="calls")
 
     # -- maintenance ------------------------------------------------------
 
-    def _write_snapshot(self, summary: DataFrame, last_batch_id: int | None) -> DataFrame:
+    def _write_snapshot(self, summary: DataFrame, included: DataFrame) -> DataFrame:
+        """Write a snapshot and the files behind it: ``trace_file, batch_id, load, counted``."""
         snap = self.current_snapshot()
         version = (snap[0] if snap else 0) + 1
         # A unique folder per attempt: a compaction that died before logging
         # its snapshot never blocks or shares a folder with the next one.
         path = f"{self.path('snapshots')}/v={version}-{uuid.uuid4().hex[:8]}"
+        included.select(*INCLUDED_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{path}/included")
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         (
             summary.withColumn("day", F.to_date("date_hour"))
@@ -378,23 +383,27 @@ class AuditStore:
             .sortWithinPartitions("date_hour")
             .write.mode("errorifexists")
             .partitionBy("day")
-            .parquet(path)
+            .parquet(f"{path}/summary")
         )
-        self._append(self.path("snapshot_log"), [(version, last_batch_id, _now(), path)], SNAPSHOT_LOG_SCHEMA)
-        return self._read(path, SNAPSHOT_SCHEMA).drop("day")
+        last = self._scalar(included, F.max("batch_id"))
+        self._append(self.path("snapshot_log"), [(version, last, _now(), path)], SNAPSHOT_LOG_SCHEMA)
+        return self._read(f"{path}/summary", SNAPSHOT_SCHEMA).drop("day")
 
     def compact(self) -> DataFrame:
-        """Fold the snapshot and later partial counts into a new snapshot.
+        """Fold the stored summary into a new snapshot.
 
-        The new version records the last batch it includes; later reads
-        combine it with newer partial counts only.
+        The snapshot records the files it includes; later reads add all
+        others. Files that an earlier rebuild left out stay out.
         """
-        facts = self._facts()
-        last = self._scalar(facts, F.max("last_batch_id"))
-        snap = self.current_snapshot()
-        if last is None and snap is not None:
-            last = snap[1]
-        return self._write_snapshot(merge_counts(facts, track_batches=True), last)
+        newest = self._newest_snapshot()
+        if newest:
+            left_out = self._read(f"{newest['path']}/included", INCLUDED_SCHEMA).filter("not counted")
+        else:
+            left_out = self.spark.createDataFrame([], INCLUDED_SCHEMA)
+        files = self.files().join(left_out.drop("counted").withColumn("_out", F.lit(True)), ["trace_file", "load"], "left")
+        return self._write_snapshot(
+            merge_counts(self._facts(), track_batches=True), files.withColumn("counted", F.col("_out").isNull()).checkpoint()
+        )
 
     def rebuild(self) -> DataFrame:
         """Recompute the summary from the whole audit table in one pass.
@@ -402,11 +411,10 @@ class AuditStore:
         The result becomes the stored summary (a new snapshot); the previous
         summary does not contribute.
         """
-        audit = self.audit()
-        last = self._scalar(audit, F.max("batch_id"))
-        fresh = hourly_summary(audit, by_batch=True)
-        folded = merge_counts(fresh, track_batches=True)
-        return self._write_snapshot(folded, last)
+        shown = self._shown_files().select("trace_file", "load").withColumn("_shown", F.lit(True))
+        files = self.files().join(shown, ["trace_file", "load"], "left").withColumn("counted", F.col("_shown").isNotNull())
+        folded = merge_counts(hourly_summary(self.audit(), by_batch=True), track_batches=True)
+        return self._write_snapshot(folded, files.checkpoint())
 
     def reset(self) -> None:
         """Start afresh: a new generation with empty tables, batch ids and ids
@@ -422,3 +430,14 @@ class AuditStore:
         return self.spark.createDataFrame(
             [("audit", audit_n), ("summary", summary_n)], "store string, row_count bigint"
         )
+
+
+def _as_summary(counts: DataFrame) -> DataFrame:
+    """Counts per trace file under the summary's key values, with the batches behind them."""
+    keys = summary_key_values(counts, "date_hour")
+    return counts.select(
+        *[keys[c].alias(c) for c in ("date_hour", *KEY_COLUMNS)],
+        "hits",
+        F.col("batch_id").alias("first_batch_id"),
+        F.col("batch_id").alias("last_batch_id"),
+    )

@@ -20,6 +20,7 @@ def read_trace(
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     mode: str = "FAILFAST",
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Read trace export files with the declared schema (never inferred).
 
@@ -30,7 +31,9 @@ unquoted empty field) from ``''`` (a quoted one); text timestamps may
     use a space or ``T`` between date and time and are read as
     ``timestamp_ntz``. A CSV or JSON value that does not fit its column
     fails the read (``mode='FAILFAST'``) rather than turning into NULL;
-    pass ``'PERMISSIVE'`` to accept such rows with NULLs.
+    pass ``'PERMISSIVE'`` to accept such rows with NULLs. A stream given an
+    ``archive_dir`` moves each file there once the micro-batch after it starts,
+    when its rows are stored; by default files stay where they are.
     """
     fmt = format.lower()
     if fmt not in SUPPORTED_FORMATS:
@@ -55,6 +58,8 @@ unquoted empty field) from ``''`` (a quoted one); text timestamps may
         reader = reader.option("pathGlobFilter", path_glob)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if stream and archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if stream:
         if not isinstance(path, str):
             raise ValueError("a trace stream reads one folder")

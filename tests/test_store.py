@@ -41,7 +41,7 @@ def sample_rows():
 
 def as_set(df, cols=None):
     cols = cols or df.columns
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 @pytest.fixture()
@@ -116,7 +116,7 @@ def test_a_load_that_died_before_its_log_is_never_read(spark, trace, work_dir):
     store.load(trace)
     before = as_set(store.summary())
     # Leave an unlogged partial-count folder, as a load killed mid-way would.
-    store.summary_parts().limit(5).drop("load").write.parquet(f"{store.path('summary_parts')}/load=1")
+    store.counts().limit(5).drop("load").write.parquet(f"{store.path('counts')}/load=1")
     store.load(trace.filter(F.col("trace_file").endswith("_3.trc")))
     assert as_set(store.summary()) == before
 
@@ -151,6 +151,46 @@ def test_replace_mode_keeps_only_the_newest_batch(spark, trace, work_dir):
     assert as_set(store.summary()) == one_shot(trace)
 
 
+def numbered(trace, *numbers):
+    return trace.filter(F.regexp_extract("trace_file", r"(\d+)\.trc$", 1).cast("int").isin(*numbers))
+
+
+@pytest.mark.parametrize("maintain", ["compact", "rebuild"])
+def test_files_that_arrive_or_are_replayed_after_a_snapshot_count(spark, work_dir, maintain):
+    one = [trace_row(seq=n, start=f"2024-06-0{n} 10:00:00", trace_file=f"/t/txn_audit_{n}.trc") for n in range(1, 6)]
+    trace = trace_df(spark, one)
+    store = AuditStore(spark, work_dir)
+    store.load(numbered(trace, 1, 2, 4, 5))
+    getattr(store, maintain)()
+    store.load(numbered(trace, 3))
+    hits = lambda: sum(r["hits"] for r in store.summary().collect())
+    assert hits() == 5
+    getattr(store, maintain)()
+    assert hits() == 5
+    # A corrected file 2 with three rows, one of them on the day of file 4.
+    fixed = [trace_row(seq=20 + n, start=f"2024-06-0{d} 11:00:00", trace_file="/t/txn_audit_2.trc") for n, d in enumerate((2, 2, 4))]
+    store.load(trace_df(spark, fixed))
+    assert hits() == 7 and store.audit().count() == 7
+    getattr(store, maintain)()
+    assert hits() == 7
+    # And one whose rows are all gone.
+    store.load(trace_df(spark, [trace_row(event_class=10, trace_file="/t/txn_audit_2.trc")]))
+    assert hits() == 4 and store.audit().count() == 4
+
+
+def test_files_without_a_number_are_stored_and_do_not_replace_each_other(spark, work_dir):
+    names = ["/t/audit.trc", "/t/other.trc", "/t/txn_audit_99999999999999999999999.trc", "/t/txn_audit_1.trc"]
+    rows = [trace_row(seq=k, trace_file=name) for k, name in enumerate(names * 2)] + [trace_row(host="h" * 31, trace_file=names[0])]
+    store = AuditStore(spark, work_dir)
+    for name in names:
+        report = store.load(trace_df(spark, [r for r in rows if r[-1] == name])).collect()
+        assert [(r["trace_file"], r["rows_imported"], r["rows_rejected"]) for r in report] == [(name, 2, int(name == names[0]))]
+    audit = store.audit().collect()
+    assert len(audit) == 8 and len({r["id"] for r in audit}) == 8
+    assert {r["batch_id"] for r in audit} == {None, 1}
+    assert store.rejects().count() == 1 and sum(r["hits"] for r in store.summary().collect()) == 8
+
+
 def write_files(spark, rows, folder, name):
     """One export file per trace file, directly in the watched folder."""
     import pyarrow as pa
@@ -192,6 +232,44 @@ def test_stream_restarts_without_loss_or_double_counting(spark, trace, work_dir)
     assert store.audit().count() == capture.audit_rows(trace).count()
 
 
+def test_a_trace_file_in_several_parts_counts_whole_however_the_stream_is_split(spark, work_dir):
+    source = os.path.join(work_dir, "incoming")
+    os.makedirs(source)
+    rows = [trace_row(seq=n, start=f"2024-06-01 1{n}:00:00") for n in range(6)]
+    write_files(spark, rows[:3], source, "part-0")
+    write_files(spark, rows[3:], source, "part-1")
+    store = AuditStore(spark, os.path.join(work_dir, "store"))
+    archive = os.path.join(work_dir, "archive")
+    audit_stream(spark, source, store, max_files_per_trigger=1, compact_every=1, archive_dir=archive).awaitTermination()
+    hits = lambda: sum(r["hits"] for r in store.summary().collect())
+    assert hits() == 6 and store.audit().count() == 6
+    assert store.current_snapshot()[0] == 2
+    # Micro-batch 1 run again, as after a crash before its commit, replaces itself.
+    store.load(trace_df(spark, rows[3:]), epoch=1)
+    assert hits() == 6 and len({r["id"] for r in store.audit().collect()}) == 6
+    # Loading the whole file replaces all its micro-batches.
+    store.load(trace_df(spark, rows))
+    assert hits() == 6 and store.audit().count() == 6
+    # The next cycle archives what the last one stored.
+    write_files(spark, [trace_row(seq=9, trace_file="/t/txn_audit_2.trc")], source, "part-2")
+    audit_stream(spark, source, store, archive_dir=archive).awaitTermination()
+    assert hits() == 7
+
+
+def test_streams_read_tables_of_several_parts(spark, small_dir, work_dir):
+    from auditlens.plans import audit_jobs, collection_jobs
+
+    read_trace(spark, f"{small_dir}/trace_events.parquet").repartition(3).write.parquet(f"{work_dir}/trace_events.parquet")
+    spark.read.parquet(f"{small_dir}/ignore_rules.parquet").write.parquet(f"{work_dir}/ignore_rules.parquet")
+    for stream, batch in (
+        (collection_jobs.audit_stream_job, audit_jobs.hourly_summary_job),
+        (collection_jobs.streaming_transaction_summary_job, audit_jobs.transaction_summary_job),
+        (collection_jobs.streaming_access_report_job, audit_jobs.access_report_job),
+    ):
+        want = batch(spark, small_dir)
+        assert as_set(stream(spark, work_dir), want.columns) == as_set(want) != []
+
+
 def test_trace_reader_accepts_csv_json_and_parquet(spark, work_dir):
     rows = sample_rows()[:5] + [trace_row(text='multi\nline, "quoted"', seq=77)]
     df = trace_df(spark, rows)
