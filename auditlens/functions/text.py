@@ -101,6 +101,28 @@ def like_to_regex(patterns: str | Iterable[str], lower: bool = True) -> str:
     return "(?s)\\A(?:" + "|".join(bodies) + ")\\z"
 
 
+def like_column_to_regex(pattern: Column) -> Column:
+    """``like_to_regex`` for a column of patterns, without lower-casing them."""
+    parts = F.regexp_extract_all(pattern, F.lit(r"\[[^\]]+\]|[\s\S]"), F.lit(0))
+    inside = lambda body: F.regexp_replace(body, r"([\\\[\]&^])", r"\\$1")
+
+    def translated(part: Column) -> Column:
+        body = F.substring(part, 2, 1 << 30)
+        body = F.left(body, F.char_length(body) - 1)
+        negated = body.startswith("^") & (F.char_length(body) > 1)
+        a_set = F.when(negated, F.concat(F.lit("[^"), inside(F.substring(body, 2, 1 << 30)))).otherwise(
+            F.concat(F.lit("["), inside(body))
+        )
+        return (
+            F.when(part == "%", ".*")
+            .when(part == "_", ".")
+            .when(F.char_length(part) > 2, F.concat(a_set, F.lit("]")))
+            .otherwise(F.regexp_replace(part, r"([\\.\[\]{}()<>*+\-=!?^$|&])", r"\\$1"))
+        )
+
+    return F.concat(F.lit("(?s)\\A(?:"), F.array_join(F.transform(parts, translated), ""), F.lit(")\\z"))
+
+
 def _simple_like(value: Column, pattern: str) -> Column | None:
     """A plain string test for patterns whose only wildcards are a leading
     or trailing ``%`` (prefix, suffix, substring or equality), else None."""

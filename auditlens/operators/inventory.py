@@ -298,8 +298,9 @@ def effective_entries(ntfs: Column | str) -> Column:
     """Winning file permissions of one share's list, without ``seq``.
 
     Per identity (ignoring case) and type, the entry with the greatest
-    ``seq``. The list is sorted by (identity key, type, seq descending) and
-    the first entry of each run is kept: O(n log n) within the row. The
+    ``seq``. The list is sorted by identity key, type and ``seq``, and each
+    entry is compared with the next one, so a list of n entries takes
+    O(n log n) steps. The
     result is ordered by lower-cased identity then type; NULL gives an empty
     list.
     """
@@ -316,15 +317,16 @@ def effective_entries(ntfs: Column | str) -> Column:
             e["propagation_flags"].alias("propagation_flags"),
         ),
     )
-    ordered = F.sort_array(keyed)
-    firsts = F.filter(
-        ordered,
-        lambda e, i: (i == 0)
-        | ~(
-            (e["k"].eqNullSafe(ordered[i - 1]["k"]))
-            & (e["t"].eqNullSafe(ordered[i - 1]["t"]))
+    last_wins = F.sort_array(keyed, asc=False)
+    following = F.slice(last_wins, 2, F.size(last_wins))
+    winners = F.zip_with(
+        last_wins,
+        following,
+        lambda e, after: F.when(
+            after.isNull() | ~(e["k"].eqNullSafe(after["k"]) & e["t"].eqNullSafe(after["t"])), e
         ),
     )
+    firsts = F.reverse(F.filter(winners, lambda e: e.isNotNull()))
     return F.transform(
         firsts,
         lambda e: F.struct(

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from auditlens.functions.text import norm_key
 from auditlens.functions.time import hour_floor
 from auditlens.operators.capture import AUDIT_WIDTHS, capture_condition
 from auditlens.operators.numbering import exclusive_running
@@ -54,11 +56,13 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], reason_col: str = "reason"
     Keys are counted with a grouped count (partial per task), and only the
     repeated keys are joined back, so even a key shared by a third of all
     rows never gathers its rows in one task before the join, where adaptive
-    execution splits it. NULL keys compare equal, as in a primary key check.
+    execution splits it. NULL keys compare equal, as in a primary key check,
+    and text keys ignore case and trailing spaces.
     """
-    key = list(key)
-    repeated = df.groupBy(*key).count().filter(F.col("count") > 1).drop("count")
-    cond = [df[k].eqNullSafe(repeated[k]) for k in key]
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    keys = {f"_key_{n}": norm_key(k) if k in text else F.col(k) for n, k in enumerate(key)}
+    repeated = df.groupBy(*[c.alias(k) for k, c in keys.items()]).count().filter(F.col("count") > 1).drop("count")
+    cond = [c.eqNullSafe(F.col(k)) for k, c in keys.items()]
     hits = df.join(repeated, cond, "left_semi")
     return hits.withColumn(reason_col, F.lit("duplicate_key"))
 

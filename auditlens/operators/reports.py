@@ -30,7 +30,8 @@ OFFLINE_STATE = 6
 TimeArg = dt.datetime | dt.date | str | None
 
 
-def _norm_eq(c: str, value: str) -> Column:
+def name_is(c: str, value: str) -> Column:
+    """True where a name equals ``value``, ignoring case and trailing spaces."""
     return norm_key(c) == F.lit(value.rstrip(" ").lower())
 
 
@@ -62,19 +63,19 @@ def access_report(
 
 def database_activity(summary: DataFrame, database: str) -> DataFrame:
     """Every summary row of one database, newest first, tagged ``#TransSummary``."""
-    rows = summary.filter(_norm_eq("database_name", database))
+    rows = summary.filter(name_is("database_name", database))
     return rows.select(F.lit(TAG_SUMMARY).alias("tag"), *SUMMARY_COLUMNS).orderBy(F.col("date_hour").desc())
 
 
 def database_legit_activity(legit: DataFrame, database: str) -> DataFrame:
     """Every legit row of one database, newest first, tagged ``#LegitActions``."""
-    rows = legit.filter(_norm_eq("database_name", database))
+    rows = legit.filter(name_is("database_name", database))
     return rows.select(F.lit(TAG_LEGIT).alias("tag"), *SUMMARY_COLUMNS).orderBy(F.col("date_hour").desc())
 
 
 def _last_access_rows(legit: DataFrame, database: str, as_of: TimeArg) -> DataFrame:
     cutoff = one_year_before(as_of)
-    rows = legit.filter(_norm_eq("database_name", database)).filter(F.col("date_hour") >= ntz_lit(cutoff))
+    rows = legit.filter(name_is("database_name", database)).filter(F.col("date_hour") >= ntz_lit(cutoff))
     return group_ignoring_case(rows, [], ["host_name", "login_name"], {"last_access": ("max", "date_hour")})
 
 
@@ -100,10 +101,10 @@ def database_drilldown(summary: DataFrame, legit: DataFrame, database: str, as_o
     newest hour first within each.
     """
     cols = ["tag", *SUMMARY_COLUMNS]
-    part_summary = summary.filter(_norm_eq("database_name", database)).select(
+    part_summary = summary.filter(name_is("database_name", database)).select(
         F.lit(TAG_SUMMARY).alias("tag"), *SUMMARY_COLUMNS, F.lit(0).alias("_tag_rank")
     )
-    part_legit = legit.filter(_norm_eq("database_name", database)).select(
+    part_legit = legit.filter(name_is("database_name", database)).select(
         F.lit(TAG_LEGIT).alias("tag"), *SUMMARY_COLUMNS, F.lit(1).alias("_tag_rank")
     )
     past = _last_access_rows(legit, database, as_of).select(
@@ -135,9 +136,9 @@ def _daily_hits(summary: DataFrame, start: TimeArg, end: TimeArg, end_quirk: boo
     )
 
 
-def _trend(databases: DataFrame, summary: DataFrame, daily: DataFrame) -> DataFrame:
+def _trend(databases: DataFrame, seen: DataFrame, daily: DataFrame) -> DataFrame:
     catalog = databases.select(F.col("name"), norm_key("name").alias("_k"))
-    seen = summary.select(norm_key("database_name").alias("_k")).distinct()
+    seen = seen.select(norm_key("database_name").alias("_k")).distinct()
     in_range = catalog.join(daily, "_k", "inner").select(
         F.col("name").alias("database_name"), "fixed_date", "hits"
     )
@@ -155,29 +156,36 @@ def database_trend(
     start: TimeArg,
     end: TimeArg,
     database: str,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Daily hits of one catalog database over an inclusive range.
 
+    ``seen`` holds the names of all databases ever used, for callers whose
+    ``summary`` covers the range only.
+
     Keeps the source's quirks: the range applies after pairing catalog and
     summary rows, so a database never summarised gives one row of NULLs, one
     seen only outside the range gives none, and an hour equal to ``end``
     passes even when ``start > end``. ``fixed_date`` is ``MM/dd/yy`` text.
     No gap filling and no order.
     """
-    catalog = databases.filter(_norm_eq("name", database))
-    rows = summary.filter(_norm_eq("database_name", database))
-    return _trend(catalog, rows, _daily_hits(rows, start, end, end_quirk=True))
+    catalog = databases.filter(name_is("name", database))
+    rows = summary.filter(name_is("database_name", database))
+    ever = rows if seen is None else seen.filter(name_is("database_name", database))
+    return _trend(catalog, ever, _daily_hits(rows, start, end, end_quirk=True))
 
 
-def fleet_database_trend(databases: DataFrame, summary: DataFrame, start: TimeArg, end: TimeArg) -> DataFrame:
+def fleet_database_trend(
+    databases: DataFrame, summary: DataFrame, start: TimeArg, end: TimeArg, seen: DataFrame | None = None
+) -> DataFrame:
     """Daily hits of every catalog database over ``start <= hour <= end``.
 
     The summary is aggregated per database and day before it meets the
     catalog, so the join sees at most one row per database and day.
     Databases never summarised give one row of NULLs; summary names missing
-    from the catalog are left out.
+    from the catalog are left out. ``seen`` is as in ``database_trend``.
     """
-    return _trend(databases, summary, _daily_hits(summary, start, end, end_quirk=False))
+    return _trend(databases, summary if seen is None else seen, _daily_hits(summary, start, end, end_quirk=False))
 
 
 def unused_databases(

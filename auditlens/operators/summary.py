@@ -58,17 +58,23 @@ def _grouped_count(
     return out.withColumn(count_col, F.col(count_col).cast("bigint"))
 
 
-def hourly_summary(audit: DataFrame, batch_id: int | None = None, by_batch: bool = False) -> DataFrame:
+def hourly_summary(
+    audit: DataFrame, batch_id: int | None = None, by_batch: bool = False, keep: Column | None = None
+) -> DataFrame:
     """Hits per hour and key from audit rows.
 
     ``batch_id`` restricts the rollup to one import batch (the hourly cycle's
     mode); ``None`` rolls up every row (the one-shot mode). ``by_batch``
     keeps ``batch_id`` as an extra key, giving each batch's partial counts.
+    ``keep`` is a test of the summary's key columns that treats all spellings
+    of a name alike; it runs before the counting, on the same key values.
     """
     rows = audit if batch_id is None else audit.filter(F.col("batch_id") == batch_id)
     rows = rows.select(*(["batch_id"] if by_batch else []), *[
         v.alias(k) for k, v in summary_key_values(rows).items()
     ])
+    if keep is not None:
+        rows = rows.filter(keep)
     return _grouped_count(rows, "date_hour", "hits", extra_keys=["batch_id"] if by_batch else [])
 
 

@@ -210,8 +210,9 @@ def search_queries(
     Planned as two selective branches instead of one filter over the full
     join: statistics of the hash (filter pushed into the scan) joined to the
     texts, and texts matching the search joined to the other statistics.
-    Each join has one side already filtered small, which adaptive execution
-    turns into a broadcast, so neither big table is shuffled whole.
+    Each join has one side already filtered small; where its size is known in
+    advance or measured small at run time, Spark broadcasts it, and otherwise
+    both sides are shuffled by handle.
     """
     has_hash = bool(query_hash)
     has_search = bool(search)

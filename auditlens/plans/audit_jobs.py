@@ -8,8 +8,13 @@ the fly; stored collections are in ``auditlens.plans.collection_jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditlens.functions.text import like_match
+from auditlens.functions.time import ntz_lit, one_year_before
 from auditlens.operators import capture, quality, reports, rules, summary
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.sources.tables import read_table
@@ -21,13 +26,43 @@ def trace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trace(spark, f"{tables_dir.rstrip('/')}/trace_events.parquet", "parquet")
 
 
-def summary_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly summary of every audit row of the folder's trace."""
-    return summary.hourly_summary(capture.audit_rows(trace_table(spark, tables_dir)))
-
-
-def legit_of(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return rules.legit_actions(summary_of(spark, tables_dir), settings.parameters, settings.excluded_databases)
+def summary_of(
+    spark: SparkSession,
+    tables_dir: str,
+    keep: Column | None = None,
+    since: dt.datetime | None = None,
+    until: dt.datetime | None = None,
+) -> DataFrame:
+    """The hourly summary of the audit rows of the folder's trace.
+
+    ``keep`` tests the summary's names before anything is counted. ``since``
+    and ``until`` bound the hours wanted; they become plain bounds on the event
+    time, which reach the scan, so older files are skipped.
+    """
+    events = trace_table(spark, tables_dir)
+    if since is not None:
+        events = events.filter(F.col("start_time") >= ntz_lit(since))
+    if until is not None:
+        events = events.filter(F.col("start_time") < ntz_lit(until + dt.timedelta(hours=1)))
+    return summary.hourly_summary(capture.audit_rows(events), keep=keep)
+
+
+def legit_of(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT,
+    keep: Column | None = None,
+    since: dt.datetime | None = None,
+) -> DataFrame:
+    """Summary rows of real use, tested before they are counted."""
+    legit = rules.legit_condition(settings.parameters, settings.excluded_databases)
+    return summary_of(spark, tables_dir, legit if keep is None else legit & keep, since)
+
+
+def databases_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of all databases with audit rows, from the columns of the capture rules alone."""
+    audit = capture.audit_rows(trace_table(spark, tables_dir), with_batch_id=False)
+    return audit.select("database_name").distinct()
 
 
 def read_trace_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,34 +101,39 @@ def apply_ignore_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_report_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return reports.access_report(
-        legit_of(spark, tables_dir, settings), read_table(spark, tables_dir, "ignore_rules"), settings.as_of
-    )
+    legit = legit_of(spark, tables_dir, settings, since=one_year_before(settings.as_of))
+    return reports.access_report(legit, read_table(spark, tables_dir, "ignore_rules"), settings.as_of)
 
 
 def access_report_for_database_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    wanted = like_match("database_name", settings.database_pattern, rtrim_value=True)
+    legit = legit_of(spark, tables_dir, settings, wanted, one_year_before(settings.as_of))
     return reports.access_report(
-        legit_of(spark, tables_dir, settings),
-        read_table(spark, tables_dir, "ignore_rules"),
-        settings.as_of,
-        database=settings.database_pattern,
+        legit, read_table(spark, tables_dir, "ignore_rules"), settings.as_of, database=settings.database_pattern
     )
 
 
+def _database(settings: Settings) -> Column:
+    return reports.name_is("database_name", settings.database)
+
+
 def database_activity_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return reports.database_activity(summary_of(spark, tables_dir), settings.database)
+    return reports.database_activity(summary_of(spark, tables_dir, _database(settings)), settings.database)
 
 
 def database_legit_activity_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return reports.database_legit_activity(legit_of(spark, tables_dir, settings), settings.database)
+    return reports.database_legit_activity(
+        legit_of(spark, tables_dir, settings, _database(settings)), settings.database
+    )
 
 
 def database_last_access_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return reports.database_last_access(legit_of(spark, tables_dir, settings), settings.database, settings.as_of)
+    legit = legit_of(spark, tables_dir, settings, _database(settings), one_year_before(settings.as_of))
+    return reports.database_last_access(legit, settings.database, settings.as_of)
 
 
 def database_drilldown_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = summary_of(spark, tables_dir)
+    s = summary_of(spark, tables_dir, _database(settings))
     legit = rules.legit_actions(s, settings.parameters, settings.excluded_databases)
     return reports.database_drilldown(s, legit, settings.database, settings.as_of)
 
@@ -101,19 +141,21 @@ def database_drilldown_job(spark: SparkSession, tables_dir: str, settings: Setti
 def database_trend_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     return reports.database_trend(
         read_table(spark, tables_dir, "database_catalog"),
-        summary_of(spark, tables_dir),
+        summary_of(spark, tables_dir, _database(settings), min(settings.trend_start, settings.trend_end), settings.trend_end),
         settings.trend_start,
         settings.trend_end,
         settings.database,
+        databases_seen(spark, tables_dir),
     )
 
 
 def fleet_database_trend_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     return reports.fleet_database_trend(
         read_table(spark, tables_dir, "database_catalog"),
-        summary_of(spark, tables_dir),
+        summary_of(spark, tables_dir, None, settings.fleet_trend_start, settings.fleet_trend_end),
         settings.fleet_trend_start,
         settings.fleet_trend_end,
+        databases_seen(spark, tables_dir),
     )
 
 

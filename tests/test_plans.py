@@ -55,3 +55,16 @@ def test_summary_aggregates_raw_rows_by_hash(spark, tables_dir):
     aggregates = [line for line in tree if "Aggregate (" in line]
     assert "Scan parquet" in tree[-1]
     assert "HashAggregate" in aggregates[-1]
+
+
+def test_the_database_is_tested_before_anything_is_counted(spark, tables_dir):
+    plan = plan_of(audit_jobs.database_activity_job(spark, tables_dir))
+    tree = [line for line in plan.split("\n\n")[0].splitlines() if "(" in line]
+    below = tree[max(i for i, line in enumerate(tree) if "Aggregate (" in line) :]
+    number = next(line.split("(")[1].split(")")[0] for line in below if "Filter (" in line)
+    assert "ledger" in plan.split(f"\n({number}) Filter")[1].split("\n\n")[0]
+
+
+def test_the_time_range_reaches_the_scan(spark, tables_dir):
+    assert "GreaterThanOrEqual(start_time,2024-01-15" in plan_of(audit_jobs.access_report_job(spark, tables_dir))
+    assert "LessThan(start_time,2025-01-14" in plan_of(audit_jobs.fleet_database_trend_job(spark, tables_dir))
