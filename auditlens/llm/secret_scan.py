@@ -81,7 +81,7 @@ def _features(candidates: DataFrame) -> DataFrame:
         ("after", F.slice(_words("after"), 1, CONTEXT_WORDS)),
         ("path", _words("path")),
     ]
-    tagged = [F.transform(words, lambda w, tag=tag: F.concat(F.lit(f"{tag} "), w)) for tag, words in near]
+    tagged = [_tagged(tag, words) for tag, words in near]
     return candidates.withColumns(
         {
             "length": size.cast("double"),
@@ -96,6 +96,11 @@ def _features(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _tagged(tag: str, words: Column) -> Column:
+    """The words with the place they come from in front."""
+    return F.transform(words, lambda word: F.concat(F.lit(f"{tag} "), word))
+
+
 def _words(column: str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit("[a-z]+"), F.lit(0))
 
