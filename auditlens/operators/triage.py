@@ -306,3 +306,47 @@ def find_toxic_queries(
     if toxic_only:
         out = out.filter(F.col("concern") != "")
     return out.orderBy(F.col("toxicity_score").desc_nulls_last())
+
+
+def worst_query_shapes(stats: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every query shape by the time it costs overall, worst first.
+
+    Counters are summed per plan and then per shape, so a shape that holds
+    much of the table shrinks before it meets in one task. The text is that of
+    the shape's costliest statement that has one; only handles are compared
+    until it is chosen.
+    """
+    per_plan = stats.groupBy("query_hash", "plan_handle").agg(
+        F.count(F.lit(1)).alias("statements"),
+        *[F.sum(c).alias(c) for c in ("execution_count", "total_elapsed_time", "total_worker_time")],
+        F.max("max_elapsed_time").alias("max_elapsed_time"),
+    )
+    shapes = per_plan.groupBy("query_hash").agg(
+        F.sum("statements").alias("statements"),
+        F.count("plan_handle").alias("plans"),
+        *[F.sum(c).alias(c) for c in ("execution_count", "total_elapsed_time", "total_worker_time")],
+        F.max("max_elapsed_time").alias("max_elapsed_time"),
+    )
+    known = texts.filter(F.col("text").isNotNull())
+    costs = stats.join(known.select("sql_handle"), "sql_handle", "left_semi").groupBy("query_hash", "sql_handle").agg(
+        F.max("total_elapsed_time").alias("_cost")
+    )
+    costliest = costs.groupBy("query_hash").agg(F.max("_cost").alias("_cost"))
+    shown = costs.join(costliest, ["query_hash", "_cost"]).join(known, "sql_handle")
+    shown = shown.groupBy("query_hash").agg(F.min("text").alias("qry_text"))
+    return (
+        shapes.join(shown, "query_hash", "left")
+        .select(
+            "query_hash",
+            "statements",
+            "plans",
+            F.col("execution_count").alias("executions"),
+            micros_to_seconds(F.col("total_elapsed_time")).alias("total_elapsed_sec"),
+            micros_to_seconds(F.col("total_worker_time")).alias("total_cpu_sec"),
+            micros_to_seconds(F.col("max_elapsed_time")).alias("max_elapsed_sec"),
+            micros_to_seconds(avg_micros("total_elapsed_time")).alias("avg_elapsed_sec"),
+            F.when(F.col("execution_count") != 0, reason_expr()).alias("toxicity_reason"),
+            "qry_text",
+        )
+        .orderBy(F.desc("total_elapsed_sec"))
+    )

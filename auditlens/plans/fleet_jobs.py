@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlens.operators import cutover
 from auditlens.operators import inventory as inv
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.schemas import SHARE_CONFIG_SCHEMA
@@ -102,3 +103,18 @@ def unmapped_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "share_configs"),
         read_table(spark, tables_dir, "logins"),
     )
+
+
+def stale_logins_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    events = read_table(spark, tables_dir, "instance_trace_events")
+    return cutover.stale_logins(read_table(spark, tables_dir, "logins"), events, settings.as_of)
+
+
+def client_cutover_list_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return cutover.client_cutover_list(
+        read_table(spark, tables_dir, "host_map"),
+        read_table(spark, tables_dir, "instance_trace_events"),
+        settings.monitoring_server,
+        settings.excluded_databases,
+        settings.as_of,
+    )

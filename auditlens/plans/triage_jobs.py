@@ -87,3 +87,7 @@ def toxic_queries_only_job(spark: SparkSession, tables_dir: str, settings: Setti
 
 def triage_excluding_programs_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     return _find(spark, tables_dir, settings, excluded_programs=settings.excluded_programs)
+
+
+def worst_query_shapes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triage.worst_query_shapes(read_table(spark, tables_dir, "query_stats"), read_table(spark, tables_dir, "sql_texts"))
