@@ -36,7 +36,8 @@ LENGTH = 100
 ANCHOR = 32
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
+_SETTLED_AT_ONCE = 200_000
 _SORTED_AT_ONCE = 20_000
 _PLACE_BITS = 39  # of a place, for the byte; the rest tells rows with equal ids apart
 
@@ -224,27 +225,45 @@ def _whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int) -> Itera
 _RUN = "doc long, place long, windows int, lead int, anchor long, whole long, kind int"
 
 
+def _bytes_and_tag(text: str) -> tuple[bytes, int]:
+    """A text's bytes, and a hash that tells texts with one id apart."""
+    data = text.encode("utf-8", "surrogatepass")
+    return data, xxhash.xxh32_intdigest(data) & ((1 << (63 - _PLACE_BITS)) - 1)
+
+
 def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of all texts; copies within a batch are settled at once, so few copies travel."""
+    """Runs of all texts; copies found by one task are settled at once, so few copies travel.
+
+    Long texts are cut into parts that overlap by less than a window. That may
+    split a run, which is then compared in the suffix sort.
+    """
+    columns = [c.split()[0] for c in _RUN.split(", ")]
+    parts: list[tuple[int, int, bytes]] = []  # document, place of the part's first byte, bytes
+    found: list[pd.DataFrame] = []
+
+    def runs() -> pd.DataFrame:
+        new = anchored_runs([part for _, _, part in parts])
+        ids = np.array([p[:2] for p in parts], np.int64)[new["text"]]
+        return new.assign(doc=ids[:, 0], place=ids[:, 1] + new["start"], kind=_OPEN)[columns]
+
+    size = 0
     for batch in batches:
-        frames, rows, size = [], [], 0
-
-        def flush() -> None:
-            runs = anchored_runs([zstandard.decompress(t) for _, t in rows])
-            ids = np.array([r[0] for r in rows], np.int64).reshape(-1, 2)[runs["text"]]
-            runs["doc"], runs["place"] = ids[:, 0], (ids[:, 1] << _PLACE_BITS) + runs["start"]
-            frames.append(runs)
-
-        for doc, tag, n, text in zip(batch["doc"], batch["tag"], batch["n_bytes"], batch["packed"]):
-            rows.append(((doc, tag), text))
-            size += n
-            if size >= _CHUNK_BYTES:
-                flush()
-                rows, size = [], 0
-        if rows:
-            flush()
-        if frames:
-            yield _order_copies(pd.concat(frames, ignore_index=True).assign(kind=_OPEN))[[c.split()[0] for c in _RUN.split(", ")]]
+        for doc, text in zip(batch["doc"], batch["text"]):
+            data, tag = _bytes_and_tag(text)
+            for at in range(0, len(data) - LENGTH + 1, _CHUNK_BYTES):
+                parts.append((doc, (tag << _PLACE_BITS) + at, data[at : at + _CHUNK_BYTES + LENGTH - 1]))
+                size += len(parts[-1][2])
+                if size >= _CHUNK_BYTES:
+                    found.append(runs())
+                    parts.clear()
+                    size = 0
+                    if sum(map(len, found)) >= _SETTLED_AT_ONCE:
+                        yield _order_copies(pd.concat(found, ignore_index=True))
+                        found.clear()
+    if parts:
+        found.append(runs())
+    if found:
+        yield _order_copies(pd.concat(found, ignore_index=True))
 
 
 def _order_copies(runs: pd.DataFrame) -> pd.DataFrame:
@@ -259,7 +278,7 @@ def _order_copies(runs: pd.DataFrame) -> pd.DataFrame:
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats, and the runs that stay open: first copies whose anchor also stands among other bytes."""
-    for runs in _whole_groups(batches, "anchor", 200_000):
+    for runs in _whole_groups(batches, "anchor", _SETTLED_AT_ONCE):
         runs = _order_copies(runs)
         left = runs[runs["kind"] == _OPEN]
         several = left.groupby("anchor")["whole"].transform("nunique") > 1
@@ -303,16 +322,8 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "doc": batch["doc"],
-                "tag": [xxhash.xxh32_intdigest(t) & ((1 << (63 - _PLACE_BITS)) - 1) for t in texts],
-                "n_bytes": [len(t) for t in texts],
-                "packed": [pack(t) for t in texts],
-            }
-        )
+        packed = [(tag, pack(data)) for data, tag in map(_bytes_and_tag, batch["text"])]
+        yield batch[["doc_id", "doc"]].assign(tag=[t for t, _ in packed], packed=[p for _, p in packed])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -324,14 +335,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     results; different texts under one id are ordered by a hash. An empty
     table gives an empty result.
     """
-    texts = docs.select(
+    rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    ).mapInPandas(_packed, "doc_id long, doc long, tag long, n_bytes long, packed binary")
+    )
+    texts = rows.mapInPandas(_packed, "doc_id long, doc long, tag long, packed binary")
     tag = F.shiftright("place", _PLACE_BITS).alias("tag")
 
-    runs = texts.select("doc", "tag", "n_bytes", "packed").mapInPandas(_find_runs, _RUN)
+    runs = rows.select("doc", "text").mapInPandas(_find_runs, _RUN)
     settled = saved(runs.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_settle, _RUN), "repeat-runs")
     wanted = (
         settled.filter(F.col("kind") == _OPEN)
