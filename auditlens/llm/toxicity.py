@@ -30,6 +30,8 @@ ENTRIES = 600
 STEM_LENGTHS = (4, 5, 6, 7)
 LEXICONS = 24  # voters that the learned entries are dealt to
 
+_BLOCK_ROWS = 2_000
+
 _WORD = re.compile(r"\w+")
 
 # English insults that need no learning.
@@ -104,15 +106,23 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.3, rounds: int = 12) -> np.ndarray:
-    """Weights, then the intercept, of a logistic regression on soft labels (Newton steps)."""
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    penalty = np.full(x.shape[1], ridge)
+    """Weights, then the intercept, of a logistic regression on soft labels (Newton steps).
+
+    The sums of a step go over blocks of rows, so it needs little more memory
+    than the features themselves.
+    """
+    size = features.shape[1] + 1
+    penalty = np.full(size, ridge)
     penalty[-1] = 1e-3
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(size)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (p - target) + penalty * weights
-        hessian = x.T @ (x * (p * (1 - p) + 1e-6)[:, None]) + np.diag(penalty)
+        gradient, hessian = penalty * weights, np.diag(penalty)
+        for at in range(0, len(features), _BLOCK_ROWS):
+            x = features[at : at + _BLOCK_ROWS].astype(float)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            gradient += x.T @ (p - target[at : at + _BLOCK_ROWS])
+            hessian += x.T @ (x * (p * (1 - p) + 1e-6)[:, None])
         weights -= np.linalg.solve(hessian, gradient)
     return weights
 
@@ -145,10 +155,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     if not lexicon:
         share = (gold.sum() + 0.5) / (len(gold) + 1)
         return {"": float(np.log(share / (1 - share)))}
-    features = np.zeros((len(rows), len(lexicon)), np.float32)
+    features = np.zeros((len(rows), len(lexicon)), np.uint8)
     for row, found in zip(features, rows["found"]):
         row[found] = 1
-    lexicons = np.stack([features[:, k::LEXICONS].max(axis=1) for k in range(min(LEXICONS, len(lexicon)))], axis=1)
+    lexicons = np.stack([features[:, k::LEXICONS].max(axis=1) for k in range(min(LEXICONS, len(lexicon)))], axis=1).astype(float)
     signs = np.array(rows["signs"].tolist(), float)
     votes = np.hstack([lexicons, signs, gold[:, None]])  # the annotators vote too
     weights = fit_linear(features, label_model(votes, gold))
