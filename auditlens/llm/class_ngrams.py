@@ -22,14 +22,14 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.tables import saved
 
 CLASSES = 16
 FREQUENT = 512  # words whose classes are found jointly
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 3_000_000
 
 END = CLASSES  # the end of a text is a class of its own
 UNKNOWN = CLASSES + 1
@@ -47,33 +47,30 @@ def _blocks(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text, learn``.
     """
 
-    def packed(rows: list[tuple]) -> pd.DataFrame:
-        texts = [text for _, _, text in rows]
-        words = b" ".join(b" ".join(text) for text in texts if text)
-        top = Counter(w for (_, learn, text) in rows if learn for w in text).most_common(4 * FREQUENT)
-        return pd.DataFrame(
-            {
-                "doc_ids": [[r[0] for r in rows]],
-                "learn": [[r[1] for r in rows]],
-                "lengths": [[len(text) for text in texts]],
-                "words": [zstandard.compress(words, 1)],
-                "top": [[w for w, _ in top]],
-                "counts": [[n for _, n in top]],
-            }
-        )
-
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size = [], 0
+        rows, top, size = [], Counter(), 0
+
+        def packed() -> pd.DataFrame:
+            doc_ids, learn, lengths, texts = zip(*rows)
+            words, counts = zip(*top.most_common(4 * FREQUENT)) if top else ((), ())
+            joined = zstandard.compress(b" ".join(t for t in texts if t), 1)
+            values = (doc_ids, learn, lengths, joined, words, counts)
+            return pd.DataFrame({k: [v] for k, v in zip(("doc_ids", "learn", "lengths", "words", "top", "counts"), values)})
+
         for batch in batches:
             for doc_id, text, learn in zip(batch["doc_id"].astype(object), batch["text"], batch["learn"]):
-                text = text.encode("utf-8", "surrogatepass").lower()
-                rows.append((None if pd.isna(doc_id) else doc_id, learn, text.split()))
-                size += len(text)
+                words = text.encode("utf-8", "surrogatepass").lower().split()
+                if learn:
+                    top.update(words)
+                rows.append((None if pd.isna(doc_id) else doc_id, learn, len(words), b" ".join(words)))
+                size += len(rows[-1][-1])
                 if size >= BLOCK_BYTES:
-                    yield packed(rows)
-                    rows, size = [], 0
+                    yield packed()
+                    rows.clear()
+                    top.clear()
+                    size = 0
         if rows:
-            yield packed(rows)
+            yield packed()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     made = docs.mapInPandas(blocks, _BLOCK_FIELDS.format(id=kind) + ", top array<binary>, counts array<long>")
@@ -91,6 +88,12 @@ def _learned(block: pd.Series) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return zstandard.decompress(block["words"]).split(), lengths, np.repeat(np.asarray(block["learn"], bool), lengths + 1)
 
 
+def _places(words: list[bytes]) -> tuple[np.ndarray, dict[bytes, int]]:
+    """Each word's rank by first occurrence, and the ranks of all distinct words."""
+    ranks: dict[bytes, int] = {}
+    return np.fromiter((ranks.setdefault(w, len(ranks)) for w in words), np.int64, len(words)), ranks
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 15) -> np.ndarray:
     """Class of each word, from counts of word pairs; the last word is a class of its own.
 
@@ -166,14 +169,18 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
 
 
 def _word_votes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -> DataFrame:
-    """``block, word, n, vote``: each block's distinct words, learned occurrences and best class."""
+    """Counts and class of each distinct word of each block: ``block, place, own, n, class, first``.
+
+    ``place`` is the word's rank by first occurrence in the block, ``own`` its
+    learned occurrences there and ``n`` those everywhere. The class is that of
+    the block with most evidence. ``first`` marks one row of each word.
+    """
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
                 words, lengths, learn = _learned(block)
-                index: dict[bytes, int] = {}
-                ids = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
+                ids, index = _places(words)
                 fixed = np.fromiter(map(known.get, index, repeat(UNKNOWN)), np.int64, len(index))
                 ids = _with_ends(ids, lengths, len(index))[learn]
                 states = np.append(fixed, END)[ids]
@@ -185,10 +192,19 @@ def _word_votes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -
                 vote = (left.sum(axis=1) + right.sum(axis=1)) * _CLASS_BITS + best
                 n = np.bincount(ids, minlength=table[0])[:-1]
                 vote = np.where(fixed < CLASSES, _SURE * _CLASS_BITS + fixed, vote)
-                yield pd.DataFrame({"block": block["block"], "word": list(index), "n": n, "vote": vote})
+                yield pd.DataFrame({"block": block["block"], "place": range(len(index)), "word": list(index), "own": n, "vote": vote})
 
+    found = blocks.select("block", "learn", "lengths", "words").mapInPandas(
+        votes, "block long, place int, word binary, own int, vote long"
+    )
+    everywhere = Window.partitionBy("word")  # a word has one row a block
     return saved(
-        blocks.select("block", "learn", "lengths", "words").mapInPandas(votes, "block long, word binary, n long, vote long"),
+        found.select(
+            "block", "place", "own",
+            F.sum("own").over(everywhere).alias("n"),
+            (F.max("vote").over(everywhere) % _CLASS_BITS).cast("int").alias("class"),
+            (F.min("block").over(everywhere) == F.col("block")).alias("first"),
+        ),
         "block-words",
     )
 
@@ -209,12 +225,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     )
     blocks = _blocks(texts)
     words = _word_votes(blocks, *_frequent_classes(blocks))
-    vocabulary = saved(
-        words.groupBy("word").agg(F.sum("n").alias("n"), F.max("vote").alias("vote")).filter("n > 0")
-        .select("word", "n", (F.col("vote") % _CLASS_BITS).cast("int").alias("class")),
-        "vocabulary",
-    )
-    sizes = {r["class"]: r for r in vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
+    known = words.filter("n > 0").groupBy("class").agg(F.sum("own").alias("n"), F.count_if("first").alias("words"))
+    sizes = {r["class"]: r for r in known.collect()}
     ends = blocks.select(F.sum(F.size(F.filter("learn", lambda x: x))).alias("n")).first()["n"] or 0
     tokens = sum(r["n"] for r in sizes.values()) + ends
     types = sum(r["words"] for r in sizes.values()) + (ends > 0)
@@ -225,16 +237,17 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
 
     def look_up(blocks_of: pd.DataFrame, slice_of: pd.DataFrame) -> pd.DataFrame:
         """Per text: token counts, sums of word log probabilities, and its class transitions."""
-        index = dict(zip(slice_of["word"], range(len(slice_of))))
-        count = np.concatenate([slice_of["n"].to_numpy(np.float64), [ends, 0]])
-        state = np.concatenate([slice_of["class"].to_numpy(np.int64), [END if ends else UNKNOWN, UNKNOWN]])
+        count, state = np.zeros(len(slice_of) + 1), np.full(len(slice_of) + 1, UNKNOWN)
+        count[slice_of["place"].to_numpy(np.int64)] = slice_of["n"]
+        state[slice_of["place"].to_numpy(np.int64)] = slice_of["class"]
+        count[-1], state[-1] = ends, END
+        state[count == 0] = UNKNOWN
         base = np.log10((count + 1) * unseen)
         inside = np.log10(np.where(count > 0, count, 1) / np.where(count > 0, totals[state], 1))
         out = []
         for _, block in blocks_of.iterrows():
             words, lengths = zstandard.decompress(block["words"]).split(), np.asarray(block["lengths"], np.int64)
-            ids = np.fromiter(map(index.get, words, repeat(len(index) + 1)), np.int64, len(words))
-            ids = _with_ends(ids, lengths, len(index))
+            ids = _with_ends(_places(words)[0], lengths, len(slice_of))
             stops = np.cumsum(lengths + 1)
             for doc_id, learn, a, b in zip(block["doc_ids"], block["learn"], stops - lengths - 1, stops):
                 own = ids[a:b]
@@ -244,9 +257,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 out.append((doc_id, learn, b - a, known, base[own].sum(), inside[own].sum(), codes.astype("<u2").tobytes(), n.astype("<u4").tobytes()))
         return pd.DataFrame(out, columns=["doc_id", "learn", "n_tokens", "n_known", "base_score", "inside", "moves", "times"])
 
-    slices = words.select("block", "word").join(vocabulary, "word")
     looked = saved(
-        blocks.select("block", "doc_ids", "learn", "lengths", "words").groupBy("block").cogroup(slices.groupBy("block")).applyInPandas(
+        blocks.select("block", "doc_ids", "learn", "lengths", "words").groupBy("block").cogroup(words.select("block", "place", "n", "class").groupBy("block")).applyInPandas(
             look_up,
             f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, inside double, moves binary, times binary",
         ),
