@@ -17,15 +17,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import saved
+from auditlens.llm.tables import saved, whole_groups
 
 CLASSES = 16
 FREQUENT = 512  # words whose classes are found jointly
@@ -35,45 +35,40 @@ END = CLASSES  # the end of a text is a class of its own
 UNKNOWN = CLASSES + 1
 STATES = CLASSES + 2
 
-_CLASS_BITS = 64  # a vote is its strength times this, plus the class
-_SURE = 1 << 40
+_WORDS_AT_ONCE = 100_000
+_UNIT = 1 << 20  # log probabilities are summed as whole numbers of this part, so that no order of adding shows
 
 _BLOCK_FIELDS = "doc_ids array<{id}>, learn array<boolean>, lengths array<int>, words binary"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts as lower-case words, packed into blocks, with each block's most frequent words.
+    """Texts as lower-case words, packed into blocks.
 
     ``docs`` has ``doc_id, text, learn``.
     """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, top, size = [], Counter(), 0
+        rows, size = [], 0
 
         def packed() -> pd.DataFrame:
             doc_ids, learn, lengths, texts = zip(*rows)
-            words, counts = zip(*top.most_common(4 * FREQUENT)) if top else ((), ())
             joined = zstandard.compress(b" ".join(t for t in texts if t), 1)
-            values = (doc_ids, learn, lengths, joined, words, counts)
-            return pd.DataFrame({k: [v] for k, v in zip(("doc_ids", "learn", "lengths", "words", "top", "counts"), values)})
+            return pd.DataFrame({"doc_ids": [doc_ids], "learn": [learn], "lengths": [lengths], "words": [joined]})
 
         for batch in batches:
             for doc_id, text, learn in zip(batch["doc_id"].astype(object), batch["text"], batch["learn"]):
                 words = text.encode("utf-8", "surrogatepass").lower().split()
-                if learn:
-                    top.update(words)
                 rows.append((None if pd.isna(doc_id) else doc_id, learn, len(words), b" ".join(words)))
                 size += len(rows[-1][-1])
                 if size >= BLOCK_BYTES:
                     yield packed()
                     rows.clear()
-                    top.clear()
                     size = 0
         if rows:
             yield packed()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    made = docs.mapInPandas(blocks, _BLOCK_FIELDS.format(id=kind) + ", top array<binary>, counts array<long>")
+    made = docs.mapInPandas(blocks, _BLOCK_FIELDS.format(id=kind))
     return saved(made.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
@@ -140,9 +135,21 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 15) -> np.
 
 def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     """Classes of the most frequent words, and log probabilities of classes after classes."""
-    counted = blocks.select(F.explode(F.arrays_zip("top", "counts")).alias("x")).select("x.top", "x.counts")
-    top = counted.groupBy("top").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "top").limit(FREQUENT).collect()
-    place = {bytes(r["top"]): k for k, r in enumerate(top)}
+
+    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[bytes] = Counter()
+        for batch in batches:
+            for _, block in batch.iterrows():
+                learn = np.repeat(np.asarray(block["learn"], bool), np.asarray(block["lengths"], np.int64))
+                seen.update(compress(zstandard.decompress(block["words"]).split(), learn.tolist()))
+                if len(seen) >= _WORDS_AT_ONCE:
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    seen.clear()
+        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+
+    counted = blocks.select("learn", "lengths", "words").mapInPandas(occurrences, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    place = {bytes(r["word"]): k for k, r in enumerate(top)}
     end, other = len(place), len(place) + 1
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,15 +175,18 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return dict(zip(place, of.tolist())), np.log(between / between.sum(axis=1, keepdims=True))
 
 
-def _word_votes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -> DataFrame:
+def _word_classes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -> DataFrame:
     """Counts and class of each distinct word of each block: ``block, place, own, n, class, first``.
 
     ``place`` is the word's rank by first occurrence in the block, ``own`` its
-    learned occurrences there and ``n`` those everywhere. The class is that of
-    the block with most evidence. ``first`` marks one row of each word.
+    learned occurrences there and ``n`` those everywhere. The class is the one
+    most likely between the word's neighbours in all blocks. ``first`` marks
+    one row of each word.
     """
+    weights = np.rint(after * _UNIT).astype(np.int64)
 
-    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """``near`` has a byte for each neighbour of known class: the class, plus ``STATES`` for one on the right."""
         for batch in batches:
             for _, block in batch.iterrows():
                 words, lengths, learn = _learned(block)
@@ -184,26 +194,36 @@ def _word_votes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -
                 fixed = np.fromiter(map(known.get, index, repeat(UNKNOWN)), np.int64, len(index))
                 ids = _with_ends(ids, lengths, len(index))[learn]
                 states = np.append(fixed, END)[ids]
-                table = (len(index) + 1, STATES)
-                left = np.bincount(ids * STATES + np.append(END, states[:-1])[: len(ids)], minlength=table[0] * STATES).reshape(table)
-                right = np.bincount(ids * STATES + np.append(states[1:], UNKNOWN)[: len(ids)], minlength=table[0] * STATES).reshape(table)
-                left, right = left[:-1, :UNKNOWN], right[:-1, :UNKNOWN]
-                best = (left @ after[:, :CLASSES] + right @ after[:CLASSES].T).argmax(axis=1)
-                vote = (left.sum(axis=1) + right.sum(axis=1)) * _CLASS_BITS + best
-                n = np.bincount(ids, minlength=table[0])[:-1]
-                vote = np.where(fixed < CLASSES, _SURE * _CLASS_BITS + fixed, vote)
-                yield pd.DataFrame({"block": block["block"], "place": range(len(index)), "word": list(index), "own": n, "vote": vote})
+                near = np.concatenate([np.append(END, states[:-1])[: len(ids)], np.append(states[1:], UNKNOWN)[: len(ids)] + STATES])
+                told = np.flatnonzero((np.tile(states, 2) == UNKNOWN) & (near % STATES != UNKNOWN))
+                whose = np.tile(ids, 2)[told]
+                heard = near[told][np.argsort(whose, kind="stable")].astype(np.uint8).tobytes()
+                stops = np.cumsum(np.bincount(whose, minlength=len(index))).tolist()
+                yield pd.DataFrame(
+                    {
+                        "block": block["block"], "place": range(len(index)), "word": list(index),
+                        "own": np.bincount(ids, minlength=len(index) + 1)[:-1], "near": [heard[a:b] for a, b in zip([0, *stops], stops)],
+                    }
+                )
+
+    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "word", _WORDS_AT_ONCE):  # a word has one row a block
+            words = rows["word"].to_numpy()
+            first = np.append(True, words[1:] != words[:-1])
+            word = np.cumsum(first) - 1
+            cells = np.repeat(word, rows["near"].map(len)) * 2 * STATES + np.frombuffer(b"".join(rows["near"]), np.uint8)
+            left, right = np.bincount(cells, minlength=(word[-1] + 1) * 2 * STATES).reshape(-1, 2, STATES)[:, :, :UNKNOWN].swapaxes(0, 1)
+            likeliest = (left @ weights[:, :CLASSES] + right @ weights[:CLASSES].T).argmax(axis=1)
+            found = np.fromiter(map(known.get, words[first], likeliest.tolist()), np.int64, len(likeliest))
+            n = np.bincount(word, rows["own"]).astype(np.int64)
+            yield rows[["block", "place", "own"]].assign(n=n[word], **{"class": found[word]}, first=first)
 
     found = blocks.select("block", "learn", "lengths", "words").mapInPandas(
-        votes, "block long, place int, word binary, own int, vote long"
+        neighbours, "block long, place int, word binary, own int, near binary"
     )
-    everywhere = Window.partitionBy("word")  # a word has one row a block
     return saved(
-        found.select(
-            "block", "place", "own",
-            F.sum("own").over(everywhere).alias("n"),
-            (F.max("vote").over(everywhere) % _CLASS_BITS).cast("int").alias("class"),
-            (F.min("block").over(everywhere) == F.col("block")).alias("first"),
+        found.repartition("word").sortWithinPartitions("word").mapInPandas(
+            classes, "block long, place int, own int, n long, class int, first boolean"
         ),
         "block-words",
     )
@@ -224,7 +244,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learn")
     )
     blocks = _blocks(texts)
-    words = _word_votes(blocks, *_frequent_classes(blocks))
+    words = _word_classes(blocks, *_frequent_classes(blocks))
     known = words.filter("n > 0").groupBy("class").agg(F.sum("own").alias("n"), F.count_if("first").alias("words"))
     sizes = {r["class"]: r for r in known.collect()}
     ends = blocks.select(F.sum(F.size(F.filter("learn", lambda x: x))).alias("n")).first()["n"] or 0

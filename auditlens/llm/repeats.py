@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import saved
+from auditlens.llm.tables import saved, whole_groups
 
 LENGTH = 100
 ANCHOR = 32
@@ -208,20 +208,6 @@ def repeated_windows(runs: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[row], "place": (place - lead)[row] + begin, "windows": end - begin})
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``key``, dealt out in frames of about ``rows`` rows that never split a key."""
-    waiting: list[pd.DataFrame] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows and waiting[0][key].iloc[0] != batch[key].iloc[-1]:
-            held = pd.concat(waiting, ignore_index=True)
-            last = held[key].searchsorted(held[key].iloc[-1])
-            yield held.iloc[:last]
-            waiting = [held.iloc[last:]]
-    if waiting:
-        yield pd.concat(waiting, ignore_index=True)
-
-
 _RUN = "doc long, place long, windows int, lead int, anchor long, whole long, kind int"
 
 
@@ -278,7 +264,7 @@ def _order_copies(runs: pd.DataFrame) -> pd.DataFrame:
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats, and the runs that stay open: first copies whose anchor also stands among other bytes."""
-    for runs in _whole_groups(batches, "anchor", _SETTLED_AT_ONCE):
+    for runs in whole_groups(batches, "anchor", _SETTLED_AT_ONCE):
         runs = _order_copies(runs)
         left = runs[runs["kind"] == _OPEN]
         several = left.groupby("anchor")["whole"].transform("nunique") > 1
@@ -298,7 +284,7 @@ def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for runs in _whole_groups(batches, "anchor", _SORTED_AT_ONCE):
+    for runs in whole_groups(batches, "anchor", _SORTED_AT_ONCE):
         yield repeated_windows(runs)
 
 

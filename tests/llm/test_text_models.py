@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from auditlens.llm import class_ngrams
 from auditlens.llm.class_ngrams import exchange_classes, score_texts
 from auditlens.llm.secret_scan import find_candidates, fit_secret_filter, scan_secrets
 from auditlens.llm.toxicity import label_model, score_toxicity
@@ -66,6 +67,18 @@ def test_text_scores_follow_the_counts_and_gain_from_classes(documents):
     assert score_texts(documents(), F.lit(True)).count() == 0
 
 
+def test_text_scores_do_not_depend_on_the_size_of_blocks(documents, monkeypatch):
+    pick = random.Random(11)
+    tongues = [[f"{t}{k}" for k in range(500)] for t in "pqr"]
+    often = [1 / (k + 5) for k in range(500)]
+    docs = documents(*((k, " ".join(pick.choices(tongues[pick.randrange(3)], often, k=60))) for k in range(600)))
+    scores = []
+    for size in (1_000, 10_000_000):
+        monkeypatch.setattr(class_ngrams, "BLOCK_BYTES", size)
+        scores.append({r["doc_id"]: r["score"] for r in score_texts(docs.coalesce(1), F.lit(True)).collect()})
+    assert all(math.isclose(score, scores[1][k], rel_tol=1e-9) for k, score in scores[0].items())
+
+
 def test_exchange_separates_words_that_do_not_mix():
     pairs = np.zeros((9, 9))
     pairs[:4, :4] = pairs[4:8, 4:8] = 50
