@@ -8,12 +8,15 @@ nearest decided block of the same article.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts and
 reader comments are recognised by their element or by the words in its class
-or id, and take no part in either pass.
+or id, and take no part in either pass. Forms and such words also stand on
+wrappers of whole articles, so they do not count where they would take most of
+the article away.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,12 +36,13 @@ STOP_WORDS = frozenset(
     al como con del el ella esta fue las lo los más no para pero por se sin su sus una y""".split()
 )
 
-OUTSIDE_TAGS = frozenset("nav footer aside form head script style noscript template button select textarea iframe svg dialog menu".split())
+OUTSIDE_TAGS = frozenset("nav footer aside head script style noscript template button select textarea iframe svg dialog menu".split())
 OUTSIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement banner sponsored sponsor promo promotion sidebar aside menu nav navbar navigation breadcrumb
     breadcrumbs footer masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login share
-    sharing social related recommended comment comments disqus reply replies widget""".split()
+    sharing social related recommended comment comments disqus reply replies widget form""".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SECTION_TAGS = frozenset(
@@ -56,13 +60,16 @@ class _Blocks(HTMLParser):
     """Collects ``(text, linked characters, article number)`` of the blocks of one page.
 
     Article 0 is everything outside of article elements. Blocks in outside
-    elements are not collected.
+    elements are not collected. ``names`` has the outside names of each element
+    with any, and ``within`` the numbers of those elements around each block.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, outside, article, in a link
+        self.within: list[tuple[int, ...]] = []
+        self.names: list[frozenset[str]] = []
+        self.open: list[tuple[str, bool, int, bool, tuple[int, ...]]] = [("", False, 0, False, ())]  # tag, outside, article, in a link, within
         self.articles = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -71,6 +78,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append((text, self.linked, self.open[-1][2]))
+            self.within.append(self.open[-1][4])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,16 +89,19 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, outside, article, link = self.open[-1]
+        _, outside, article, link, within = self.open[-1]
         names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
-        if tag not in ("html", "body"):
-            outside = outside or tag in OUTSIDE_TAGS or (tag == "header" and not article) or not names.isdisjoint(OUTSIDE_NAMES)
-        if outside and not self.open[-1][1]:
+        named = OUTSIDE_NAMES & (names | {tag}) if tag not in ("html", "body") else frozenset()
+        outside = outside or tag in OUTSIDE_TAGS or (tag == "header" and not article)
+        if (outside or named) and not self.open[-1][1]:
             self.end_block()
+        if named and not outside:
+            within += (len(self.names),)
+            self.names.append(named)
         if tag in ARTICLE_TAGS and not outside and not article:
             self.articles += 1
             article = self.articles
-        self.open.append((tag, outside, article, link or tag == "a"))
+        self.open.append((tag, outside, article, link or tag == "a", within))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -103,18 +114,49 @@ class _Blocks(HTMLParser):
             if self.open[at][0] == tag:
                 if self.open[at][1] and not self.open[at - 1][1]:
                     self.parts, self.linked = [], 0
+                elif self.open[-1][4] != self.open[at - 1][4]:
+                    self.end_block()
                 del self.open[at:]
                 return
             if self.open[at][0] in SECTION_TAGS and tag not in SECTION_TAGS:
                 return
 
     def handle_data(self, data: str) -> None:
-        _, outside, _, link = self.open[-1]
+        _, outside, _, link, _ = self.open[-1]
         if not outside:
             self.parts.append(data)
             self.linked += link * len(data.strip())
 
 
+def _named_outside(page: _Blocks) -> set[int]:
+    """Numbers of the elements that are outside by their names.
+
+    An element with more than half of the article is a wrapper, whatever its
+    name, and a name on elements that together hold so much says nothing on
+    this page. The article is the longest article element or, without any, the
+    page. Reader comments may be longer; they follow what they are about.
+    """
+    sized = [(len(text) * (linked <= LIST_DENSITY * len(text)), article, within) for (text, linked, article), within in zip(page.blocks, page.within)]
+    first = next((within for size, _, within in sized if size >= LONG_CHARS), ())
+    comments = {k for k, names in enumerate(page.names) if names & COMMENT_NAMES and k not in first}
+    sized = [block for block in sized if comments.isdisjoint(block[2])]
+    articles: Counter[int] = Counter()
+    for size, article, _ in sized:
+        articles[article] += size if article else 0
+    longest = max(articles, key=articles.__getitem__, default=0)
+    body = [(size, within) for size, article, within in sized if article == longest or not articles[longest]]
+    half = sum(size for size, _ in body) / 2
+    held: Counter[int] = Counter()
+    for size, within in body:
+        held.update(dict.fromkeys(within, size))
+    outside = {k for k in range(len(page.names)) if held[k] <= half}
+    named: Counter[str] = Counter()
+    for size, within in body:
+        named.update(dict.fromkeys(frozenset().union(*(page.names[k] for k in within if k in outside)), size))
+    vague = {name for name, size in named.items() if size > half} - COMMENT_NAMES
+    return {k for k in outside if page.names[k] - vague}
+
+
 def _decide(text: str, linked: int, article: int) -> bool | None:
     """True for prose, False for boilerplate, None where the block alone does not tell."""
     if linked > LIST_DENSITY * len(text):
@@ -147,10 +189,12 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    articles = [article for _, _, article in page.blocks]
-    labels = [_decide(*block) for block in page.blocks]
+    outside = _named_outside(page) if page.names else set()
+    blocks = [block for block, within in zip(page.blocks, page.within) if outside.isdisjoint(within)]
+    articles = [article for _, _, article in blocks]
+    labels = [_decide(*block) for block in blocks]
     keep = [_inherit(labels, articles, k) if label is None else label for k, label in enumerate(labels)]
-    return "\n\n".join(text for (text, _, _), kept in zip(page.blocks, keep) if kept)
+    return "\n\n".join(text for (text, _, _), kept in zip(blocks, keep) if kept)
 
 
 @F.pandas_udf(StringType())

@@ -18,6 +18,17 @@ def test_without_an_article_element_blocks_are_judged():
     assert main_text(page).split("\n\n") == ["Heading", PROSE, "Yes.", PROSE]
 
 
+def test_names_and_forms_around_the_article_do_not_drop_it():
+    inner = f'<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p><div class="share">Share this</div><div class="sidebar"><p>{PROSE}</p></div>'
+    kept = ["Title", PROSE, PROSE]
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<form id="aspnetForm">', "</form>"), ('<div class="post comments-open">', "</div>")):
+        assert main_text(f"<body>{start}{inner}{end}</body>").split("\n\n") == kept
+        assert main_text(f"<body>{start}<article>{inner}</article>{end}<div class=ad>{PROSE * 9}</div></body>").split("\n\n") == kept
+    widgets = "".join(f'<div class="elementor-widget-container"><p>{PROSE}</p></div>' for _ in range(4))
+    comments = f'<div id="comments">{f"<p>{PROSE}</p>" * 9}</div>'
+    assert main_text(f"<body><div>{widgets}</div>{comments}</body>").split("\n\n") == [PROSE] * 4
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "plain", "<article>", f"<article><p>cut {PROSE}", "<article>&#233;&nbsp;&lt;b&gt;</article>"]
     frame = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "page_id long, html string")
