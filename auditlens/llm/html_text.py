@@ -2,8 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides each
 block by stop-word density, length and link density: prose is long and full of
-stop words, menus are mostly links. Blocks that say too little by themselves,
-mostly short ones, stay open. In the second pass they inherit the label of the
+stop words, menus are mostly links. Where most of a page's long text has few
+stop words, it is in a language without a list here, and length and link density
+decide alone. Blocks that say too little by themselves, mostly short ones, stay open. In the second pass they inherit the label of the
 nearest decided block of the same article.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts and
@@ -157,16 +158,19 @@ def _named_outside(page: _Blocks) -> set[int]:
     return {k for k in outside if page.names[k] - vague}
 
 
-def _decide(text: str, linked: int, article: int) -> bool | None:
-    """True for prose, False for boilerplate, None where the block alone does not tell."""
-    if linked > LIST_DENSITY * len(text):
-        return False
-    if len(text) < LONG_CHARS:
-        return None
+def _has_stop_words(text: str) -> bool:
     words = _WORD.findall(text.lower())
-    if sum(w in STOP_WORDS for w in words) >= PROSE_DENSITY * max(1, len(words)):
-        return True
-    return None if article else False
+    return sum(w in STOP_WORDS for w in words) >= PROSE_DENSITY * max(1, len(words))
+
+
+def _decide(blocks: list[tuple[str, int, int]]) -> list[bool | None]:
+    """True for prose, False for boilerplate, None where the block alone does not tell."""
+    labels: list[bool | None] = [False if linked > LIST_DENSITY * len(text) else None for text, linked, _ in blocks]
+    long = {k: _has_stop_words(text) for k, (text, _, _) in enumerate(blocks) if labels[k] is None and len(text) >= LONG_CHARS}
+    listed = 2 * sum(len(blocks[k][0]) for k, has in long.items() if has) >= sum(len(blocks[k][0]) for k in long)
+    for k, has in long.items():
+        labels[k] = True if has or not listed else None if blocks[k][2] else False
+    return labels
 
 
 def _inherit(labels: list[bool | None], articles: list[int], at: int) -> bool:
@@ -192,7 +196,7 @@ def main_text(html: str) -> str:
     outside = _named_outside(page) if page.names else set()
     blocks = [block for block, within in zip(page.blocks, page.within) if outside.isdisjoint(within)]
     articles = [article for _, _, article in blocks]
-    labels = [_decide(*block) for block in blocks]
+    labels = _decide(blocks)
     keep = [_inherit(labels, articles, k) if label is None else label for k, label in enumerate(labels)]
     return "\n\n".join(text for (text, _, _), kept in zip(blocks, keep) if kept)
 

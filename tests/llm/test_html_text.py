@@ -29,6 +29,15 @@ def test_names_and_forms_around_the_article_do_not_drop_it():
     assert main_text(f"<body><div>{widgets}</div>{comments}</body>").split("\n\n") == [PROSE] * 4
 
 
+def test_pages_in_languages_without_stop_words_keep_their_text():
+    polish = "Wczoraj wieczorem mieszkańcy miasta spotkali się przy rynku, aby wspólnie obejrzeć pokaz świateł nad rzeką."
+    russian = "Вчера вечером жители города собрались на площади, чтобы вместе посмотреть представление над рекой."
+    chinese = "昨天晚上，城里的居民聚集在广场上，一起观看河上的灯光表演。" * 4
+    for text in (polish, russian, chinese):
+        page = f"<body><ul><li><a href=x>{text}</a></ul><div><h1>Tytuł</h1><p>{text}</p><p>{text}</p></div><div class=cookie>{PROSE}</div></body>"
+        assert main_text(page).split("\n\n") == ["Tytuł", text, text]
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "plain", "<article>", f"<article><p>cut {PROSE}", "<article>&#233;&nbsp;&lt;b&gt;</article>"]
     frame = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "page_id long, html string")
