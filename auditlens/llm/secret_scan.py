@@ -1,7 +1,8 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Every long run of key-like characters with a digit is a candidate. A random
-forest, trained on findings that people have labelled, looks at its length, its
+Candidates are long runs of key-like characters with a digit, parts of web
+addresses that look like keys, and whatever is assigned to a name such as
+password or token, from 8 characters on. A random forest, trained on findings that people have labelled, looks at its length, its
 changes between kinds of characters, how much of it a dictionary covers, the
 path it was found in and the words around it, and gives the probability that
 it is a credential and not a checksum, an identifier or a placeholder.
@@ -18,9 +19,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What stands after =, : or a quote beside a word for credentials, up to a space or quote.
+_ASSIGNED = (
+    r"""(?<=[=:>"'`]\s{0,3})(?<=(?i:pass|pwd|secret|token|key|credential|auth|kennwort|contrase)[\wñ-]{0,12}"""
+    r"""(?:["'`\])]{0,2}\s{0,3}[=:]{1,2}>?\s{0,3}["'`]?|\s{1,3}["'`]))[^\s"'`=:>][^\s"'`]{6,}[^\s"'`,;.)\]}]"""
+)
+# At least 16 characters between slashes of a web address, with a digit or capital.
+_IN_ADDRESS = r"""(?<=/)(?<=://[^\s"'<>]{1,200}/)(?=[a-z_-]{0,64}[A-Z0-9])[A-Za-z0-9_:-]{16,}"""
 # At least 16 characters of keys, hashes and encoded bytes, with a digit among
-# the first 64, not inside a longer name, address or path.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.@-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}"
+# the first 64, not inside a longer name, address or path, and not the name of a value.
+_KEY_LIKE = r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+(?!={1,2}[A-Za-z0-9_+/-])={0,2}"
+CANDIDATE = f"{_ASSIGNED}|{_IN_ADDRESS}|{_KEY_LIKE}"
 
 CONTEXT_CHARS = 60
 CONTEXT_WORDS = 3
@@ -40,7 +49,7 @@ DICTIONARY = """
     year your
 """.split()
 
-_FEATURES = ("length", "changes", "digits", "capitals", "variety", "covered", "repeats")
+_FEATURES = ("length", "changes", "digits", "capitals", "variety", "covered", "repeats", "signs")
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> DataFrame:
@@ -91,6 +100,7 @@ def _features(candidates: DataFrame) -> DataFrame:
             "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
             "covered": 1 - F.length(F.regexp_replace(F.lower(value), longest_first, "")) / size,
             "repeats": share(r"(.)(?=\1)"),
+            "signs": share("[^A-Za-z0-9]"),
             "words": F.concat(*tagged),
         }
     )
@@ -124,8 +134,8 @@ def fit_secret_filter(labelled: DataFrame, trees: int = 40, depth: int = 8, seed
 def scan_secrets(docs: DataFrame, forest: PipelineModel | None, id_col: str = "doc_id", **columns: str) -> DataFrame:
     """Every candidate of every text: ``doc_id, start, length, shown, probability, is_secret``.
 
-    ``shown`` holds the first four characters only, so that the report leaks
-    nothing. Without a forest all candidates count as secrets.
+    ``shown`` holds the first quarter, four characters at most, so that the
+    report leaks nothing. Without a forest all candidates count as secrets.
     """
     found = find_candidates(docs, **columns)
     if forest is None:
@@ -134,6 +144,6 @@ def scan_secrets(docs: DataFrame, forest: PipelineModel | None, id_col: str = "d
         found = forest.transform(_features(found).drop("label")).withColumn("_p", vector_to_array("probability")[1]).drop("probability")
         found = found.withColumnRenamed("_p", "probability")
     return found.select(
-        F.col(id_col).alias("doc_id"), "start", F.length("value").alias("length"), F.left("value", F.lit(4)).alias("shown"),
+        F.col(id_col).alias("doc_id"), "start", F.length("value").alias("length"), F.left("value", F.least(F.lit(4), F.expr("length(value) div 4").cast("int"))).alias("shown"),
         "probability", (F.col("probability") >= 0.5).alias("is_secret"),
     )

@@ -103,3 +103,19 @@ def test_secrets_stay_and_look_alikes_go(documents):
     assert fit_secret_filter(labelled.filter("is_secret")) is None
     assert all(r["is_secret"] for r in scan_secrets(docs, None).collect())
     assert scan_secrets(documents(), forest).count() == 0
+
+
+def test_short_passwords_and_keys_in_addresses_are_candidates(documents):
+    # All credentials here are made up for the test.
+    texts = {
+        "DB_PASSWORD=hunter2!x": ["hunter2!x"],
+        'say "password": "p@ss,w0rd", then': ["p@ss,w0rd"],
+        "api_token: abcdefgh.": ["abcdefgh"],
+        "password=0123456789abcdefXYZ and": ["0123456789abcdefXYZ"],
+        "https://hooks.example.com/services/T01/B02/a1B2c3D4e5F6g7H8i9J0k1L2": ["a1B2c3D4e5F6g7H8i9J0k1L2"],
+        "sum QUJDREVGR0hJSktMTU5PUA1== of": ["QUJDREVGR0hJSktMTU5PUA1=="],
+        "the password is short: no more of it": [],
+    }
+    found = find_candidates(documents(*enumerate(texts))).collect()
+    assert [[r["value"] for r in found if r["doc_id"] == k] for k in range(len(texts))] == list(texts.values())
+    assert all(list(texts)[r["doc_id"]][r["start"] :].startswith(r["value"]) for r in found)
