@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 # How this family of vocabularies cuts text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces remembered by a task; beyond that it starts to remember anew.
-_REMEMBERED = 1 << 19
+# Pieces, prefixes and pairs of tokens remembered by a task; beyond that it starts to remember anew.
+_REMEMBERED = 1 << 18
+_PAIRS_REMEMBERED = 1 << 20
 _LONGEST_REMEMBERED = 64
 _ROWS_AT_ONCE = 64
 
@@ -46,7 +47,7 @@ class Vocabulary:
             if len(token) > 2:
                 lengths.setdefault(token[-3:], set()).add(len(token))
         self._lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items()}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self._follows: dict[int, bool] = {}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -68,10 +69,13 @@ class Vocabulary:
 
     def follows(self, before: int, token: int) -> bool:
         """Whether ``token`` stays apart from ``before`` when both are merged by rank."""
-        pair = before, token
-        if pair not in self._follows:
-            self._follows[pair] = self.merged(self.token[before] + self.token[token]) == [before, token]
-        return self._follows[pair]
+        pair = before << 32 | token
+        known = self._follows.get(pair)
+        if known is None:
+            if len(self._follows) >= _PAIRS_REMEMBERED:
+                self._follows.clear()
+            known = self._follows[pair] = self.merged(self.token[before] + self.token[token]) == [before, token]
+        return known
 
     def endings(self, data: bytes, end: int | None = None) -> Iterator[tuple[int, int]]:
         """Tokens that ``data[:end]`` ends in, the longest first, with their lengths."""
@@ -174,17 +178,20 @@ def _piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(Vocabulary.read(path))
 
 
-@lru_cache(maxsize=2)
-def _token_bytes(path: str) -> dict[int, bytes]:
-    return Vocabulary.read(path).token
+def _decoded(ids: pa.Array, token: dict[int, bytes]) -> pa.Array:
+    rows = (row.values.to_numpy(zero_copy_only=False).tolist() for row in ids)
+    return pa.array([b"".join(map(token.__getitem__, row)) for row in rows], pa.binary())
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str | None = None
+) -> DataFrame:
     """The rows with the token ids of their whole text in ``ids_col``, without special tokens.
 
-    ``ranks_path`` is a file that every executor can read. NULL and empty texts
-    give no tokens, repeated rows are encoded alike, and an empty table stays
-    empty. A column already named ``ids_col`` is replaced.
+    ``ranks_path`` is a file that every executor can read. With ``bytes_col``,
+    the ids are also decoded again in the same pass. NULL and empty texts give
+    no tokens, repeated rows are encoded alike, and an empty table stays empty.
+    A column that already has one of the new names is replaced.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +200,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
         pieces, ids_of = regex.compile(SPLIT_PATTERN), _piece_encoder(ranks_path)
         for batch in _small(batches):
             texts = batch.column(batch.num_columns - 1).to_pylist()
-            ids = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts]
-            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype="<i4")
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield _with_last(batch, pa.ListArray.from_arrays(pa.array(offsets), values))
+            packed = [b"".join(map(ids_of.__getitem__, pieces.findall(text))) for text in texts]
+            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="<i4")
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            found = [ids, _decoded(ids, ids_of.vocabulary.token)] if bytes_col else [ids]
+            yield _with_last(batch, dict(zip(new, found)))
 
-    return _map_last(docs, encode, F.coalesce(F.col(text_col), F.lit("")), ids_col, T.ArrayType(T.IntegerType()))
+    new = {ids_col: T.ArrayType(T.IntegerType())} | ({bytes_col: T.BinaryType()} if bytes_col else {})
+    return _map_last(docs, encode, F.coalesce(F.col(text_col), F.lit("")), new)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -209,14 +218,11 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", byt
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _token_bytes(ranks_path)
+        token = _piece_encoder(ranks_path).vocabulary.token
         for batch in _small(batches):
-            ids = batch.column(batch.num_columns - 1)
-            found = [b"".join(map(token.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist())) for row in ids]
-            yield _with_last(batch, pa.array(found, pa.binary()))
+            yield _with_last(batch, {bytes_col: _decoded(batch.column(batch.num_columns - 1), token)})
 
-    ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
-    return _map_last(docs, decode, ids, bytes_col, T.BinaryType())
+    return _map_last(docs, decode, F.coalesce(F.col(ids_col), F.array().cast("array<int>")), {bytes_col: T.BinaryType()})
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,12 +232,12 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, _ROWS_AT_ONCE)
 
 
-def _with_last(batch: pa.RecordBatch, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], values], names=batch.schema.names)
+def _with_last(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], *new.values()], names=[*batch.schema.names[:-1], *new])
 
 
-def _map_last(docs: DataFrame, function: Callable, value: Column, name: str, kind: T.DataType) -> DataFrame:
-    """Adds column ``name``, made from ``value`` by a function over Arrow batches that hold it last."""
-    kept = docs.drop(name) if name in docs.columns else docs
-    given = docs.select(*[F.col(f"`{c}`") for c in kept.columns], value.alias(name))
-    return given.mapInArrow(function, T.StructType([*kept.schema.fields, T.StructField(name, kind)]))
+def _map_last(docs: DataFrame, function: Callable, value: Column, new: dict[str, T.DataType]) -> DataFrame:
+    """Adds the columns ``new``, made from ``value`` by a function over Arrow batches that hold it last."""
+    kept = docs.drop(*new)
+    given = docs.select(*[F.col(f"`{c}`") for c in kept.columns], value.alias("_value"))
+    return given.mapInArrow(function, T.StructType([*kept.schema.fields, *(T.StructField(n, kind) for n, kind in new.items())]))

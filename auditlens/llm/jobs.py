@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm.byte_pairs import decode_ids, encode_texts
+from auditlens.llm.byte_pairs import encode_texts
 from auditlens.llm.class_ngrams import score_texts
 from auditlens.llm.exact_dedup import mark_exact_duplicates
 from auditlens.llm.html_text import extract_main_text
@@ -101,10 +101,10 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Checksums of every document's tokens, and of the bytes that they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return decode_ids(encoded, path).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, path, bytes_col="text").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
