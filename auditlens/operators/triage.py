@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import like_match, norm_key
+from auditlens.operators.like_join import like_pairs
 
 DIAGNOSTIC_PATTERN = "%dm_exec_query_stats%"
 
@@ -236,6 +237,23 @@ def search_queries(
     return out
 
 
+def statement_references(stats: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Statistics of all statements that mention any of ``names``, one row per name and statement.
+
+    ``names`` has one column, ``database_name``, with any number of search terms;
+    each finds what ``search_queries`` finds for it alone. Texts and terms meet
+    through three-character keys, so most pairs are never compared.
+    """
+    known = texts.filter(F.col("text").isNotNull() & ~like_match("text", DIAGNOSTIC_PATTERN))
+    terms = names.dropna().distinct().withColumn("pattern", F.concat(F.lit("%"), F.lower("database_name"), F.lit("%")))
+    found = like_pairs(known.select(F.col("sql_handle").alias("id"), F.lower("text").alias("value")), terms)
+    named = found.join(terms, "pattern").select(F.col("id").alias("sql_handle"), "database_name")
+    shown = named.join(known.select("sql_handle", F.col("text").alias("qry_text")), "sql_handle")
+    return stats.join(shown, "sql_handle").select(
+        "database_name", "plan_handle", "statement_start_offset", "query_hash", "execution_count", "last_execution_time", "qry_text"
+    )
+
+
 def exclude_sessions(
     stats: DataFrame,
     requests: DataFrame,

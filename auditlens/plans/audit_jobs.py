@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auditlens.functions.text import like_match
 from auditlens.functions.time import ntz_lit, one_year_before
 from auditlens.operators import capture, quality, reports, rules, summary
+from auditlens.operators.gaps import collection_gaps
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.sources.tables import read_table
 from auditlens.sources.trace import read_trace
@@ -195,3 +196,7 @@ def login_activity_span_job(spark: SparkSession, tables_dir: str, settings: Sett
 
 def database_hourly_peaks_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     return reports.database_hourly_peaks(legit_of(spark, tables_dir, settings))
+
+
+def collection_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collection_gaps(trace_table(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import cutover
 from auditlens.operators import inventory as inv
+from auditlens.operators.share_access import share_access
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.schemas import SHARE_CONFIG_SCHEMA
 from auditlens.session import new_work_dir
@@ -118,3 +119,41 @@ def client_cutover_list_job(spark: SparkSession, tables_dir: str, settings: Sett
         settings.excluded_databases,
         settings.as_of,
     )
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "instance_trace_events")
+
+
+def logins_left_behind_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    hosts, logins = read_table(spark, tables_dir, "host_map"), read_table(spark, tables_dir, "logins")
+    return cutover.logins_left_behind(hosts, logins, _events(spark, tables_dir), settings.as_of)
+
+
+def migration_groups_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return cutover.migration_groups(read_table(spark, tables_dir, "host_map"), _events(spark, tables_dir), settings.as_of)
+
+
+def migration_windows_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return cutover.migration_windows(
+        read_table(spark, tables_dir, "host_map"),
+        _events(spark, tables_dir),
+        settings.monitoring_server,
+        settings.excluded_databases,
+        settings.as_of,
+        settings.downtime_hours,
+    )
+
+
+def migration_overview_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return cutover.migration_overview(
+        *[read_table(spark, tables_dir, name) for name in ("host_map", "local_users", "share_configs", "logins")],
+        _events(spark, tables_dir),
+        settings.monitoring_server,
+        settings.excluded_databases,
+        settings.as_of,
+    )
+
+
+def share_access_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return share_access(read_table(spark, tables_dir, "share_configs"), read_table(spark, tables_dir, "group_members"))

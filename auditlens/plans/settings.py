@@ -35,6 +35,7 @@ class Settings:
     domain_prefix: str = "CORP"
     drive_map: dict[str, str] = field(default_factory=lambda: {"E:": "F:"})
     production_suffix: str = "corp.example"
+    downtime_hours: int = 4
     account_replacements: tuple[tuple[str, str], ...] = (("CORPTEST\\", "CORP\\"), (".UAT", "2"))
 
     @property

@@ -7,8 +7,10 @@ Reads ``query_stats``, ``sql_texts``, ``exec_requests`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.operators import triage
+from auditlens.operators.reports import SYSTEM_DATABASES
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.sources.tables import read_table
 
@@ -91,3 +93,10 @@ def triage_excluding_programs_job(spark: SparkSession, tables_dir: str, settings
 
 def worst_query_shapes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.worst_query_shapes(read_table(spark, tables_dir, "query_stats"), read_table(spark, tables_dir, "sql_texts"))
+
+
+def database_references_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached statements that mention a user database of the catalog."""
+    names = read_table(spark, tables_dir, "database_catalog").select(F.col("name").alias("database_name"))
+    names = names.filter(~F.lower("database_name").isin(*SYSTEM_DATABASES))
+    return triage.statement_references(_stats(spark, tables_dir), read_table(spark, tables_dir, "sql_texts"), names)

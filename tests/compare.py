@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "trace_events", "database_catalog", "ignore_rules", "query_stats", "sql_texts", "exec_requests",
     "exec_sessions", "host_map", "local_users", "group_members", "share_configs", "logins",
+    "instance_trace_events",
 ]
 
 
