@@ -15,6 +15,7 @@ once an occurrence.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import compress, repeat
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import saved, whole_groups
+from auditlens.llm.tables import saved
 
 CLASSES = 16
 FREQUENT = 512  # words whose classes are found jointly
@@ -35,6 +36,9 @@ END = CLASSES  # the end of a text is a class of its own
 UNKNOWN = CLASSES + 1
 STATES = CLASSES + 2
 
+# Buckets of words grow in number with the corpus, so that none has to hold more.
+BLOCKS_PER_BUCKET = 4
+
 _WORDS_AT_ONCE = 100_000
 _UNIT = 1 << 20  # log probabilities are summed as whole numbers of this part, so that no order of adding shows
 
@@ -175,13 +179,30 @@ def _frequent_classes(blocks: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return dict(zip(place, of.tolist())), np.log(between / between.sum(axis=1, keepdims=True))
 
 
-def _word_classes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray) -> DataFrame:
-    """Counts and class of each distinct word of each block: ``block, place, own, n, class, first``.
+def _dealt(index: dict[bytes, int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a block in order of their bucket, and where each bucket ends."""
+    bucket = np.fromiter((zlib.crc32(word) % buckets for word in index), np.int64, len(index))
+    return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))
+
+
+def _packed(numbers: np.ndarray, kind: str = "<i8") -> bytes:
+    return zstandard.compress(numbers.astype(kind).tobytes(), 1)
+
+
+def _unpacked(packed: pd.Series, kind: str = "<i8") -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, packed)), kind)
+
+
+def _word_classes(blocks: DataFrame, buckets: int, known: dict[bytes, int], after: np.ndarray) -> DataFrame:
+    """Counts and classes of the words of each block: ``block, bucket, n, class, totals, types``.
 
-    ``place`` is the word's rank by first occurrence in the block, ``own`` its
-    learned occurrences there and ``n`` those everywhere. The class is the one
-    most likely between the word's neighbours in all blocks. ``first`` marks
-    one row of each word.
+    Words are dealt to buckets by their hash. A block sends each bucket one row
+    with all its words there, their learned occurrences and the classes of their
+    neighbours. The bucket adds these up over all blocks, so a word's class is the
+    one most likely between its neighbours in the whole corpus, and sends each
+    block one row back. ``n`` and ``class`` hold a number per word, in the order
+    of ``_dealt``. ``totals`` and ``types`` hold each class's occurrences and
+    distinct words of the bucket, in one row of each bucket.
     """
     weights = np.rint(after * _UNIT).astype(np.int64)
 
@@ -190,40 +211,58 @@ def _word_classes(blocks: DataFrame, known: dict[bytes, int], after: np.ndarray)
         for batch in batches:
             for _, block in batch.iterrows():
                 words, lengths, learn = _learned(block)
-                ids, index = _places(words)
-                fixed = np.fromiter(map(known.get, index, repeat(UNKNOWN)), np.int64, len(index))
-                ids = _with_ends(ids, lengths, len(index))[learn]
+                ranks, index = _places(words)
+                order, stops = _dealt(index, buckets)
+                place = np.empty(len(index) + 1, np.int64)
+                place[order], place[-1] = np.arange(len(index)), len(index)
+                distinct = list(index)
+                distinct = [distinct[k] for k in order]
+                ids = place[_with_ends(ranks, lengths, len(index))][learn]
+                fixed = np.fromiter(map(known.get, distinct, repeat(UNKNOWN)), np.int64, len(index))
                 states = np.append(fixed, END)[ids]
                 near = np.concatenate([np.append(END, states[:-1])[: len(ids)], np.append(states[1:], UNKNOWN)[: len(ids)] + STATES])
                 told = np.flatnonzero((np.tile(states, 2) == UNKNOWN) & (near % STATES != UNKNOWN))
                 whose = np.tile(ids, 2)[told]
-                heard = near[told][np.argsort(whose, kind="stable")].astype(np.uint8).tobytes()
-                stops = np.cumsum(np.bincount(whose, minlength=len(index))).tolist()
+                heard = near[told][np.argsort(whose, kind="stable")]
+                sizes = np.bincount(whose, minlength=len(index))
+                own = np.bincount(ids, minlength=len(index) + 1)[:-1]
+                ends = np.append(0, np.cumsum(sizes))
                 yield pd.DataFrame(
-                    {
-                        "block": block["block"], "place": range(len(index)), "word": list(index),
-                        "own": np.bincount(ids, minlength=len(index) + 1)[:-1], "near": [heard[a:b] for a, b in zip([0, *stops], stops)],
-                    }
+                    [
+                        (
+                            block["block"], bucket, zstandard.compress(b" ".join(distinct[a:b]), 1),
+                            _packed(own[a:b]), _packed(sizes[a:b]), _packed(heard[ends[a] : ends[b]], "u1"),
+                        )
+                        for bucket, (a, b) in enumerate(zip([0, *stops], stops))
+                        if a < b
+                    ],
+                    columns=["block", "bucket", "words", "own", "sizes", "near"],
                 )
 
-    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, "word", _WORDS_AT_ONCE):  # a word has one row a block
-            words = rows["word"].to_numpy()
-            first = np.append(True, words[1:] != words[:-1])
-            word = np.cumsum(first) - 1
-            cells = np.repeat(word, rows["near"].map(len)) * 2 * STATES + np.frombuffer(b"".join(rows["near"]), np.uint8)
-            left, right = np.bincount(cells, minlength=(word[-1] + 1) * 2 * STATES).reshape(-1, 2, STATES)[:, :, :UNKNOWN].swapaxes(0, 1)
-            likeliest = (left @ weights[:, :CLASSES] + right @ weights[:CLASSES].T).argmax(axis=1)
-            found = np.fromiter(map(known.get, words[first], likeliest.tolist()), np.int64, len(likeliest))
-            n = np.bincount(word, rows["own"]).astype(np.int64)
-            yield rows[["block", "place", "own"]].assign(n=n[word], **{"class": found[word]}, first=first)
-
-    found = blocks.select("block", "learn", "lengths", "words").mapInPandas(
-        neighbours, "block long, place int, word binary, own int, near binary"
+    def classes(rows: pd.DataFrame) -> pd.DataFrame:
+        words = [zstandard.decompress(w).split() for w in rows["words"]]
+        word, index = _places([w for of_block in words for w in of_block])
+        cells = np.repeat(word, _unpacked(rows["sizes"])) * 2 * STATES + _unpacked(rows["near"], "u1")
+        near = np.bincount(cells, minlength=len(index) * 2 * STATES).reshape(-1, 2, STATES)[:, :, :UNKNOWN]
+        likeliest = (near[:, 0] @ weights[:, :CLASSES] + near[:, 1] @ weights[:CLASSES].T).argmax(axis=1)
+        found = np.fromiter(map(known.get, index, likeliest.tolist()), np.int64, len(index))
+        n = np.bincount(word, _unpacked(rows["own"]), len(index)).astype(np.int64)
+        stops = np.cumsum([len(w) for w in words])
+        spans = list(zip([0, *stops], stops))
+        nothing = [[0] * CLASSES] * (len(rows) - 1)
+        return rows[["block", "bucket"]].assign(
+            n=[_packed(n[word[a:b]]) for a, b in spans],
+            **{"class": [_packed(found[word[a:b]], "u1") for a, b in spans]},
+            totals=[np.bincount(found, n, CLASSES).astype(np.int64).tolist(), *nothing],
+            types=[np.bincount(found[n > 0], minlength=CLASSES).tolist(), *nothing],
+        )
+
+    sent = blocks.select("block", "learn", "lengths", "words").mapInPandas(
+        neighbours, "block long, bucket int, words binary, own binary, sizes binary, near binary"
     )
     return saved(
-        found.repartition("word").sortWithinPartitions("word").mapInPandas(
-            classes, "block long, place int, own int, n long, class int, first boolean"
+        sent.groupBy("bucket").applyInPandas(
+            classes, "block long, bucket int, n binary, class binary, totals array<long>, types array<long>"
         ),
         "block-words",
     )
@@ -244,9 +283,10 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learn")
     )
     blocks = _blocks(texts)
-    words = _word_classes(blocks, *_frequent_classes(blocks))
-    known = words.filter("n > 0").groupBy("class").agg(F.sum("own").alias("n"), F.count_if("first").alias("words"))
-    sizes = {r["class"]: r for r in known.collect()}
+    buckets = max(1, blocks.count() // BLOCKS_PER_BUCKET)
+    words = _word_classes(blocks, buckets, *_frequent_classes(blocks))
+    per_class = words.select(F.posexplode(F.arrays_zip("totals", "types")).alias("class", "of")).groupBy("class")
+    sizes = {r["class"]: r for r in per_class.agg(F.sum("of.totals").alias("n"), F.sum("of.types").alias("words")).collect()}
     ends = blocks.select(F.sum(F.size(F.filter("learn", lambda x: x))).alias("n")).first()["n"] or 0
     tokens = sum(r["n"] for r in sizes.values()) + ends
     types = sum(r["words"] for r in sizes.values()) + (ends > 0)
@@ -257,17 +297,20 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
 
     def look_up(blocks_of: pd.DataFrame, slice_of: pd.DataFrame) -> pd.DataFrame:
         """Per text: token counts, sums of word log probabilities, and its class transitions."""
-        count, state = np.zeros(len(slice_of) + 1), np.full(len(slice_of) + 1, UNKNOWN)
-        count[slice_of["place"].to_numpy(np.int64)] = slice_of["n"]
-        state[slice_of["place"].to_numpy(np.int64)] = slice_of["class"]
+        slice_of = slice_of.sort_values("bucket")
+        in_order = _unpacked(slice_of["n"]), _unpacked(slice_of["class"], "u1")
+        count, state = np.zeros(len(in_order[0]) + 1), np.full(len(in_order[0]) + 1, UNKNOWN)
         count[-1], state[-1] = ends, END
-        state[count == 0] = UNKNOWN
-        base = np.log10((count + 1) * unseen)
-        inside = np.log10(np.where(count > 0, count, 1) / np.where(count > 0, totals[state], 1))
         out = []
-        for _, block in blocks_of.iterrows():
+        for _, block in blocks_of.iterrows():  # one row
             words, lengths = zstandard.decompress(block["words"]).split(), np.asarray(block["lengths"], np.int64)
-            ids = _with_ends(_places(words)[0], lengths, len(slice_of))
+            ranks, index = _places(words)
+            order, _ = _dealt(index, buckets)
+            count[order], state[order] = in_order
+            state[count == 0] = UNKNOWN
+            base = np.log10((count + 1) * unseen)
+            inside = np.log10(np.where(count > 0, count, 1) / np.where(count > 0, totals[state], 1))
+            ids = _with_ends(ranks, lengths, len(index))
             stops = np.cumsum(lengths + 1)
             for doc_id, learn, a, b in zip(block["doc_ids"], block["learn"], stops - lengths - 1, stops):
                 own = ids[a:b]
@@ -278,7 +321,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         return pd.DataFrame(out, columns=["doc_id", "learn", "n_tokens", "n_known", "base_score", "inside", "moves", "times"])
 
     looked = saved(
-        blocks.select("block", "doc_ids", "learn", "lengths", "words").groupBy("block").cogroup(words.select("block", "place", "n", "class").groupBy("block")).applyInPandas(
+        blocks.select("block", "doc_ids", "learn", "lengths", "words").groupBy("block").cogroup(words.select("block", "bucket", "n", "class").groupBy("block")).applyInPandas(
             look_up,
             f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, inside double, moves binary, times binary",
         ),
