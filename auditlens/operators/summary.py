@@ -78,15 +78,6 @@ def hourly_summary(
     return _grouped_count(rows, "date_hour", "hits", extra_keys=["batch_id"] if by_batch else [])
 
 
-def file_counts(audit: DataFrame) -> DataFrame:
-    """Hits per trace file, hour and names exactly as stored.
-
-    The finest counts that both rollups need: each folds them by its own key.
-    """
-    keys = ["trace_file", "batch_id", hour_floor("start_time").alias("date_hour"), *KEY_COLUMNS]
-    return audit.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
-
-
 def host_excluded(host: Column, hosts: Iterable[str]) -> Column:
     """True when ``host`` equals one of ``hosts``, ignoring case and trailing spaces."""
     keys = sorted({h.rstrip(" ").lower() for h in hosts})
@@ -120,6 +111,7 @@ def merge_counts(
     time_col: str = "date_hour",
     count_col: str = "hits",
     track_batches: bool = False,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Fold any number of partial counts into one row per key.
 
@@ -133,7 +125,7 @@ def merge_counts(
         last = "last_batch_id" if "last_batch_id" in parts.columns else "batch_id"
         aggs["first_batch_id"] = ("min", first)
         aggs["last_batch_id"] = ("max", last)
-    out = group_ignoring_case(parts, [time_col], KEY_COLUMNS, aggs)
+    out = group_ignoring_case(parts, [time_col], [*extra_keys, *KEY_COLUMNS], aggs)
     return out.withColumn(count_col, F.col(count_col).cast("bigint"))
 
 

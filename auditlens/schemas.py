@@ -21,6 +21,9 @@ TRACE_SCHEMA = T.StructType(
     ]
 )
 
+# The same rows from a fleet of instances, with the host that was traced.
+INSTANCE_TRACE_SCHEMA = T.StructType([T.StructField("instance_host", T.StringType()), *TRACE_SCHEMA.fields])
+
 # Cleaned rows stored per import batch, with an identity.
 AUDIT_SCHEMA = T.StructType(
     [

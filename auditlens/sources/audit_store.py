@@ -1,443 +1,297 @@
-"""The audit store: audit rows, rejects and hourly counts on plain Parquet.
-
-Plain Parquet has no MERGE, so the store only ever writes whole loads and
-decides on reading which of them count:
+"""The audit store: audit rows, rejects, hourly counts and the summary as plain Parquet tables.
 
 ``<root>/gen=<g>/``
-    ``audit/load=L/batch_id=N``   cleaned rows, with their place in the load's order
-    ``slices/load=L``             what turns those places into row ids
-    ``rejects/load=L``            rows that broke an audit rule, with a reason
-    ``counts/load=L``             hourly counts per trace file
-    ``files/load=L``              the trace files of the load; written last
-    ``snapshots/v=<k>-<tag>``     compacted summary by day, and the files it includes
-    ``snapshot_log``              version, last batch and folder of every snapshot
-    ``checkpoint``                progress of the trace stream
-``<root>/parameters``             parameter values, by version
-``<root>/_generations``           one row per (re)start of the collection
-
-The unit that replaces and is replaced is a trace file. Loading a file again
-replaces all that was stored of it. A stream may see one trace file over
-several micro-batches, so there each micro-batch is a share of the file of its
-own: it adds to the others, and replaces itself when it is run again. A load
-that crashed has no ``files`` entry and is never seen. Nothing is deleted;
-replaced loads stay on disk until their owner removes them.
-
-The stored summary is the newest snapshot plus the counts of all files that it
-does not include, whatever their numbers. When a file in the snapshot has been
-replaced since, the days that it touched are counted anew and all other days
-come from the snapshot. Compaction and rebuilds write a new snapshot and never
-overwrite a path that the same job reads. A reset starts a new generation;
-parameters live outside generations and survive it.
+    ``audit``    cleaned rows and rejects, by batch and trace file
+    ``counts``   hourly counts per trace file
+    ``imports``  one row per trace file and load, appended when the load is done
+    ``summary``  the merged hourly counts, by day
+``<root>/parameters``, ``<root>/_generations``  parameter values and restarts
+
+Loading a trace file again overwrites its partitions and no others, so a replay
+replaces itself. A stream may see one trace file over several micro-batches;
+each is a ``part`` of the file with a partition of its own. The summary is merged
+day by day: a merge counts the days anew that files touched since the last one,
+and reading does the same without writing. A reset starts a new generation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlens.operators.capture import capture_filter, host_fits, normalize_events
-from auditlens.operators.numbering import with_places
-from auditlens.operators.summary import file_counts, hourly_summary, merge_counts, summary_key_values
-from auditlens.schemas import AUDIT_SCHEMA, KEY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from auditlens.session import path_exists
+from auditlens.functions.text import first_chars
+from auditlens.functions.time import hour_floor
+from auditlens.operators.capture import (
+    AUDIT_WIDTHS,
+    REQUIRED_AUDIT_COLUMNS,
+    capture_condition,
+    capture_filter,
+    host_fits,
+    normalize_events,
+)
+from auditlens.operators.summary import merge_counts, summary_key_values
+from auditlens.schemas import AUDIT_SCHEMA, KEY_COLUMNS, SUMMARY_SCHEMA
+from auditlens.session import checkpoint_root, path_exists
 from auditlens.sources.trace import batch_id_from_file
 
-_BATCH = T.StructField("batch_id", T.LongType())
-_LOAD = T.StructField("load", T.LongType())
-_FILE = T.StructField("trace_file", T.StringType())
-AUDIT_FILES_SCHEMA = T.StructType(
-    [f for f in AUDIT_SCHEMA.fields if f.name not in ("id", "batch_id")]
-    + [_FILE, T.StructField("part", T.IntegerType()), T.StructField("place", T.LongType()), _LOAD, _BATCH]
-)
-SLICES_SCHEMA = T.StructType(
-    [_FILE, T.StructField("part", T.IntegerType()), T.StructField("first_id", T.LongType()), _LOAD]
-)
-COUNTS_SCHEMA = T.StructType(
-    [_FILE, _BATCH, *SUMMARY_SCHEMA.fields, _LOAD]
-)
-REJECT_SCHEMA = T.StructType(
-    [f for f in AUDIT_SCHEMA.fields if f.name not in ("id", "batch_id")]
-    + [
-        T.StructField("event_sequence", T.LongType()),
-        T.StructField("event_class", T.IntegerType()),
-        _FILE,
-        T.StructField("reason", T.StringType()),
-        _BATCH,
-        _LOAD,
-    ]
-)
-FILES_SCHEMA = T.StructType(
-    [
-        _FILE,
-        _BATCH,
-        T.StructField("epoch", T.LongType()),
-        T.StructField("rows_imported", T.LongType()),
-        T.StructField("rows_rejected", T.LongType()),
-        T.StructField("first_id", T.LongType()),
-        T.StructField("last_id", T.LongType()),
-        T.StructField("shown", T.BooleanType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        _LOAD,
-    ]
-)
-INCLUDED_SCHEMA = T.StructType([_FILE, _LOAD, T.StructField("counted", T.BooleanType())])
-SNAPSHOT_SCHEMA = T.StructType(
-    SUMMARY_SCHEMA.fields
-    + [
-        T.StructField("first_batch_id", T.LongType()),
-        T.StructField("last_batch_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-SNAPSHOT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("last_batch_id", T.LongType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-GENERATION_SCHEMA = T.StructType(
-    [T.StructField("generation", T.LongType()), T.StructField("created_at", T.TimestampNTZType())]
-)
-PARAMETER_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("param_name", T.StringType()),
-        T.StructField("param_value", T.StringType()),
-    ]
-)
+def _columns(schema: T.StructType, *left_out: str) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name not in left_out)
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+SCHEMAS = {
+    "audit": _columns(AUDIT_SCHEMA, "id", "batch_id")
+    + ", event_sequence long, event_class int, reason string, place long, batch_id long, trace_file string, part long",
+    "counts": _columns(SUMMARY_SCHEMA) + ", rejected long, batch_id long, trace_file string, part long",
+    "imports": "trace_file string, part long, batch_id long, rows_imported long, rows_rejected long, first_id long, "
+    "days array<date>, shown boolean, replaces boolean, load long",
+    "summary": _columns(SUMMARY_SCHEMA) + ", first_batch_id long, last_batch_id long, load long, day date",
+    "parameters": "version long, param_name string, param_value string",
+    "_generations": "generation long, created_at timestamp_ntz",
+}
+PARTITIONS = {"audit": ["batch_id", "trace_file", "part"], "counts": ["trace_file", "part"], "summary": ["day"]}
+_WHOLE_FILE = -1  # the part of a trace file that was loaded in one go
+_SHARE = ["trace_file", "part"]
 
 
 class AuditStore:
-    """Audit rows and the hourly summary of one audited instance."""
+    """Audit rows and the hourly summary of one audited instance.
+
+    ``extra_keys`` are further names that are stored, and that the summary is
+    taken apart by, such as the traced host of a whole fleet.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, extra_keys: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.extra_keys = list(extra_keys)
+        self.last_import: dict[str, int] = {}
         self._generation: int | None = None
 
-    # -- layout -----------------------------------------------------------
+    def path(self, table: str) -> str:
+        return f"{self.root}/gen={self.generation}/{table}"
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def _read(self, table: str, path: str | None = None) -> DataFrame:
+        path, schema = path or self.path(table), SCHEMAS[table]
+        if table in PARTITIONS:
+            schema = ", ".join([*(f"{key} string" for key in self.extra_keys), schema])
         if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def _scalar(self, df: DataFrame, expr) -> object:
-        # A one-row aggregate of a small log table.
-        return df.agg(expr.alias("v")).first()["v"]
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has, and keep all others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITIONS[table]).parquet(self.path(table))
 
     @property
     def generation(self) -> int:
-        """The current generation, read once per store object and kept
-        current by ``reset``."""
+        """The current generation, read once per store object."""
         if self._generation is None:
-            path = f"{self.root}/_generations"
-            gen = self._scalar(self._read(path, GENERATION_SCHEMA), F.max("generation"))
-            if gen is None:
-                self._append(path, [(1, _now())], GENERATION_SCHEMA)
-                gen = 1
-            self._generation = int(gen)
+            found = self._read("_generations", f"{self.root}/_generations").agg(F.max("generation")).first()[0]
+            self._generation = found or 0
+            if found is None:
+                self.reset()
         return self._generation
 
-    def _append(self, path: str, rows: list, schema: T.StructType) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/gen={self.generation}/{table}"
+    def reset(self) -> None:
+        """Start afresh with empty tables, ids from 1 and a new stream checkpoint; parameters are kept."""
+        self._generation = self.generation + 1
+        row = [(self._generation, dt.datetime.now().replace(microsecond=0))]
+        self.spark.createDataFrame(row, SCHEMAS["_generations"]).write.mode("append").parquet(f"{self.root}/_generations")
 
     @property
     def checkpoint_dir(self) -> str:
         """Stream checkpoint of the current generation."""
         return self.path("checkpoint")
 
-    # -- parameters -------------------------------------------------------
-
     def set_parameters(self, params: Mapping[str, str]) -> None:
         """Record a new version of the parameter table."""
         path = f"{self.root}/parameters"
-        version = self._scalar(self._read(path, PARAMETER_LOG_SCHEMA), F.max("version")) or 0
-        rows = [(int(version) + 1, k, v) for k, v in params.items()]
-        self._append(path, rows, PARAMETER_LOG_SCHEMA)
+        version = self._read("parameters", path).agg(F.max("version")).first()[0] or 0
+        rows = [(version + 1, name, value) for name, value in params.items()]
+        self.spark.createDataFrame(rows, SCHEMAS["parameters"]).write.mode("append").parquet(path)
 
     def parameters(self) -> DataFrame:
         """The newest parameter table as ``(param_name, param_value)``."""
-        log = self._read(f"{self.root}/parameters", PARAMETER_LOG_SCHEMA)
-        newest = log.agg(F.max("version").alias("version"))
-        return log.join(newest, "version").select("param_name", "param_value")
+        log = self._read("parameters", f"{self.root}/parameters")
+        return log.join(log.agg(F.max("version").alias("version")), "version").select("param_name", "param_value")
 
     # -- loading ----------------------------------------------------------
 
-    def _write_load(self, df: DataFrame, table: str, load: int) -> DataFrame:
-        """Write one load's rows of ``table`` into its own new folder and read them back."""
-        path = f"{self.path(table)}/load={load}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _all_files(self) -> DataFrame:
-        return self._read(self.path("files"), FILES_SCHEMA)
-
-    def files(self) -> DataFrame:
-        """The shares of trace files that count: one row per trace file and load.
-
-        The newest load of a file wins. Micro-batches add to each other and to
-        an earlier load of the whole file, and replace their own earlier runs.
-        """
-        of_file = Window.partitionBy("trace_file")
-        of_share = Window.partitionBy("trace_file", "epoch")
-        ranked = self._all_files().withColumn(
-            "_whole", F.max(F.when(F.col("epoch").isNull(), F.col("load"))).over(of_file)
-        ).withColumn("_newest", F.max("load").over(of_share))
-        return ranked.filter(
-            (F.col("load") == F.col("_newest")) & (F.col("_whole").isNull() | (F.col("load") >= F.col("_whole")))
-        ).drop("_whole", "_newest")
-
-    def _next_load(self) -> int:
-        """A new load number: the time in microseconds, and always above every
-        logged load, so the retry of a load that died never meets its folders."""
-        last = int(self._scalar(self._all_files(), F.max("load")) or 0)
-        return max(time.time_ns() // 1000, last + 1)
+    def imports(self) -> DataFrame:
+        """What is stored: one row per trace file, or per part of it that a stream delivered."""
+        newest = Window.partitionBy(*_SHARE)
+        whole = F.max(F.when(F.col("part") == _WHOLE_FILE, F.col("load"))).over(Window.partitionBy("trace_file"))
+        log = self._read("imports").withColumns({"_newest": F.max("load").over(newest), "_whole": F.coalesce(whole, F.lit(0))})
+        return log.filter((F.col("load") == F.col("_newest")) & (F.col("load") >= F.col("_whole"))).drop("_newest", "_whole")
 
     def load(self, events: DataFrame, mode: str = "append", epoch: int | None = None) -> DataFrame:
         """Import trace rows, file by file; ``batch_id`` is the number in a file's name.
 
-        Rows are captured, cleaned and numbered in order of batch, file, time
-        and event sequence. Rows whose host does not fit go to ``rejects``
-        with a reason. Files without a number are stored like all others, with
-        a NULL ``batch_id``. A file loaded again with as many rows keeps its
-        ids. ``epoch`` names the micro-batch of a stream that the rows come
-        from. ``mode='replace'`` shows only the newest file of this load, and
-        files loaded later, in the audit table (the older one-batch mode);
-        every file counts in the summary either way.
-
-        Returns rows imported and rejected per trace file of this load.
+        Rows are captured and cleaned; those whose host does not fit are
+        rejected with a reason. Ids number the rows by batch, file, time and
+        event sequence; a file loaded again with as many rows keeps its ids.
+        ``epoch`` names the micro-batch of a stream that the rows come from.
+        ``mode='replace'`` shows only the newest file of this load, and files
+        loaded later, in the audit table (the older one-batch mode); every file
+        counts in the summary either way.
+
+        The trace is read twice: for the counts, and for the rows themselves.
+        Returns rows imported and rejected per trace file; their totals, as the
+        write itself saw them, are in ``last_import``. A load that died part way
+        is put right by running it again.
         """
         if mode not in ("append", "replace"):
             raise ValueError("mode is 'append' or 'replace'")
-        load = self._next_load()
-        named = events.withColumn("trace_file", F.coalesce("trace_file", F.lit("")))
-        rows = normalize_events(capture_filter(named)).withColumn("batch_id", batch_id_from_file("trace_file"))
-        good = rows.filter(host_fits())
-        found = named.select("trace_file").distinct().withColumn("batch_id", batch_id_from_file("trace_file"))
-        newest = None
-        if mode == "replace":
-            newest = self._scalar(found, F.max(F.struct("batch_id", "trace_file")))
-            newest = newest["trace_file"] if newest else None
-
-        rejects = rows.filter(~host_fits()).withColumn("reason", F.lit("long_host_name"))
-        rejects = self._write_load(
-            rejects.select(*[c for c in REJECT_SCHEMA.fieldNames() if c != "load"]), "rejects", load
+        checkpoint_root(self.spark)
+        part = _WHOLE_FILE if epoch is None else epoch
+        events = events.withColumns({"trace_file": F.coalesce("trace_file", F.lit("unnamed")), "part": F.lit(part).cast("long")})
+        counts = self._file_counts(events).checkpoint()
+        files = counts.groupBy("trace_file", "part", "batch_id").agg(
+            F.sum("hits").alias("rows_imported"),
+            F.sum("rejected").alias("rows_rejected"),
+            F.collect_set(F.to_date("date_hour")).alias("days"),
         )
-        counts = self._write_load(file_counts(good), "counts", load)
-
-        shown = good if newest is None else good.filter(F.col("trace_file") == newest)
-        placed = with_places(shown, ["batch_id", "trace_file", "start_time", "event_sequence"])
-        columns = [c for c in AUDIT_FILES_SCHEMA.fieldNames() if c != "load"]
-        audit_path = f"{self.path('audit')}/load={load}"
-        placed.select(*columns).write.mode("errorifexists").partitionBy("batch_id").parquet(audit_path)
-
-        files = found.join(counts.groupBy("trace_file").agg(F.sum("hits").alias("rows_imported")), "trace_file", "left")
-        files = files.join(rejects.groupBy("trace_file").agg(F.count(F.lit(1)).alias("rows_rejected")), "trace_file", "left")
-        files = files.fillna(0, ["rows_imported", "rows_rejected"])
-        files = self._number(files, self._read(audit_path, AUDIT_FILES_SCHEMA), load, epoch)
-        log = files.select(
-            "trace_file",
-            "batch_id",
-            F.lit(epoch).cast("bigint").alias("epoch"),
-            "rows_imported",
-            "rows_rejected",
-            "first_id",
-            (F.col("first_id") + F.col("rows_imported") - 1).alias("last_id"),
-            (F.lit(True) if newest is None else F.col("trace_file") == newest).alias("shown"),
-            F.lit(mode).alias("mode"),
-            F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
+        stored = self.imports().join(files.select("trace_file"), "trace_file", "left_semi")
+        if epoch is not None:
+            stored = stored.filter(F.col("part") == part)
+        files = self._with_ids(files, stored)
+        newest = F.max(F.struct("batch_id", "trace_file")).over(Window.partitionBy()) if mode == "replace" else None
+        files = files.select(
+            "*",
+            (F.lit(True) if newest is None else newest["trace_file"] == F.col("trace_file")).alias("shown"),
+            F.lit(mode == "replace").alias("replaces"),
+            F.lit(self._next_load()).alias("load"),
+        ).checkpoint()
+
+        # One row without an event for every partition to replace, so that it is replaced even when no row is left.
+        emptied = stored.select("batch_id", *_SHARE).unionByName(files.select("batch_id", *_SHARE)).distinct().checkpoint()
+        self._overwrite("counts", counts.unionByName(emptied, allowMissingColumns=True))
+        rows = normalize_events(capture_filter(events)).withColumns(
+            {"batch_id": batch_id_from_file("trace_file"), "reason": F.when(~host_fits(), "long_host_name")}
         )
-        # Written last: a load that fails before this point is never seen.
-        self._write_load(log, "files", load)
-        report = self._all_files().filter(F.col("load") == load)
-        return report.select("trace_file", "batch_id", "rows_imported", "rows_rejected")
-
-    def _number(self, files: DataFrame, audit: DataFrame, load: int, epoch: int | None) -> DataFrame:
-        """Give each file of a load its ``first_id`` and write the load's ``slices``.
-
-        ``audit`` holds each row's task and place in it. The places of the
-        files, and the sizes of the tasks before, give the rows' order in the
-        load; both are small tables, with a row per file and task.
-        """
-        slices = audit.groupBy("trace_file", "part").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
-        slices = slices.checkpoint()
-        before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        parts = slices.groupBy("part").agg(F.sum("n").alias("n"))
-        parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-        slices = slices.join(parts, "part")
-        order = slices.groupBy("trace_file").agg(F.min(F.col("start") + F.col("place")).alias("in_load"))
-
-        share = F.col("epoch").eqNullSafe(F.lit(epoch).cast("bigint"))
-        earlier = self.files().filter(share).select(
-            "trace_file", F.col("first_id").alias("_id"), F.col("rows_imported").alias("_n")
+        # A trace file is closed at a fixed size, so numbering one takes bounded work.
+        order = Window.partitionBy("trace_file", F.isnull("reason")).orderBy("start_time", "event_sequence")
+        rows = rows.withColumn("place", (F.row_number().over(order) - 1).cast("long"))
+        seen = Observation()
+        rows = rows.observe(
+            seen, F.count_if(F.isnull("reason")).alias("rows_imported"), F.count("reason").alias("rows_rejected")
         )
-        start = int(self._scalar(self._all_files(), F.max("last_id")) or 0) + 1
-        files = files.join(order, "trace_file", "left").join(earlier, "trace_file", "left")
-        kept = F.when(F.col("_n") == F.col("rows_imported"), F.col("_id"))
-        first = F.coalesce(kept, F.lit(start) + F.coalesce("in_load", F.lit(0))).cast("bigint")
-        files = files.withColumn("first_id", first).checkpoint()
-        ids = slices.join(files.select("trace_file", "first_id", "in_load"), "trace_file")
-        ids = ids.select("trace_file", "part", (F.col("first_id") + F.col("start") - F.col("in_load")).alias("first_id"))
-        self._write_load(ids, "slices", load)
-        return files
+        self._overwrite("audit", rows.unionByName(emptied, allowMissingColumns=True))
+        self.last_import = seen.get
+        files.write.mode("append").parquet(self.path("imports"))
+        return files.select("trace_file", "batch_id", "rows_imported", "rows_rejected")
 
-    # -- reading ----------------------------------------------------------
+    def _next_load(self) -> int:
+        """The time in microseconds, and always above every earlier load."""
+        return max(time.time_ns() // 1000, (self._read("imports").agg(F.max("load")).first()[0] or 0) + 1)
 
-    def _current(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` whose share of a trace file counts."""
-        return df.join(self.files().select("trace_file", "load"), ["trace_file", "load"], "left_semi")
+    def _with_ids(self, files: DataFrame, stored: DataFrame) -> DataFrame:
+        """Give each file its ``first_id``; there is one row per trace file."""
+        log = self._read("imports").agg(F.max(F.col("first_id") + F.col("rows_imported"))).first()[0] or 1
+        before = Window.orderBy("batch_id", "trace_file").rowsBetween(Window.unboundedPreceding, -1)
+        kept = stored.select(*_SHARE, "rows_imported", F.col("first_id").alias("_kept"))
+        new = F.lit(log) + F.coalesce(F.sum("rows_imported").over(before), F.lit(0))
+        return files.join(kept, [*_SHARE, "rows_imported"], "left").withColumn("first_id", F.coalesce("_kept", new)).drop("_kept")
 
-    def _shown_files(self) -> DataFrame:
-        """The files whose rows the audit table shows."""
-        files = self.files()
-        replaced = self._scalar(files.filter(F.col("mode") == "replace"), F.max("load"))
-        return files if replaced is None else files.filter((F.col("load") >= replaced) & F.col("shown"))
+    # -- reading ----------------------------------------------------------
 
     def audit(self) -> DataFrame:
         """Stored audit rows. After a ``mode='replace'`` load only its newest
         file, and files loaded later, are visible."""
-        slices = self._read(self.path("slices"), SLICES_SCHEMA)
-        slices = slices.join(self._shown_files().select("trace_file", "load"), ["trace_file", "load"], "left_semi")
-        rows = self._read(self.path("audit"), AUDIT_FILES_SCHEMA).join(slices, ["trace_file", "load", "part"])
-        return rows.withColumn("id", F.col("first_id") + F.col("place")).select(*AUDIT_SCHEMA.fieldNames())
+        since = F.coalesce(F.max(F.when(F.col("replaces"), F.col("load"))).over(Window.partitionBy()), F.lit(0))
+        shown = self.imports().withColumn("_since", since).filter((F.col("load") >= F.col("_since")) & F.col("shown"))
+        rows = self._read("audit").filter("place IS NOT NULL AND reason IS NULL").join(shown.select(*_SHARE, "first_id"), _SHARE)
+        return rows.withColumn("id", F.col("first_id") + F.col("place")).select(*self.extra_keys, *AUDIT_SCHEMA.fieldNames())
 
     def rejects(self) -> DataFrame:
-        return self._current(self._read(self.path("rejects"), REJECT_SCHEMA))
+        rows = self._read("audit").filter("reason IS NOT NULL").drop("place")
+        return rows.join(self.imports().select(*_SHARE), _SHARE, "left_semi")
 
     def counts(self) -> DataFrame:
         """Hourly counts per trace file, with names as they were stored."""
-        return self._current(self._read(self.path("counts"), COUNTS_SCHEMA))
-
-    def current_snapshot(self) -> tuple[int, int] | None:
-        """``(version, last_batch_id)`` of the newest snapshot, if any."""
-        row = self._newest_snapshot()
-        if row is None:
-            return None
-        return int(row["version"]), int(row["last_batch_id"] if row["last_batch_id"] is not None else 0)
-
-    def _newest_snapshot(self):
-        log = self._read(self.path("snapshot_log"), SNAPSHOT_LOG_SCHEMA)
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def _facts(self) -> DataFrame:
-        """Snapshot rows plus the counts of files it does not include, not yet folded."""
-        counts, newest = self.counts(), self._newest_snapshot()
-        if newest is None:
-            return _as_summary(counts)
-        included = self._read(f"{newest['path']}/included", INCLUDED_SCHEMA)
-        snapshot = self._read(f"{newest['path']}/summary", SNAPSHOT_SCHEMA)
-        share = ["trace_file", "load"]
-        replaced = included.filter("counted").join(self.files(), share, "left_anti")
-        if not replaced.take(1):
-            return snapshot.drop("day").unionByName(_as_summary(counts.join(included, share, "left_anti")))
-        # Replaced counts cannot be taken out of a folded row, so every day
-        # that a replaced file touched is counted anew.
-        touched = self._read(self.path("counts"), COUNTS_SCHEMA).join(replaced, share, "left_semi")
-        touched = touched.select(F.to_date("date_hour").alias("day")).distinct().checkpoint()
-        again = counts.join(included.filter("counted"), share, "left_semi")
-        again = again.withColumn("day", F.to_date("date_hour")).join(touched, "day", "left_semi").drop("day")
-        later = counts.join(included, share, "left_anti").unionByName(again)
-        return snapshot.join(touched, "day", "left_anti").drop("day").unionByName(_as_summary(later))
-
-    def summary(self, track_batches: bool = False) -> DataFrame:
-        """The stored hourly summary: one row per key, hits over all files."""
-        return merge_counts(self._facts(), track_batches=track_batches)
+        return self._read("counts").filter("hits > 0").drop("rejected").join(self.imports().select(*_SHARE), _SHARE, "left_semi")
 
     def calls(self) -> DataFrame:
         """Hourly call counts over all files (NULLs and full logins kept)."""
         calls = self.counts().withColumnsRenamed({"date_hour": "hour", "hits": "calls"})
-        return merge_counts(calls, time_col="hour", count_col="calls")
+        return merge_counts(calls, time_col="hour", count_col="calls", extra_keys=self.extra_keys)
 
-    # -- maintenance ------------------------------------------------------
+    def _days(self) -> DataFrame:
+        """``day, load, merged``: the last load that touched each day, and whether the merged summary has it.
 
-    def _write_snapshot(self, summary: DataFrame, included: DataFrame) -> DataFrame:
-        """Write a snapshot and the files behind it: ``trace_file, batch_id, load, counted``."""
-        snap = self.current_snapshot()
-        version = (snap[0] if snap else 0) + 1
-        # A unique folder per attempt: a compaction that died before logging
-        # its snapshot never blocks or shares a folder with the next one.
-        path = f"{self.path('snapshots')}/v={version}-{uuid.uuid4().hex[:8]}"
-        included.select(*INCLUDED_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{path}/included")
-        n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        (
-            summary.withColumn("day", F.to_date("date_hour"))
-            .repartitionByRange(n, "date_hour", "database_name", "host_name", "login_name")
-            .sortWithinPartitions("date_hour")
-            .write.mode("errorifexists")
-            .partitionBy("day")
-            .parquet(f"{path}/summary")
-        )
-        last = self._scalar(included, F.max("batch_id"))
-        self._append(self.path("snapshot_log"), [(version, last, _now(), path)], SNAPSHOT_LOG_SCHEMA)
-        return self._read(f"{path}/summary", SNAPSHOT_SCHEMA).drop("day")
+        A file that was loaded again touches its earlier days too.
+        """
+        log = self._read("imports").withColumn("load", F.max("load").over(Window.partitionBy("trace_file")))
+        touched = log.select(F.explode("days").alias("day"), "load").groupBy("day").agg(F.max("load").alias("load"))
+        merged = self._read("summary").groupBy("day").agg(F.max("load").alias("_merged"))
+        return touched.join(merged, "day", "left").select("day", "load", F.coalesce(F.col("_merged") >= F.col("load"), F.lit(False)).alias("merged"))
 
-    def compact(self) -> DataFrame:
-        """Fold the stored summary into a new snapshot.
+    def _recounted(self, days: DataFrame) -> DataFrame:
+        """The summary of the days that the merged one lacks, from the counts of all files."""
+        missing = days.filter(~F.col("merged")).select("day", "load")
+        counts = self.counts().withColumn("day", F.to_date("date_hour")).join(missing.select("day"), "day", "left_semi")
+        return merge_counts(self._as_summary(counts), track_batches=True, extra_keys=self.extra_keys)
 
-        The snapshot records the files it includes; later reads add all
-        others. Files that an earlier rebuild left out stay out.
-        """
-        newest = self._newest_snapshot()
-        if newest:
-            left_out = self._read(f"{newest['path']}/included", INCLUDED_SCHEMA).filter("not counted")
-        else:
-            left_out = self.spark.createDataFrame([], INCLUDED_SCHEMA)
-        files = self.files().join(left_out.drop("counted").withColumn("_out", F.lit(True)), ["trace_file", "load"], "left")
-        return self._write_snapshot(
-            merge_counts(self._facts(), track_batches=True), files.withColumn("counted", F.col("_out").isNull()).checkpoint()
-        )
+    def summary(self, track_batches: bool = False) -> DataFrame:
+        """The stored hourly summary: one row per key, hits over all files."""
+        days = self._days()
+        merged = self._read("summary").filter("hits > 0").join(days.filter("merged").select("day"), "day", "left_semi")
+        rows = merged.drop("day", "load").unionByName(self._recounted(days))
+        return rows if track_batches else rows.select(*self.extra_keys, *SUMMARY_SCHEMA.fieldNames())
 
-    def rebuild(self) -> DataFrame:
-        """Recompute the summary from the whole audit table in one pass.
+    # -- maintenance ------------------------------------------------------
 
-        The result becomes the stored summary (a new snapshot); the previous
-        summary does not contribute.
-        """
-        shown = self._shown_files().select("trace_file", "load").withColumn("_shown", F.lit(True))
-        files = self.files().join(shown, ["trace_file", "load"], "left").withColumn("counted", F.col("_shown").isNotNull())
-        folded = merge_counts(hourly_summary(self.audit(), by_batch=True), track_batches=True)
-        return self._write_snapshot(folded, files.checkpoint())
+    def compact(self) -> DataFrame:
+        """Merge the counts of all days that changed since the last merge into the stored summary."""
+        days = self._days().filter("NOT merged").drop("merged").checkpoint()
+        self._merge(self._recounted(days.withColumn("merged", F.lit(False))), days)
+        return self.summary(track_batches=True)
 
-    def reset(self) -> None:
-        """Start afresh: a new generation with empty tables, batch ids and ids
-        restarting at 1 and a new stream checkpoint. Parameters are kept."""
-        nxt = self.generation + 1
-        self._append(f"{self.root}/_generations", [(nxt, _now())], GENERATION_SCHEMA)
-        self._generation = nxt
+    def rebuild(self) -> DataFrame:
+        """Recompute the stored summary from the whole audit table in one pass."""
+        keys = ["batch_id", hour_floor("start_time").alias("date_hour"), *self.extra_keys, *KEY_COLUMNS]
+        counts = self.audit().groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
+        rows = merge_counts(self._as_summary(counts), track_batches=True, extra_keys=self.extra_keys)
+        self._merge(rows, self._days().drop("merged").checkpoint())
+        return self.summary(track_batches=True)
+
+    def _merge(self, rows: DataFrame, days: DataFrame) -> None:
+        """Overwrite ``days`` of the stored summary; a day left without rows keeps one without a key."""
+        rows = rows.withColumn("day", F.to_date("date_hour")).join(days, "day")
+        rows = rows.unionByName(days, allowMissingColumns=True)
+        self._overwrite("summary", rows.repartition("day").sortWithinPartitions("day", "date_hour"))
 
     def row_counts(self) -> DataFrame:
         """``(store, row_count)`` of the audit table and the stored summary."""
-        audit_n = self.audit().count()
-        summary_n = self.summary().count()
-        return self.spark.createDataFrame(
-            [("audit", audit_n), ("summary", summary_n)], "store string, row_count bigint"
+        counts = [("audit", self.audit().count()), ("summary", self.summary().count())]
+        return self.spark.createDataFrame(counts, "store string, row_count bigint")
+
+    def _file_counts(self, events: DataFrame) -> DataFrame:
+        """Hourly counts per trace file, with names exactly as stored; files without audit rows have one row of zeros."""
+        captured = F.coalesce(capture_condition(), F.lit(False))
+        for name in REQUIRED_AUDIT_COLUMNS:
+            captured = captured & F.col(name).isNotNull()
+        stored = captured & F.coalesce(host_fits(), F.lit(False))
+        names = {key: F.col(key) for key in self.extra_keys} | {key: first_chars(key, AUDIT_WIDTHS[key]) for key in KEY_COLUMNS}
+        # Rows that are not stored have no key, and fall together in one row.
+        keys = [F.when(stored, value).alias(key) for key, value in ({"date_hour": hour_floor("start_time")} | names).items()]
+        return events.groupBy("trace_file", "part", batch_id_from_file("trace_file").alias("batch_id"), *keys).agg(
+            F.count_if(stored).alias("hits"), F.count_if(captured & ~stored).alias("rejected")
         )
 
-
-def _as_summary(counts: DataFrame) -> DataFrame:
-    """Counts per trace file under the summary's key values, with the batches behind them."""
-    keys = summary_key_values(counts, "date_hour")
-    return counts.select(
-        *[keys[c].alias(c) for c in ("date_hour", *KEY_COLUMNS)],
-        "hits",
-        F.col("batch_id").alias("first_batch_id"),
-        F.col("batch_id").alias("last_batch_id"),
-    )
+    def _as_summary(self, counts: DataFrame) -> DataFrame:
+        """Counts per trace file under the summary's key values, with the batches behind them."""
+        keys = summary_key_values(counts, "date_hour")
+        return counts.select(
+            *self.extra_keys,
+            *[keys[c].alias(c) for c in ("date_hour", *KEY_COLUMNS)],
+            "hits",
+            F.col("batch_id").alias("first_batch_id"),
+            F.col("batch_id").alias("last_batch_id"),
+        )

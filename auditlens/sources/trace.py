@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from auditlens.schemas import TRACE_SCHEMA
 
-SUPPORTED_FORMATS = ("parquet", "csv", "json")
+SUPPORTED_FORMATS = ("parquet", "csv", "json", "xml")
+XML_ROW = "event"
 
 
 def read_trace(
@@ -29,7 +30,8 @@ def read_trace(
     file reads as NULL. CSV exports need a header row and tell NULL (an
 unquoted empty field) from ``''`` (a quoted one); text timestamps may
     use a space or ``T`` between date and time and are read as
-    ``timestamp_ntz``. A CSV or JSON value that does not fit its column
+    ``timestamp_ntz``. XML exports have one ``<event>`` per row with an element
+    per column; a missing element is NULL. A CSV, JSON or XML value that does not fit its column
     fails the read (``mode='FAILFAST'``) rather than turning into NULL;
     pass ``'PERMISSIVE'`` to accept such rows with NULLs. A stream given an
     ``archive_dir`` moves each file there once the micro-batch after it starts,
@@ -52,7 +54,10 @@ unquoted empty field) from ``''`` (a quoted one); text timestamps may
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
         )
-    if fmt in ("csv", "json"):
+    if fmt == "xml":
+        # A missing element is NULL, an empty one the empty string.
+        reader = reader.option("rowTag", XML_ROW).option("ignoreSurroundingSpaces", "false")
+    if fmt in ("csv", "json", "xml"):
         reader = reader.option("mode", mode)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)

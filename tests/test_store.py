@@ -57,6 +57,7 @@ def test_load_numbers_rows_and_rejects_long_hosts(spark, trace, work_dir):
     store = AuditStore(spark, work_dir)
     report = {r["batch_id"]: (r["rows_imported"], r["rows_rejected"]) for r in store.load(trace).collect()}
     assert report[2] == (6, 1) and report[1] == (7, 0)
+    assert store.last_import == {"rows_imported": 31, "rows_rejected": 1}
     audit = store.audit().orderBy("id").collect()
     assert [r["id"] for r in audit] == list(range(1, len(audit) + 1))
     keys = [(r["batch_id"], r["start_time"]) for r in audit]
@@ -106,19 +107,22 @@ def test_compaction_does_not_depend_on_the_split(spark, trace, work_dir, split):
     store.load(trace.filter(b > split))
     assert as_set(store.summary()) == one_shot(trace)
     assert as_set(store.compact(), ["date_hour", "database_name", "host_name", "login_name", "application_name", "hits"]) == one_shot(trace)
-    assert store.current_snapshot() == (2, 5)
-    versions = sorted(name.split("-")[0] for name in os.listdir(f"{work_dir}/gen=1/snapshots"))
-    assert versions == ["v=1", "v=2"]
+    stored = spark.read.parquet(store.path("summary"))
+    assert "day" in stored.columns and stored.agg(F.max("last_batch_id")).first()[0] == 5
 
 
 def test_a_load_that_died_before_its_log_is_never_read(spark, trace, work_dir):
     store = AuditStore(spark, work_dir)
     store.load(trace)
     before = as_set(store.summary())
-    # Leave an unlogged partial-count folder, as a load killed mid-way would.
-    store.counts().limit(5).drop("load").write.parquet(f"{store.path('counts')}/load=1")
-    store.load(trace.filter(F.col("trace_file").endswith("_3.trc")))
+    # Leave counts and rows of a new file without its entry among the imports, as a load killed mid-way would.
+    for table, keys in (("counts", ["trace_file", "part"]), ("audit", ["batch_id", "trace_file", "part"])):
+        rows = spark.read.parquet(store.path(table)).filter("trace_file LIKE '%_1.trc'")
+        rows = rows.withColumns({"trace_file": F.lit("/t/txn_audit_6.trc"), **({"batch_id": F.lit(6)} if "batch_id" in keys else {})})
+        rows.checkpoint().write.mode("append").partitionBy(*keys).parquet(store.path(table))
     assert as_set(store.summary()) == before
+    store.load(trace.filter(F.col("trace_file").endswith("_3.trc")))
+    assert as_set(store.summary()) == before and store.audit().count() == sum(row[-1] for row in before)
 
 
 def test_rebuild_equals_merging_batches(spark, trace, work_dir):
@@ -243,7 +247,7 @@ def test_a_trace_file_in_several_parts_counts_whole_however_the_stream_is_split(
     audit_stream(spark, source, store, max_files_per_trigger=1, compact_every=1, archive_dir=archive).awaitTermination()
     hits = lambda: sum(r["hits"] for r in store.summary().collect())
     assert hits() == 6 and store.audit().count() == 6
-    assert store.current_snapshot()[0] == 2
+    assert spark.read.parquet(store.path("summary")).filter("hits > 0").count() == 6
     # Micro-batch 1 run again, as after a crash before its commit, replaces itself.
     store.load(trace_df(spark, rows[3:]), epoch=1)
     assert hits() == 6 and len({r["id"] for r in store.audit().collect()}) == 6
