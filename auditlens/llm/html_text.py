@@ -44,6 +44,7 @@ OUTSIDE_NAMES = frozenset(
     sharing social related recommended comment comments disqus reply replies widget form""".split()
 )
 COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
+TITLE_TAGS = frozenset({"h1", "h2"})
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SECTION_TAGS = frozenset(
@@ -102,7 +103,16 @@ class _Blocks(HTMLParser):
         if tag in ARTICLE_TAGS and not outside and not article:
             self.articles += 1
             article = self.articles
-        self.open.append((tag, outside, article, link or tag == "a", within))
+        if tag == "a":
+            link = self._lists_links(article)
+        elif tag in TITLE_TAGS:
+            link = False
+        self.open.append((tag, outside, article, link, within))
+
+    def _lists_links(self, article: int) -> bool:
+        """Whether a link here speaks for a menu: not in a title, and inside an article only in a list."""
+        around = {tag for tag, *_ in self.open}
+        return TITLE_TAGS.isdisjoint(around) and (not article or "li" in around)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -169,22 +179,29 @@ def _decide(blocks: list[tuple[str, int, int]]) -> list[bool | None]:
     long = {k: _has_stop_words(text) for k, (text, _, _) in enumerate(blocks) if labels[k] is None and len(text) >= LONG_CHARS}
     listed = 2 * sum(len(blocks[k][0]) for k, has in long.items() if has) >= sum(len(blocks[k][0]) for k in long)
     for k, has in long.items():
-        labels[k] = True if has or not listed else None if blocks[k][2] else False
+        labels[k] = True if has or not listed else None
     return labels
 
 
-def _inherit(labels: list[bool | None], articles: list[int], at: int) -> bool:
-    """Label of the nearest decided block of the same article; of two equally near ones, text wins.
+def _inherit(labels: list[bool | None], articles: list[int]) -> list[bool]:
+    """The labels, with each undecided block taking that of the nearest decided one of the same article.
 
-    Where the whole article is undecided, text inside an article element stays.
+    Of two equally near ones, text wins. Where the whole article is undecided,
+    text inside an article element stays, and so does all text of a page that has
+    no prose to go by.
     """
-    for step in range(1, len(labels)):
-        near = [labels[k] for k in (at - step, at + step) if 0 <= k < len(labels) and articles[k] == articles[at]]
-        if not near:
-            break
-        if any(label is not None for label in near):
-            return any(near)
-    return articles[at] > 0
+    nearest: dict[int, tuple[int, bool]] = {}
+    for order in (range(len(labels)), reversed(range(len(labels)))):
+        decided: dict[int, int] = {}
+        for k in order:
+            if labels[k] is not None:
+                decided[articles[k]] = k
+            elif articles[k] in decided:
+                at = decided[articles[k]]
+                nearest[k] = min(nearest.get(k, (len(labels), True)), (abs(k - at), not labels[at]))
+    if True not in labels:
+        return [label is None for label in labels]
+    return [(not nearest[k][1] if k in nearest else articles[k] > 0) if label is None else label for k, label in enumerate(labels)]
 
 
 def main_text(html: str) -> str:
@@ -196,8 +213,7 @@ def main_text(html: str) -> str:
     outside = _named_outside(page) if page.names else set()
     blocks = [block for block, within in zip(page.blocks, page.within) if outside.isdisjoint(within)]
     articles = [article for _, _, article in blocks]
-    labels = _decide(blocks)
-    keep = [_inherit(labels, articles, k) if label is None else label for k, label in enumerate(labels)]
+    keep = _inherit(_decide(blocks), articles)
     return "\n\n".join(text for (text, _, _), kept in zip(blocks, keep) if kept)
 
 
@@ -207,5 +223,8 @@ def _main_text(html: pd.Series) -> pd.Series:
 
 
 def extract_main_text(html: Column) -> Column:
-    """Main text of a page; empty for NULL, for empty pages and for pages without an article."""
+    """Main text of a page; empty for NULL, for empty pages and for pages without an article.
+
+    Repeated rows get equal texts, and an empty table stays empty.
+    """
     return _main_text(F.coalesce(html, F.lit("")))

@@ -42,4 +42,28 @@ def test_odd_pages(spark):
     pages = ["", None, "<", "plain", "<article>", f"<article><p>cut {PROSE}", "<article>&#233;&nbsp;&lt;b&gt;</article>"]
     frame = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "page_id long, html string")
     got = {r["page_id"]: r["text"] for r in frame.select("page_id", extract_main_text(frame["html"]).alias("text")).collect()}
-    assert got == {0: "", 1: "", 2: "", 3: "", 4: "", 5: f"cut {PROSE}", 6: "é <b>"}
+    assert got == {0: "", 1: "", 2: "<", 3: "plain", 4: "", 5: f"cut {PROSE}", 6: "é <b>"}
+
+
+def test_linked_titles_linked_paragraphs_and_code_stay():
+    code = "for (k = 0; k != n; ++k) { sum += a[k] * b[k]; ptr = &table[k]; flush(ptr, sizeof(*ptr)); } // 0x7f 0x80 0xff"
+    inner = f'<h1><a href="/x">A linked title</a></h1><p>{PROSE}</p><pre>{code}</pre><p>{PROSE}</p>'
+    menu = "<ul>" + "".join(f"<li><a href=/{k}>Part {k}</a></li>" for k in range(5)) + "</ul>"
+    assert main_text(f"<body>{menu}<div>{inner}</div>{menu}</body>").split("\n\n") == ["A linked title", PROSE, code, PROSE]
+    linked = f'<p><a href="/y">{PROSE}</a></p>'
+    kept = main_text(f"<body>{menu}<article>{inner}{linked}{menu}</article></body>").split("\n\n")
+    assert kept == ["A linked title", PROSE, code, PROSE, PROSE]
+
+
+def test_short_articles_stay():
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f"<body><nav><a href=/>Home</a></nav><ul><li><a href=/a>News</a></ul>{start}<h1>Closed</h1><p>Back on Monday.</p>{end}<footer>(c)</footer></body>"
+        assert main_text(page) == "Closed\n\nBack on Monday."
+
+
+def test_very_many_short_blocks_take_linear_time():
+    import time
+
+    began = time.monotonic()
+    text = main_text(f"<body><p>{PROSE}</p>" + "<p>Yes.</p>" * 100_000 + "</body>")
+    assert text.count("Yes.") == 100_000 and time.monotonic() - began < 30
