@@ -169,9 +169,11 @@ class AuditStore:
             F.lit(self._next_load()).alias("load"),
         ).checkpoint()
 
-        # One row without an event for every partition to replace, so that it is replaced even when no row is left.
-        emptied = stored.select("batch_id", *_SHARE).unionByName(files.select("batch_id", *_SHARE)).distinct().checkpoint()
-        self._overwrite("counts", counts.unionByName(emptied, allowMissingColumns=True))
+        # A partition that no new row falls into gets one row without an event, so that it is replaced too.
+        shares = stored.select("batch_id", *_SHARE).unionByName(files.select("batch_id", *_SHARE)).distinct()
+        emptied = shares.join(files, _SHARE, "left_anti")
+        self._overwrite("counts", counts.unionByName(emptied, allowMissingColumns=True).repartition("trace_file"))
+        emptied = shares.join(files.filter("rows_imported + rows_rejected > 0"), _SHARE, "left_anti")
         rows = normalize_events(capture_filter(events)).withColumns(
             {"batch_id": batch_id_from_file("trace_file"), "reason": F.when(~host_fits(), "long_host_name")}
         )

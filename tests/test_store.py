@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.operators import capture, summary
-from auditlens.schemas import TRACE_SCHEMA
+from auditlens.operators import capture, reports, summary
+from auditlens.plans import collection_jobs
+from auditlens.schemas import INSTANCE_TRACE_SCHEMA, TRACE_SCHEMA
 from auditlens.sources.audit_store import AuditStore
 from auditlens.sources.trace import read_trace
+from auditlens.sql_reports import register_sql_reports
 from auditlens.streaming.audit_stream import audit_stream
 from tests.rows import trace_df, trace_row
 
@@ -282,13 +284,14 @@ def test_trace_reader_accepts_csv_json_and_parquet(spark, work_dir):
         header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(f"{work_dir}/c")
     df.write.json(f"{work_dir}/j")
+    df.write.format("xml").options(rowTag="event", rootTag="events").save(f"{work_dir}/x")
     want = as_set(df)
     with open(f"{work_dir}/spaced.csv", "w") as fh:
         fh.write(",".join(TRACE_SCHEMA.fieldNames()) + "\n")
         fh.write("1,114,WS1,,,2024-06-01 09:10:00.123456,Ledger,7,60,SELECT 1,/t/txn_audit_1.trc\n")
     (spaced,) = read_trace(spark, f"{work_dir}/spaced.csv", "csv").collect()
     assert spaced["start_time"].microsecond == 123456 and spaced["application_name"] is None
-    for fmt, path in (("parquet", "p"), ("csv", "c"), ("json", "j")):
+    for fmt, path in (("parquet", "p"), ("csv", "c"), ("json", "j"), ("xml", "x")):
         got = read_trace(spark, f"{work_dir}/{path}", fmt)
         assert got.schema == TRACE_SCHEMA
         assert as_set(got) == want, fmt
@@ -309,3 +312,56 @@ def test_stream_reads_the_same_rows_as_a_batch(spark, work_dir):
     q = stream.writeStream.format("memory").queryName("trace_rows_test").trigger(availableNow=True).start()
     q.awaitTermination()
     assert as_set(spark.table("trace_rows_test")) == as_set(df)
+
+
+def test_xml_keeps_every_character_as_a_batch_and_as_a_stream(spark, work_dir):
+    texts = [None, "", " ", " a ", "x\r\ny\rz\nw\t", "<b>&amp;</b> ]]> \"q\" '", "é😀", "null"]
+    df = trace_df(spark, [trace_row(app=t, text=t, seq=k) for k, t in enumerate(texts)])
+    df.write.format("xml").options(rowTag="event", rootTag="events").save(f"{work_dir}/x")
+    assert as_set(read_trace(spark, f"{work_dir}/x", "xml")) == as_set(df)
+    rows = read_trace(spark, f"{work_dir}/x", "xml", stream=True)
+    rows.writeStream.format("memory").queryName("xml_rows_test").trigger(availableNow=True).start().awaitTermination()
+    assert as_set(spark.table("xml_rows_test")) == as_set(df)
+
+
+def test_a_fleet_keeps_instances_with_equal_file_names_apart(spark, work_dir):
+    rows = [("OLD1", *trace_row()), ("old1 ", *trace_row(seq=2)), ("old2", *trace_row()), ("old2", *trace_row(host="h" * 31))]
+    df = spark.createDataFrame(rows, INSTANCE_TRACE_SCHEMA)
+    store = AuditStore(spark, f"{work_dir}/store", extra_keys=["instance_host"])
+    for name, part in (("a", df.filter("trim(lower(instance_host)) = 'old1'")), ("b", df.filter("instance_host = 'old2'")), ("b", None)):
+        if part is not None:
+            part.write.format("xml").options(rowTag="event", rootTag="events").save(f"{work_dir}/{name}")
+        report = collection_jobs.collect_fleet(spark, f"{work_dir}/{name}", store)
+    assert [tuple(r) for r in report.collect()] == [("old2", 1, 1)]
+    for _ in range(2):
+        assert as_set(store.summary(), ["instance_host", "hits"]) == [("OLD1", 2), ("old2", 1)]
+        store.compact()
+    assert store.rejects().count() == 1
+
+
+def test_cycles_merge_and_archive_while_late_parts_arrive(spark, trace, work_dir):
+    source, archive = f"{work_dir}/incoming", f"{work_dir}/archive"
+    trace.repartition(7).write.parquet(source)
+    given = {name for name in os.listdir(source) if name.endswith(".parquet")}
+    store = collection_jobs.run_audit_cycles(spark, source, archive, files_per_cycle=2)
+    assert as_set(store.summary()) == one_shot(trace)
+    (day,) = collection_jobs.daily_collection(store).collect()
+    assert (day["summary_rows"], day["hits"], day["trace_files"]) == (len(one_shot(trace)), 31, 5)
+    moved = {name for _, _, names in os.walk(archive) for name in names if name.endswith(".parquet")}
+    left = {name for name in os.listdir(source) if name.endswith(".parquet")}
+    assert moved and moved | left == given and not moved & left
+
+
+def test_reports_answer_plain_sql(spark, trace, work_dir):
+    rows = summary.hourly_summary(capture.audit_rows(trace)).checkpoint()
+    catalog = spark.createDataFrame([(7, "ledger", 0), (8, "Idle", 0)], "database_id int, name string, state int")
+    register_sql_reports(spark, rows, catalog, PARAMS)
+    first, last = "TIMESTAMP_NTZ '2024-06-01 00:00:00'", "TIMESTAMP_NTZ '2024-06-01 10:00:00'"
+    one = lambda sql: [tuple(r) for r in spark.sql(sql).collect()]
+    assert one("SELECT audit_parameter('monitoringserver '), audit_parameter('other')") == [("MON01", None)]
+    hits = sum(r["hits"] for r in rows.filter("date_hour <= '2024-06-01 10:00:00'").collect())
+    found = one(f"SELECT c.name, t.hits FROM database_catalog c, LATERAL database_trend(c.name, {first}, {last}) t")
+    trend = reports.database_trend(catalog, rows, "2024-06-01 00:00:00", "2024-06-01 10:00:00", "Ledger").collect()
+    assert found == [("ledger", hits)] == [(r["database_name"], r["hits"]) for r in trend]
+    assert sum(r[3] for r in one(f"SELECT * FROM database_users('LEDGER', {first})")) == 31
+    assert one(f"SELECT * FROM database_users('Idle', {first})") == []
