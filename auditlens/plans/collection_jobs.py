@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import norm_key
-from auditlens.functions.time import ntz_lit
 from auditlens.operators.quality import rejected_rows_by_file
 from auditlens.operators.reports import access_report
 from auditlens.operators.rules import excluded_hosts, legit_actions
@@ -166,6 +165,7 @@ def sql_reports_job(spark: SparkSession, tables_dir: str, settings: Settings = D
     register_sql_reports(spark, summary, read_table(spark, tables_dir, "database_catalog"), settings.parameters, settings.excluded_databases)
     return spark.sql(
         """SELECT c.name AS database_name, t.day, t.hits, audit_parameter('MonitoringServer') AS monitoring_server
-        FROM database_catalog c, LATERAL database_trend(c.name, :first_hour, :last_hour) t""",
-        {"first_hour": ntz_lit(settings.fleet_trend_start), "last_hour": ntz_lit(settings.fleet_trend_end)},
+        FROM database_catalog c,
+          LATERAL database_trend(c.name, CAST(:first_hour AS TIMESTAMP_NTZ), CAST(:last_hour AS TIMESTAMP_NTZ)) t""",
+        {"first_hour": str(settings.fleet_trend_start), "last_hour": str(settings.fleet_trend_end)},
     )
