@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.operators import triage
+from auditlens.operators import triage, workload
 from auditlens.operators.reports import SYSTEM_DATABASES
+from auditlens.plans.audit_jobs import trace_table
 from auditlens.plans.settings import DEFAULT, Settings
 from auditlens.sources.tables import read_table
 
@@ -100,3 +101,11 @@ def database_references_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = read_table(spark, tables_dir, "database_catalog").select(F.col("name").alias("database_name"))
     names = names.filter(~F.lower("database_name").isin(*SYSTEM_DATABASES))
     return triage.statement_references(_stats(spark, tables_dir), read_table(spark, tables_dir, "sql_texts"), names)
+
+
+def query_load_by_login_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.query_load_by_login(trace_table(spark, tables_dir), _stats(spark, tables_dir), read_table(spark, tables_dir, "sql_texts"))
+
+
+def statement_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.statement_workload(trace_table(spark, tables_dir))
