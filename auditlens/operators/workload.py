@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.text import norm_key
-from auditlens.operators.capture import REQUIRED_AUDIT_COLUMNS, capture_filter, host_fits
+from auditlens.operators.capture import audit_rows
 from auditlens.operators.summary import summary_key_values
 
 _WORD = r"\p{L}\p{N}_@#$"
@@ -22,14 +22,15 @@ def statement_shape(text: Column) -> Column:
     case, runs of white space one space, and semicolons at the ends go.
     """
     # Two quotes within a quoted text stand for one. Patterns without repeated groups
-    # are used throughout, as those would exhaust the stack on long statements.
-    after = F.regexp_extract(text, rf"(?is)(?<![{_WORD}])sp_executesql(?![{_WORD}])[^']*+('.*)", 1)
+    # are used throughout, as those would exhaust the stack on long statements, and
+    # each begins with the rarest character, before it looks at what stands in front.
+    after = F.regexp_extract(text, rf"(?is)sp_executesql(?<![{_WORD}]sp_executesql)(?![{_WORD}])[^']*+('.*)", 1)
     inner = F.substring_index(F.replace(F.substring(after, 2, 1 << 30), F.lit("''"), F.lit(_MARK)), "'", 1)
     text = F.lower(F.when(after != "", F.replace(inner, F.lit(_MARK), F.lit("'"))).otherwise(text))
     for pattern, new in (
         (r"'[^']*+(?:'|\z)", _MARK),  # a text with quotes in it gives several marks in a row
-        (rf"(?:(?<![{_WORD}])n)?{_MARK}+", "?"),
-        (rf"(?<![{_WORD}])[0-9][{_WORD}]*", "?"),
+        (rf"(?:n(?<![{_WORD}]n))?{_MARK}+", "?"),
+        (rf"[0-9](?<![{_WORD}][0-9])[{_WORD}]*", "?"),
         (r"(?<=\?)\s*+,\s*+(?=\?)", _MARK),
         (rf"{_MARK}\?", ""),
         (r"\s+", " "),
@@ -40,10 +41,10 @@ def statement_shape(text: Column) -> Column:
 
 def _audited(events: DataFrame) -> DataFrame:
     """Audit rows by the summary's names, with the time and the shape of their whole text."""
-    rows = capture_filter(events).dropna(subset=list(REQUIRED_AUDIT_COLUMNS)).filter(host_fits())
+    rows = audit_rows(events.withColumn("_text", F.col("text_data")), with_batch_id=False)
     names = summary_key_values(rows)
     del names["date_hour"]
-    return rows.select("start_time", statement_shape(F.col("text_data")).alias("statement"), *[v.alias(k) for k, v in names.items()])
+    return rows.select("start_time", statement_shape(F.col("_text")).alias("statement"), *[v.alias(k) for k, v in names.items()])
 
 
 def statement_workload(events: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def statement_workload(events: DataFrame) -> DataFrame:
     Equal statements of one client and login are counted before the shuffle, so a
     busy application costs a row per task and statement.
     """
-    rows = _audited(events).filter(F.col("statement").isNotNull())
+    rows = _audited(events.filter(F.col("text_data").isNotNull()))
     exact = rows.groupBy("database_name", "statement", norm_key("login_name").alias("_login"), norm_key("host_name").alias("_client")).agg(
         F.count(F.lit(1)).alias("events"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")
     )
