@@ -9,13 +9,18 @@ its anchor, the short piece in it with the smallest hash; equal windows have
 equal anchors. Neighbouring windows with one anchor form a run. Runs with equal
 bytes are told apart by order alone, and runs whose anchor occurs nowhere else
 cannot repeat. What is left are runs that share an anchor but not all bytes,
-at the edges of repeated passages.
+at the edges of repeated passages. Runs count as equal when two hashes of
+different kinds agree.
 
 There, a suffix sort finds how far the runs agree on both sides of the anchor.
 Prefix polynomial hashes and binary search give the common extension of two
 suffixes in a logarithmic number of steps, so a comparison in the mergesort
 never reads the suffixes. The extensions of neighbours are checked against the
 bytes; if a hash ever collided, the sort is repeated with another base.
+
+A very common passage has edges in very many documents. The runs of such a
+crowded anchor never meet in one place: they are taken apart into single
+windows, which are spread by their hashes and settled like runs.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.tables import saved, whole_groups
@@ -41,7 +46,14 @@ _SETTLED_AT_ONCE = 200_000
 _SORTED_AT_ONCE = 20_000
 _PLACE_BITS = 39  # of a place, for the byte; the rest tells rows with equal ids apart
 
-_REPEAT, _OPEN = 0, 1
+_CROWD = 50  # different runs of one anchor among those that a task settles at once
+
+# What is known of a run: it repeats an earlier one, it must meet the others of its anchor,
+# or it must be taken apart. A notice tells an anchor that it is crowded.
+_REPEAT, _OPEN, _CROWDED, _NOTICE = range(4)
+
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_000_003
 
 
 @lru_cache(maxsize=8)
@@ -53,6 +65,27 @@ def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+@lru_cache(maxsize=8)
+def _prime_powers(size: int, base: int) -> np.ndarray:
+    """Powers of a base modulo the prime."""
+    out, known = np.ones(size, np.uint64), 1
+    while known < size:
+        more = out[known : 2 * known]
+        more[:] = out[: len(more)] * np.uint64(pow(base, known, _PRIME)) % np.uint64(_PRIME)
+        known *= 2
+    return out
+
+
+def prime_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of substrings modulo a prime, to check those modulo 2**64. For up to 2**25 bytes."""
+    size = 1 << int(len(data) + 1).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _prime_powers(size, _PRIME_BASE)[: len(data)], out=sums[1:])
+    down = _prime_powers(size, pow(_PRIME_BASE, -1, _PRIME))
+    prime = np.uint64(_PRIME)
+    return ((sums[end] - sums[start]) % prime * down[start] % prime).astype(np.int32)
+
+
 class PrefixHashes:
     """Hashes of all substrings of a byte array, each in constant time."""
 
@@ -91,16 +124,17 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(texts: list[bytes], length: int = LENGTH, anchor: int = ANCHOR) -> pd.DataFrame:
-    """Runs of windows with one anchor: ``text, start, windows, lead, anchor, whole``.
+    """Runs of windows with one anchor: ``text, start, windows, lead, anchor, whole, check``.
 
     ``start`` is the first window's first byte and ``lead`` the distance from
-    there to the anchor; ``anchor`` and ``whole`` are hashes of the anchor and
-    of all bytes of the run. Texts shorter than a window have no runs.
+    there to the anchor; ``anchor`` is a hash of the anchor, ``whole`` and
+    ``check`` are two of all bytes of the run. Texts shorter than a window have
+    no runs.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("text", "start", "windows", "lead", "anchor", "whole")})
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("text", "start", "windows", "lead", "anchor", "whole", "check")})
     hashes, ends = PrefixHashes(data), np.cumsum(sizes)
     pieces = np.arange(len(data) - anchor + 1)
     small = _mixed(hashes.of(pieces, pieces + anchor))
@@ -115,7 +149,7 @@ def anchored_runs(texts: list[bytes], length: int = LENGTH, anchor: int = ANCHOR
     return pd.DataFrame(
         {
             "text": text[new], "start": first - (ends - sizes)[text[new]], "windows": last - first + 1, "lead": lead,
-            "anchor": small[at[new]].view(np.int64), "whole": whole.view(np.int64),
+            "anchor": small[at[new]].view(np.int64), "whole": whole.view(np.int64), "check": prime_hashes(data, first, last + length),
         }
     )
 
@@ -208,7 +242,8 @@ def repeated_windows(runs: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[row], "place": (place - lead)[row] + begin, "windows": end - begin})
 
 
-_RUN = "doc long, place long, windows int, lead int, anchor long, whole long, kind int"
+_RUN = "doc long, place long, windows int, lead int, anchor long, whole long, check int, kind int"
+_RUN_COLUMNS = [c.split()[0] for c in _RUN.split(", ")]
 
 
 def _bytes_and_tag(text: str) -> tuple[bytes, int]:
@@ -223,14 +258,13 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Long texts are cut into parts that overlap by less than a window. That may
     split a run, which is then compared in the suffix sort.
     """
-    columns = [c.split()[0] for c in _RUN.split(", ")]
     parts: list[tuple[int, int, bytes]] = []  # document, place of the part's first byte, bytes
     found: list[pd.DataFrame] = []
 
     def runs() -> pd.DataFrame:
         new = anchored_runs([part for _, _, part in parts])
         ids = np.array([p[:2] for p in parts], np.int64)[new["text"]]
-        return new.assign(doc=ids[:, 0], place=ids[:, 1] + new["start"], kind=_OPEN)[columns]
+        return new.assign(doc=ids[:, 0], place=ids[:, 1] + new["start"])
 
     size = 0
     for batch in batches:
@@ -244,43 +278,82 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     parts.clear()
                     size = 0
                     if sum(map(len, found)) >= _SETTLED_AT_ONCE:
-                        yield _order_copies(pd.concat(found, ignore_index=True))
+                        yield order_copies(pd.concat(found, ignore_index=True))
                         found.clear()
     if parts:
         found.append(runs())
     if found:
-        yield _order_copies(pd.concat(found, ignore_index=True))
+        yield order_copies(pd.concat(found, ignore_index=True))
 
 
-def _order_copies(runs: pd.DataFrame) -> pd.DataFrame:
-    """Mark runs that repeat the bytes of an earlier one."""
-    runs = runs.sort_values(["anchor", "whole", "kind", "doc", "place"], ascending=[True, True, False, True, True], ignore_index=True)
-    same = (runs["anchor"].diff() == 0) & (runs["whole"].diff() == 0) & (runs["kind"] == _OPEN) & (runs["kind"].shift() == _OPEN)
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(runs))))
-    later = same & ((runs["doc"].to_numpy() != runs["doc"].to_numpy()[first]) | (runs["place"].to_numpy() != runs["place"].to_numpy()[first]))
-    runs.loc[later, "kind"] = _REPEAT
-    return runs
+def order_copies(runs: pd.DataFrame) -> pd.DataFrame:
+    """The runs with what is known of them after a look at these alone, as ``kind``.
 
-
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeats, and the runs that stay open: first copies whose anchor also stands among other bytes."""
-    for runs in whole_groups(batches, "anchor", _SETTLED_AT_ONCE):
-        runs = _order_copies(runs)
-        left = runs[runs["kind"] == _OPEN]
-        several = left.groupby("anchor")["whole"].transform("nunique") > 1
-        yield pd.concat([runs[runs["kind"] == _REPEAT], left[several]])[[c.split()[0] for c in _RUN.split(", ")]]
+    Runs that need not meet others at their anchor get a number of their own in
+    its place, so that common passages spread over all tasks.
+    """
+    runs = runs.sort_values(["anchor", "whole", "check", "doc", "place"], ignore_index=True)
+    changes = lambda *names: np.logical_or.reduce([np.diff(runs[n].to_numpy(), prepend=0) != 0 for n in names]) | (runs.index == 0)
+    runs = runs[changes("anchor", "whole", "check", "doc", "place")].reset_index(drop=True)  # rows that repeat an id and its text
+    new, anchors = changes("anchor", "whole", "check"), changes("anchor")
+    group = np.cumsum(anchors) - 1
+    crowded = np.bincount(group, weights=new)[group] > _CROWD
+    notices = runs[anchors & crowded].assign(kind=_NOTICE)
+    runs["kind"] = np.where(~new, _REPEAT, np.where(crowded, _CROWDED, _OPEN))
+    known = (runs["kind"] != _OPEN).to_numpy()
+    own = _mixed(runs["place"].to_numpy(np.uint64) * np.uint64(BASES[0]) + runs["doc"].to_numpy(np.int64).view(np.uint64))
+    runs["anchor"] = np.where(known, own.view(np.int64), runs["anchor"])
+    runs.loc[known, ["whole", "check"]] = 0
+    return pd.concat([runs, notices])[_RUN_COLUMNS]
+
+
+def _settled(runs: DataFrame) -> DataFrame:
+    """Repeats, crowded runs, and open ones: first copies whose anchor also stands among other bytes.
+
+    Spark sorts the runs of an anchor and spills them, so no group has to fit in memory.
+    """
+    copies, group = Window.partitionBy("anchor", "whole", "check").orderBy("doc", "place"), Window.partitionBy("anchor")
+    differ = lambda name: F.min(name).over(group) != F.max(name).over(group)
+    is_open = F.col("kind") == _OPEN
+    crowded = (F.max("kind").over(group) == _NOTICE) | (F.count(F.lit(1)).over(group) > _SORTED_AT_ONCE)
+    found = (
+        runs.repartition("anchor")
+        .withColumn("later", F.rank().over(copies) > 1)
+        .withColumns({"several": differ("whole") | differ("check"), "crowded": crowded})
+        .withColumn("kind", F.when(is_open & F.col("later"), _REPEAT).when(is_open & F.col("several") & F.col("crowded"), _CROWDED).otherwise(F.col("kind")))
+    )
+    return found.filter((F.col("kind") != _NOTICE) & (~is_open | F.col("several"))).select(_RUN_COLUMNS)
 
 
 def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of open runs, from their documents."""
+    """The bytes of open and crowded runs, from their documents."""
     for batch in batches:
         out = []
         for doc, packed, runs in zip(batch["doc"], batch["packed"], batch["runs"]):
             text = zstandard.decompress(packed)
             for r in runs:
                 at = r["place"] & ((1 << _PLACE_BITS) - 1)
-                out.append((r["anchor"], doc, r["place"], r["windows"], r["lead"], text[at : at + r["windows"] + LENGTH - 1]))
-        yield pd.DataFrame(out, columns=["anchor", "doc", "place", "windows", "lead", "bytes"])
+                out.append((r["kind"], r["anchor"], doc, r["place"], r["windows"], r["lead"], text[at : at + r["windows"] + LENGTH - 1]))
+        yield pd.DataFrame(out, columns=["kind", "anchor", "doc", "place", "windows", "lead", "bytes"])
+
+
+def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows of crowded runs, each as a run whose anchor is the whole window."""
+    for runs in batches:
+        data = np.frombuffer(b"".join(runs["bytes"]), np.uint8)
+        windows = runs["windows"].to_numpy(np.int64)
+        row = np.repeat(np.arange(len(runs)), windows)
+        nth = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
+        start = (np.cumsum(windows + LENGTH - 1) - windows - LENGTH + 1)[row] + nth
+        whole = _mixed(PrefixHashes(data).of(start, start + LENGTH)).view(np.int64)
+        yield order_copies(
+            pd.DataFrame(
+                {
+                    "doc": runs["doc"].to_numpy()[row], "place": runs["place"].to_numpy()[row] + nth, "windows": 1, "lead": 0,
+                    "anchor": whole, "whole": 0, "check": prime_hashes(data, start, start + LENGTH),
+                }
+            )
+        )
 
 
 def _compare_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -330,18 +403,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tag = F.shiftright("place", _PLACE_BITS).alias("tag")
 
     runs = rows.select("doc", "text").mapInPandas(_find_runs, _RUN)
-    settled = saved(runs.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_settle, _RUN), "repeat-runs")
+    settled = saved(_settled(runs), "repeat-runs")
     wanted = (
-        settled.filter(F.col("kind") == _OPEN)
-        .groupBy("doc", tag).agg(F.collect_set(F.struct("anchor", "place", "windows", "lead")).alias("runs"))
+        settled.filter(F.col("kind") != _REPEAT)
+        .groupBy("doc", tag).agg(F.collect_set(F.struct("kind", "anchor", "place", "windows", "lead")).alias("runs"))
     )
     cut = texts.dropDuplicates(["doc", "tag"]) if _ids_repeat(docs, id_col) else texts
-    cut = cut.select("doc", "tag", "packed").join(wanted, ["doc", "tag"]).select("doc", "packed", "runs").mapInPandas(
-        _cut_runs, "anchor long, doc long, place long, windows int, lead int, bytes binary"
+    cut = saved(
+        cut.select("doc", "tag", "packed").join(wanted, ["doc", "tag"]).select("doc", "packed", "runs").mapInPandas(
+            _cut_runs, "kind int, anchor long, doc long, place long, windows int, lead int, bytes binary"
+        ),
+        "repeat-edges",
+    )
+    edges = cut.filter(F.col("kind") == _OPEN).drop("kind").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        _compare_runs, "doc long, place long, windows int"
     )
-    edges = cut.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare_runs, "doc long, place long, windows int")
+    single = _settled(cut.filter(F.col("kind") == _CROWDED).mapInPandas(_single_windows, _RUN))
     repeats = (
-        settled.filter(F.col("kind") == _REPEAT).select("doc", "place", "windows").unionByName(edges)
+        settled.unionByName(single).filter(F.col("kind") == _REPEAT).select("doc", "place", "windows").unionByName(edges)
         .groupBy("doc", tag).agg(F.collect_list("place").alias("places"), F.collect_list("windows").alias("counts"))
     )
     return texts.join(repeats, ["doc", "tag"], "left").select("doc_id", "packed", "places", "counts").mapInPandas(

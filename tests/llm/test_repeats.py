@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from auditlens.llm.repeats import LENGTH, PrefixHashes, remove_repeats, sort_suffixes
+from auditlens.llm.repeats import LENGTH, PrefixHashes, anchored_runs, order_copies, remove_repeats, sort_suffixes
 
 
 def removed_by_search(texts):
@@ -46,6 +46,26 @@ def test_removed_bytes_are_those_that_start_earlier_elsewhere(documents):
     assert remove_repeats(documents()).count() == 0
 
 
+def test_a_passage_in_very_many_documents(documents):
+    pick = random.Random(5)
+    noise = lambda n: "".join(pick.choice("abcdefgh é") for _ in range(n))
+    shared = noise(230)
+    texts = {k: noise(pick.randrange(40, 90)) + shared[pick.randrange(30) : 230 - pick.randrange(30)] + noise(70) for k in range(400)}
+    left = {r["doc_id"]: r["spans"] for r in remove_repeats(documents(*texts.items()).repartition(3)).collect()}
+    for doc, spans in removed_by_search({k: t.encode() for k, t in texts.items()}).items():
+        assert [(s["start"], s["end"]) for s in left[doc]] == spans, doc
+
+
+def test_runs_with_colliding_hashes_are_no_copies():
+    pick = random.Random(6)
+    texts = ["".join(pick.choice("abcdef") for _ in range(160)).encode() for _ in range(30)]
+    runs = anchored_runs([*texts, texts[0]]).rename(columns={"text": "doc", "start": "place"})
+    repeats = lambda found: sorted(found.loc[found["kind"] == 0, ["doc", "place"]].itertuples(index=False, name=None))
+    copies = sorted(runs.loc[runs["doc"] == 30, ["doc", "place"]].itertuples(index=False, name=None))
+    assert repeats(order_copies(runs)) == copies
+    assert repeats(order_copies(runs.assign(anchor=1, whole=1))) == copies
+
+
 def test_rows_with_one_id(documents):
     one, other = "x%d " * 60 % tuple(range(60)), "y%d " * 60 % tuple(range(60))
     rows = remove_repeats(documents((1, one), (1, one), (1, other), (2, one), (None, other))).collect()
