@@ -90,10 +90,13 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.count(F.lit(1)).alias("_rows"))
         .checkpoint()
     )
-    rows = docs.withColumn("_digest", sha256(one_space(F.col(text_col))))
-    same = F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest"))
+    own = "_digest"
+    while own in map(str.lower, docs.columns):
+        own += "_"
+    rows = docs.withColumn(own, sha256(one_space(F.col(text_col))))
+    same = rows[id_col].eqNullSafe(kept["_keep_id"]) & (rows[own] == kept["_keep_digest"])
     left = rows.join(kept.filter("_rows = 1"), same, "left_semi")
     if kept.filter("_rows > 1").take(1):  # an id that repeats within its group
         repeated = rows.join(kept.filter("_rows > 1"), same, "left_semi")
-        left = left.unionByName(repeated.dropDuplicates([id_col, "_digest"]))
-    return left.drop("_digest")
+        left = left.unionByName(repeated.dropDuplicates([id_col, own]))
+    return left.drop(own)

@@ -1,8 +1,8 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
 Candidates are long runs of key-like characters with a digit, parts of web
-addresses that look like keys, and whatever is assigned to a name such as
-password or token, from 8 characters on. A random forest, trained on findings that people have labelled, looks at its length, its
+addresses that look like keys, passwords in connection strings, and whatever is
+assigned to a name such as password or token, from 8 characters on. A random forest, trained on findings that people have labelled, looks at its length, its
 changes between kinds of characters, how much of it a dictionary covers, the
 path it was found in and the words around it, and gives the probability that
 it is a credential and not a checksum, an identifier or a placeholder.
@@ -26,10 +26,12 @@ _ASSIGNED = (
 )
 # At least 16 characters between slashes of a web address, with a digit or capital.
 _IN_ADDRESS = r"""(?<=/)(?<=://[^\s"'<>]{1,200}/)(?=[a-z_-]{0,64}[A-Z0-9])[A-Za-z0-9_:-]{16,}"""
+# The password in scheme://user:password@host.
+_IN_CONNECTION = r"""(?<=:)(?<=://[^\s:/@"'<>]{0,64}:)[^\s:/@"'<>]{6,}(?=@)"""
 # At least 16 characters of keys, hashes and encoded bytes, with a digit among
 # the first 64, not inside a longer name, address or path, and not the name of a value.
 _KEY_LIKE = r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+(?!={1,2}[A-Za-z0-9_+/-])={0,2}"
-CANDIDATE = f"{_ASSIGNED}|{_IN_ADDRESS}|{_KEY_LIKE}"
+CANDIDATE = f"{_ASSIGNED}|{_IN_CONNECTION}|{_IN_ADDRESS}|{_KEY_LIKE}"
 
 CONTEXT_CHARS = 60
 CONTEXT_WORDS = 3
@@ -61,7 +63,7 @@ def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "so
     others = [F.col(c) for c in docs.columns if c not in (text_col, "start", "value", "before", "after", "path")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(
-        *others, F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), text.alias("_text"),
+        F.struct(*others).alias("_kept"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), text.alias("_text"),
         F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("_values"),
     ).filter(F.size("_values") > 0)
     between = found.withColumn("_between", F.split("_text", CANDIDATE)).withColumn("_row", F.monotonically_increasing_id())
@@ -76,7 +78,7 @@ def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "so
     )
     rows = between.select("*", F.posexplode(hits).alias("_at", "_hit")).drop("_text", "_values", "_between").select("*", "_hit.*")
     passed = F.sum(F.col("skipped") + F.length("value")).over(Window.partitionBy("_row").orderBy("_at"))
-    return rows.withColumn("start", passed - F.length("value")).select(*others, "start", "value", "before", "after", "path")
+    return rows.withColumn("start", passed - F.length("value")).select("_kept.*", "start", "value", "before", "after", "path")
 
 
 def _features(candidates: DataFrame) -> DataFrame:
@@ -131,19 +133,22 @@ def fit_secret_filter(labelled: DataFrame, trees: int = 40, depth: int = 8, seed
     return Pipeline(stages=steps).fit(labelled)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel | None, id_col: str = "doc_id", **columns: str) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, forest: PipelineModel | None, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
+) -> DataFrame:
     """Every candidate of every text: ``doc_id, start, length, shown, probability, is_secret``.
 
     ``shown`` holds the first quarter, four characters at most, so that the
     report leaks nothing. Without a forest all candidates count as secrets.
+    Other columns are ignored, whatever their names.
     """
-    found = find_candidates(docs, **columns)
+    found = find_candidates(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(path_col).alias("source")))
     if forest is None:
         found = found.withColumn("probability", F.lit(1.0))
     else:
         found = forest.transform(_features(found).drop("label")).withColumn("_p", vector_to_array("probability")[1]).drop("probability")
         found = found.withColumnRenamed("_p", "probability")
     return found.select(
-        F.col(id_col).alias("doc_id"), "start", F.length("value").alias("length"), F.left("value", F.least(F.lit(4), F.expr("length(value) div 4").cast("int"))).alias("shown"),
+        "doc_id", "start", F.length("value").alias("length"), F.left("value", F.least(F.lit(4), F.expr("length(value) div 4").cast("int"))).alias("shown"),
         "probability", (F.col("probability") >= 0.5).alias("is_secret"),
     )

@@ -20,8 +20,8 @@ def test_contents_decide_where_digests_collide(documents):
 
 
 def test_one_whole_row_stays_of_each_group(documents):
-    left = drop_exact_duplicates(documents(*ROWS).withColumn("digest", F.lit("clash")).withColumn("kept", F.lit(0)))
-    assert left.columns[-2:] == ["digest", "kept"]
+    left = drop_exact_duplicates(documents(*ROWS).withColumn("digest", F.lit("clash")).withColumn("kept", F.lit(0)).withColumn("_digest", F.lit(1)).withColumn("_keep_id", F.lit(2)))
+    assert left.columns[-4:] == ["digest", "kept", "_digest", "_keep_id"]
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 3, 4, 9]
 
 

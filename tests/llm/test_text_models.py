@@ -103,6 +103,10 @@ def test_secrets_stay_and_look_alikes_go(documents):
     assert fit_secret_filter(labelled.filter("is_secret")) is None
     assert all(r["is_secret"] for r in scan_secrets(docs, None).collect())
     assert scan_secrets(documents(), forest).count() == 0
+    clashing = ("features", "hashed", "prediction", "probability", "value", "words", "length", "skipped", "_row", "_text")
+    wide = docs.withColumns({name: F.lit("clash") for name in clashing})
+    assert scan_secrets(wide, forest).count() == len(found)
+    assert {*clashing} - {"value"} < {*find_candidates(wide).columns}
 
 
 def test_short_passwords_and_keys_in_addresses_are_candidates(documents):
@@ -114,6 +118,8 @@ def test_short_passwords_and_keys_in_addresses_are_candidates(documents):
         "password=0123456789abcdefXYZ and": ["0123456789abcdefXYZ"],
         "https://hooks.example.com/services/T01/B02/a1B2c3D4e5F6g7H8i9J0k1L2": ["a1B2c3D4e5F6g7H8i9J0k1L2"],
         "sum QUJDREVGR0hJSktMTU5PUA1== of": ["QUJDREVGR0hJSktMTU5PUA1=="],
+        "postgres://app:s3cr!t_x@db.example.com/main": ["s3cr!t_x"],
+        "see http://example.com:8080/page@home": [],
         "the password is short: no more of it": [],
     }
     found = find_candidates(documents(*enumerate(texts))).collect()
