@@ -82,15 +82,15 @@ def learn_lexicon(sample: DataFrame, entries: int) -> list[str]:
     return [r["term"] for r in best.collect()]
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Posterior probability of the positive class for each row of 0/1 votes.
 
     Expectation maximisation over each voter's two firing rates and the share
-    of positives. Voters that agree more than the classes explain are
-    correlated; each voter's evidence is divided by the number of voters it
-    effectively repeats.
+    of positives, starting from the share of voters that speak up. Voters that
+    agree more than the classes explain are correlated; each voter's evidence
+    is divided by the number of voters it effectively repeats.
     """
-    posterior = start.astype(float)
+    posterior = votes.mean(axis=1)
     for _ in range(rounds):
         share = np.clip(posterior.mean(), 1e-4, 1 - 1e-4)
         yes = (posterior @ votes + 0.5) / (posterior.sum() + 1)
@@ -161,7 +161,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     lexicons = np.stack([features[:, k::LEXICONS].max(axis=1) for k in range(min(LEXICONS, len(lexicon)))], axis=1).astype(float)
     signs = np.array(rows["signs"].tolist(), float)
     votes = np.hstack([lexicons, signs, gold[:, None]])  # the annotators vote too
-    weights = fit_linear(features, label_model(votes, gold))
+    weights = fit_linear(features, label_model(votes))
     return dict(zip([*lexicon, ""], weights.tolist()))
 
 

@@ -40,7 +40,7 @@ def test_the_label_model_trusts_accurate_voters():
     draw = np.random.default_rng(3)
     truth = draw.random(4000) < 0.3
     votes = np.stack([np.where(draw.random(4000) < p, truth, ~truth) for p in (0.9, 0.85, 0.8, 0.55)], axis=1).astype(float)
-    posterior = label_model(votes, votes[:, :3].mean(axis=1))
+    posterior = label_model(votes)
     assert ((posterior > 0.5) == truth).mean() > 0.92
 
 
