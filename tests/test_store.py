@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import capture, reports, summary
 from auditlens.plans import collection_jobs
 from auditlens.schemas import INSTANCE_TRACE_SCHEMA, TRACE_SCHEMA
+from auditlens.session import default_parallelism
 from auditlens.sources.audit_store import AuditStore
 from auditlens.sources.trace import read_trace
 from auditlens.sql_reports import register_sql_reports
@@ -118,15 +119,29 @@ def test_a_load_that_died_before_its_log_is_never_read(spark, trace, work_dir):
     store.load(trace)
     before = as_set(store.summary())
     # Leave counts and rows of a new file without its entry among the imports, as a load killed mid-way would.
-    for table, keys in (("counts", ["trace_file", "part"]), ("audit", ["batch_id", "trace_file", "part"])):
+    for table in ("counts", "audit"):
         rows = spark.read.parquet(store.path(table)).filter("trace_file LIKE '%_1.trc'")
-        rows = rows.withColumns({"trace_file": F.lit("/t/txn_audit_6.trc"), **({"batch_id": F.lit(6)} if "batch_id" in keys else {})})
-        rows.checkpoint().write.mode("append").partitionBy(*keys).parquet(store.path(table))
+        rows = rows.withColumns({"trace_file": F.lit("/t/txn_audit_6.trc"), "batch_id": F.lit(6).cast("long"), "load": F.col("load") + 1})
+        assert rows.count() > 0
+        rows.checkpoint().write.mode("append").partitionBy("load").parquet(store.path(table))
     assert as_set(store.summary()) == before
     store.load(trace.filter(F.col("trace_file").endswith("_3.trc")))
     assert as_set(store.summary()) == before and store.audit().count() == sum(row[-1] for row in before)
 
 
+def test_the_files_of_a_load_do_not_grow_with_its_trace_files(spark, work_dir):
+    rows = [trace_row(seq=n, trace_file=f"/t/txn_audit_{n}.trc") for n in range(1, 61)]
+    store = AuditStore(spark, work_dir)
+    store.load(trace_df(spark, rows))
+    for table in ("audit", "counts"):
+        stored = [name for _, _, names in os.walk(store.path(table)) for name in names if name.endswith(".parquet")]
+        assert 0 < len(stored) <= default_parallelism(spark), table
+    # One batch of them, loaded again with another row, replaces itself only.
+    store.load(trace_df(spark, [rows[6], rows[6]]))
+    counted = {r["batch_id"]: r["count"] for r in store.audit().groupBy("batch_id").count().collect()}
+    assert counted == {n: 1 + (n == 7) for n in range(1, 61)}
+
+
 def test_rebuild_equals_merging_batches(spark, trace, work_dir):
     store = AuditStore(spark, work_dir)
     store.load(trace)
