@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
+from auditlens.operators.summary import merge_counts
 from auditlens.plans import audit_jobs, fleet_jobs, triage_jobs
 
 # Jobs that write a snapshot while their plan is built are left out here.
@@ -68,3 +70,14 @@ def test_the_database_is_tested_before_anything_is_counted(spark, tables_dir):
 def test_the_time_range_reaches_the_scan(spark, tables_dir):
     assert "GreaterThanOrEqual(start_time,2024-01-15" in plan_of(audit_jobs.access_report_job(spark, tables_dir))
     assert "LessThan(start_time,2025-01-14" in plan_of(audit_jobs.fleet_database_trend_job(spark, tables_dir))
+
+
+def test_merging_counts_shuffles_them_once(spark):
+    at = dt.datetime(2024, 6, 1, 10)
+    rows = [(at, "Sales", "WS1", "bob", "", 2, 1), (at, "sales ", "ws1", "BOB", "", 3, 2), (at, "Sales", "WS1", "bob", None, 4, 3)]
+    names = "database_name string, host_name string, login_name string, application_name string"
+    parts = spark.createDataFrame(rows, f"date_hour timestamp_ntz, {names}, hits long, batch_id long")
+    merged = merge_counts(parts, track_batches=True)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {tuple(r)[1:] for r in merged.collect()}
+    assert found == {("Sales", "WS1", "BOB", "", 5, 1, 2), ("Sales", "WS1", "bob", None, 4, 3, 3)}
